@@ -26,14 +26,17 @@ def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
 
 
 def latest_submissions(df: DataFrame, user: str, submission: str, ts: str) -> DataFrame:
-    """(user, submission, end_time) of each user's latest submissions.
+    """(user, submission, end_time, n_rows) of each user's latest submissions.
 
-    A submission ends at the maximum of its non-null times; a user's latest
-    submissions are those ending at the user's largest end time, ties kept.
-    Users or submissions without any time give nothing.
+    A submission ends at the maximum of its non-null times and ``n_rows``
+    counts all of its rows; a user's latest submissions are those ending
+    at the user's largest end time, ties kept.  Null users, and users or
+    submissions without any time, give nothing.
     """
-    ends = (df.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
-            .groupBy(user, submission).agg(F.max(ts).alias("end_time")))
+    ends = (df.where(F.col(user).isNotNull())
+            .groupBy(user, submission)
+            .agg(F.max(ts).alias("end_time"), F.count("*").cast("long").alias("n_rows"))
+            .where(F.col("end_time").isNotNull()))
     best = ends.groupBy(F.col(user).alias("__user")).agg(F.max("end_time").alias("__best"))
     cond = (F.col(user) == F.col("__user")) & (F.col("end_time") == F.col("__best"))
     return ends.join(best, cond, "left_semi")
