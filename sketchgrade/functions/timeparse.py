@@ -37,3 +37,9 @@ def parse_client_time(col: Column | str) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double, fractions kept."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
