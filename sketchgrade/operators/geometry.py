@@ -61,16 +61,20 @@ def submission_ends(rows: DataFrame) -> DataFrame:
     return latest_submissions(timed, USER, SUB, "__ts")
 
 
-def latest_objects(events: DataFrame) -> DataFrame:
-    """Distinct right-panel object states of each user's latest submissions.
+def latest_object_states(rows: DataFrame) -> DataFrame:
+    """Distinct object states of each user's latest submissions.
 
-    The latest submissions are found first (a map-side aggregate), and the
-    rows are cut down to them before the distinct, so the distinct only
-    shuffles rows that survive.
+    ``rows`` are projected right-panel rows.  The latest submissions are
+    found first (a map-side aggregate) and the rows are cut down to them
+    before the distinct, so the distinct only shuffles rows that survive.
     """
-    rows = project_right_panel(events)
     chosen = submission_ends(rows).select(USER, SUB)
-    return rows.join(chosen, [USER, SUB], "left_semi").distinct()
+    return rows.select(*OBJECT_COLUMNS).join(chosen, [USER, SUB], "left_semi").distinct()
+
+
+def latest_objects(events: DataFrame) -> DataFrame:
+    """Distinct right-panel object states of each user's latest submissions."""
+    return latest_object_states(project_right_panel(events))
 
 
 def shift_x(c: Column) -> Column:
