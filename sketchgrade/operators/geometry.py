@@ -61,6 +61,19 @@ def submission_ends(rows: DataFrame) -> DataFrame:
     return latest_submissions(timed, USER, SUB, "__ts")
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null (a null submission id
+    is its own submission); the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = term if cond is None else cond & term
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"__r_{k}" for k in keys])
+
+
 def latest_object_states(rows: DataFrame) -> DataFrame:
     """Distinct object states of each user's latest submissions.
 
@@ -69,7 +82,7 @@ def latest_object_states(rows: DataFrame) -> DataFrame:
     before the distinct, so the distinct only shuffles rows that survive.
     """
     chosen = submission_ends(rows).select(USER, SUB)
-    return rows.select(*OBJECT_COLUMNS).join(chosen, [USER, SUB], "left_semi").distinct()
+    return join_on(rows.select(*OBJECT_COLUMNS), chosen, [USER, SUB], "left_semi").distinct()
 
 
 def latest_objects(events: DataFrame) -> DataFrame:
@@ -143,7 +156,7 @@ def near_pairs(points: DataFrame, radius: float = RADIUS) -> DataFrame:
     others = others.select(
         "q_user", "q_sub", "q_a", "q_b", "qx", "qy",
         (F.col("qcx") + F.col("o.dx")).alias("q_cx"), (F.col("qcy") + F.col("o.dy")).alias("q_cy"))
-    cond = ((F.col(USER) == F.col("q_user")) & (F.col(SUB) == F.col("q_sub"))
+    cond = ((F.col(USER) == F.col("q_user")) & F.col(SUB).eqNullSafe(F.col("q_sub"))
             & (F.col("cx") == F.col("q_cx")) & (F.col("cy") == F.col("q_cy")))
     joined = located.join(others, cond, "inner").where(
         is_near(F.col("x_axis") - F.col("qx"), F.col("y_axis") - F.col("qy"), radius))

@@ -1,12 +1,9 @@
--- Shared preamble: distinct right-panel object states of each account's
--- latest submissions (latest by the maximum parsed client time).
+-- Spread of each latest submission's points.
 WITH rows AS (
   SELECT body_actor_account_name AS user_business_key,
-         body_result_extensions_submission_id AS submission_id,
-         request_time,
+         body_result_extensions_submission_id AS submission_id, request_time,
          body_result_extensions_object_id AS object_id,
-         body_result_extensions_head_x AS head_x, body_result_extensions_head_y AS head_y,
-         body_result_extensions_tail_x AS tail_x, body_result_extensions_tail_y AS tail_y,
+         body_result_extensions_head_x AS head_x, body_result_extensions_head_y AS head_y, body_result_extensions_tail_x AS tail_x, body_result_extensions_tail_y AS tail_y,
          body_result_extensions_molecule_x AS molecule_x, body_result_extensions_molecule_y AS molecule_y,
          CASE
            WHEN regexp_full_match(request_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
@@ -34,30 +31,23 @@ objects AS (
   JOIN latest l ON r.user_business_key = l.user_business_key
                AND r.submission_id IS NOT DISTINCT FROM l.submission_id
 ),
+subs AS (SELECT DISTINCT user_business_key, submission_id FROM objects),
 numbered AS (SELECT *, row_number() OVER () AS obj FROM objects),
 points AS (
   SELECT user_business_key, submission_id, request_time, object_id, obj, item, x_axis, y_axis,
-         617 - head_y AS obj_head_y, 617 - tail_y AS obj_tail_y
+         617 - tail_y AS obj_tail_y
   FROM (
     SELECT *, 'head' AS item, head_x - 385 AS x_axis, 617 - head_y AS y_axis FROM numbered
     UNION ALL SELECT *, 'tail', tail_x - 385, 617 - tail_y FROM numbered
     UNION ALL SELECT *, 'molecule', molecule_x - 385, 617 - molecule_y FROM numbered
   ) WHERE x_axis IS NOT NULL OR y_axis IS NOT NULL
 ),
-pts AS (SELECT *, row_number() OVER () AS pid FROM points),
-pairs AS (
-  SELECT p.pid, q.pid AS qid FROM pts p JOIN pts q
-    ON p.user_business_key = q.user_business_key AND p.submission_id IS NOT DISTINCT FROM q.submission_id
-   AND (p.pid = q.pid OR round_even(sqrt((p.x_axis - q.x_axis) ^ 2 + (p.y_axis - q.y_axis) ^ 2), 1) < 50)
-),
-nb AS (SELECT pid, list_sort(list(qid)) AS nbrs, count(*) AS k FROM pairs GROUP BY pid),
-member AS (SELECT p.*, nb.nbrs, nb.k FROM pts p JOIN nb USING (pid)),
-grp AS (
-  SELECT user_business_key, submission_id, nbrs, count(*) AS n_members,
-         count(*) FILTER (item = 'head') AS nh, count(*) FILTER (item = 'tail') AS nt,
-         count(*) FILTER (item = 'molecule') AS nm,
-         max(CASE WHEN regexp_matches(object_id, 'carbon_dioxide|methane') THEN 1 ELSE 0 END) AS cm,
-         count(*) FILTER (item = 'head' AND y_axis > greatest(coalesce(obj_tail_y, 0), 0)) AS n_up
-  FROM member GROUP BY ALL
+s AS (
+  SELECT user_business_key, submission_id, count(*) AS n, count(DISTINCT item) AS n_item,
+         min(x_axis) AS min_x, max(x_axis) AS max_x, avg(x_axis) AS mean_x,
+         min(y_axis) AS min_y, max(y_axis) AS max_y, avg(y_axis) AS mean_y
+  FROM points GROUP BY ALL
 )
-SELECT 1
+SELECT *, max_x - min_x AS x_range, max_y - min_y AS y_range,
+       sqrt(max_x ^ 2 + max_y ^ 2) AS c_max, sqrt(mean_x ^ 2 + mean_y ^ 2) AS c_mean
+FROM s

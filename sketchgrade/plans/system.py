@@ -38,7 +38,7 @@ def _groups(points: DataFrame) -> DataFrame:
 
 def _zero_fill(base: DataFrame, stats: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Left-join per-submission stats onto ``base``, missing counts as 0."""
-    joined = base.join(stats, KEYS, "left")
+    joined = G.join_on(base, stats, KEYS, "left")
     return joined.select(*KEYS, *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in cols.items()])
 
 
@@ -54,14 +54,14 @@ def structural_features(objects: DataFrame) -> DataFrame:
     cols = {c: ("int" if c.startswith("has_") else "long")
             for c in ["has_htm", "has_ht", "n_htm", "n_ht", "has_htm_ht_diff_pos", "n_htm_ht_diff_pos"]}
     s = _zero_fill(base, structure, cols)
-    return s.join(direction, KEYS, "left").select(
+    return G.join_on(s, direction, KEYS, "left").select(
         *KEYS, *cols, F.coalesce("n_ht_diff_pos", F.lit(0).cast("long")).alias("n_ht_diff_pos"),
         F.coalesce("n_ht_diff_neg", F.lit(0).cast("long")).alias("n_ht_diff_neg"))
 
 
 def summary_features(points: DataFrame) -> DataFrame:
     """The 20 summary features per submission with points."""
-    return G.extent_stats(points).join(G.kind_counts(points), KEYS, "inner").select(
+    return G.join_on(G.extent_stats(points), G.kind_counts(points), KEYS, "inner").select(
         *KEYS, *G.SUMMARY_FEATURES)
 
 
@@ -70,7 +70,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = latest_objects(spark, data_dir)
     summary = summary_features(G.object_points(objects))
     structure = structural_features(objects)
-    return structure.join(summary, KEYS, "left").select(
+    return G.join_on(structure, summary, KEYS, "left").select(
         *KEYS, *G.SUMMARY_FEATURES, *G.STRUCTURAL_FEATURES)
 
 
