@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 
 SPACE_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
-
-_SPACE_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]X"
-_ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
+EITHER_FORM = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(?:\.\d{1,9})?|T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?Z)$"
 
 
 def parse_client_time(col: Column | str) -> Column:
-    """Parse client time text to a timestamp, or null."""
+    """Parse client time text to a timestamp, or null.
+
+    One regular expression admits exactly the two shapes; the text, with a
+    ``Z`` (UTC) appended to the space form, then goes through Spark's
+    built-in timestamp parser, which is much cheaper per row than a
+    pattern-driven formatter.  Fractions beyond microseconds are truncated.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return (
-        F.when(c.rlike(SPACE_FORM),
-               F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(_SPACE_PATTERN)))
-        .when(c.rlike(ISO_FORM), F.try_to_timestamp(c, F.lit(_ISO_PATTERN)))
-    )
+    zoned = F.when(c.endswith("Z"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(EITHER_FORM), F.try_to_timestamp(zoned))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -16,11 +16,11 @@ Scale notes:
   work is bounded by local density rather than by submission size, and a
   submission with very many points spreads over many join keys.
 * A point is identified by a 128-bit hash of its full identity (object
-  state and item), so neighbour sets are compact sorted arrays.
+  state and item), and a neighbour set by a fingerprint of those hashes
+  (its size and their XOR), so grouping points by neighbour set is an
+  ordinary hash aggregation with no per-point lists.
 * All per-group and per-submission figures are ordinary aggregations
-  that combine map-side; no group is collected whole except a point's
-  own neighbour list, whose size is bounded by how many points fit
-  within the radius.
+  that combine map-side; no group is ever collected whole.
 """
 
 from __future__ import annotations
@@ -139,40 +139,61 @@ def is_near(dx: Column, dy: Column, radius: float = RADIUS) -> Column:
 def near_pairs(points: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Ordered near pairs (p, q), self-pairs included, within each submission.
 
-    Returns the p point's columns plus ``q_a``/``q_b``, q's identity.  A
-    point with a null axis is near only itself.
+    Returns the p point's columns plus ``q_a``/``q_b``, q's identity.  The
+    join key is (user, submission, cell); q is copied into the 3 x 3 cells
+    around its own.  A point with a null axis gets a cell of its own
+    (derived from its identity) and is near only itself.
     """
     cell = float(radius)
-    located = points.where(F.col("x_axis").isNotNull() & F.col("y_axis").isNotNull()).withColumns({
-        "cx": F.floor(F.col("x_axis") / cell), "cy": F.floor(F.col("y_axis") / cell)})
+    located = F.col("x_axis").isNotNull() & F.col("y_axis").isNotNull()
+    keyed = points.withColumns({
+        "cx": F.when(located, F.floor(F.col("x_axis") / cell)).otherwise(F.col("pid_a")),
+        "cy": F.when(located, F.floor(F.col("y_axis") / cell)).otherwise(F.col("pid_b")),
+        "__located": located,
+    })
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    others = located.select(
+    home = F.array(F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy")))
+    others = keyed.select(
         F.col(USER).alias("q_user"), F.col(SUB).alias("q_sub"),
         F.col("pid_a").alias("q_a"), F.col("pid_b").alias("q_b"),
         F.col("x_axis").alias("qx"), F.col("y_axis").alias("qy"),
         F.col("cx").alias("qcx"), F.col("cy").alias("qcy"),
-        F.explode(offsets).alias("o"))
+        F.explode(F.when(F.col("__located"), offsets).otherwise(home)).alias("o"))
     others = others.select(
         "q_user", "q_sub", "q_a", "q_b", "qx", "qy",
         (F.col("qcx") + F.col("o.dx")).alias("q_cx"), (F.col("qcy") + F.col("o.dy")).alias("q_cy"))
     cond = ((F.col(USER) == F.col("q_user")) & F.col(SUB).eqNullSafe(F.col("q_sub"))
             & (F.col("cx") == F.col("q_cx")) & (F.col("cy") == F.col("q_cy")))
-    joined = located.join(others, cond, "inner").where(
-        is_near(F.col("x_axis") - F.col("qx"), F.col("y_axis") - F.col("qy"), radius))
-    keep = [c for c in points.columns]
-    near = joined.select(*keep, "q_a", "q_b")
-    lonely = points.where(F.col("x_axis").isNull() | F.col("y_axis").isNull()).select(
-        *keep, F.col("pid_a").alias("q_a"), F.col("pid_b").alias("q_b"))
-    return near.unionByName(lonely)
-
-
-def neighbour_sets(pairs: DataFrame) -> DataFrame:
-    """Each point with ``neighbours``: the sorted identities of its near points."""
+    same = (F.col("pid_a") == F.col("q_a")) & (F.col("pid_b") == F.col("q_b"))
+    near = F.coalesce(is_near(F.col("x_axis") - F.col("qx"), F.col("y_axis") - F.col("qy"), radius),
+                      F.lit(False))
+    # Both sides grow with the data, so never broadcast: hash-partition both
+    # on the cell key and build the per-partition hash table from the
+    # un-copied side.
+    joined = keyed.hint("shuffle_hash").join(others, cond, "inner").where(same | near)
+    return joined.select(*points.columns, "q_a", "q_b")
+
+
+def neighbour_sets(pairs: DataFrame, exact: bool = False) -> DataFrame:
+    """Each point with ``neighbours``, a key that is equal exactly when two
+    points' neighbour sets are equal.
+
+    By default the key is a fingerprint of the set: its size and the XOR of
+    each member's two 64-bit identity hashes.  It is a plain hash
+    aggregate that combines map-side, whatever the neighbour count, and
+    two different sets agree on it with probability about 2^-128.  With
+    ``exact=True`` the key is the sorted list of member identities itself
+    (useful to check the fingerprint; it collects each list).
+    """
     keys = [c for c in pairs.columns if c not in ("q_a", "q_b")]
-    return pairs.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("q_a", "q_b"))).alias("neighbours"),
-        F.count("*").alias("n_neighbours"))
+    if exact:
+        key = F.array_sort(F.collect_list(F.struct("q_a", "q_b")))
+        return pairs.groupBy(*keys).agg(key.alias("neighbours"), F.count("*").alias("n_neighbours"))
+    agg = pairs.groupBy(*keys).agg(F.count("*").alias("n_neighbours"),
+                                   F.bit_xor("q_a").alias("__xa"), F.bit_xor("q_b").alias("__xb"))
+    return agg.select(*keys, "n_neighbours",
+                      F.struct("n_neighbours", "__xa", "__xb").alias("neighbours"))
 
 
 def location_groups(nbr_points: DataFrame) -> DataFrame:

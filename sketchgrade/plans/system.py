@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluation as E
 from ..operators import geometry as G
 from ..operators.rubric import score_deflection
+from ..session import checkpoint_root
 from ..sources.tables import annotations as read_annotations
 from ..sources.tables import canvas_events
 from .labels import system_label_rows
@@ -25,7 +26,15 @@ KEYS = [USER, SUB]
 
 
 def latest_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.latest_objects(canvas_events(spark, data_dir))
+    """Distinct object states of latest submissions, checkpointed once.
+
+    Every geometry job reads this reduced table several times (both sides
+    of the near-pair join, the direction counts, the list of submissions),
+    so it is computed once and written to the session's checkpoint folder
+    instead of re-reading and re-reducing the raw log for each use.
+    """
+    checkpoint_root(spark)
+    return G.latest_objects(canvas_events(spark, data_dir)).checkpoint(eager=True)
 
 
 def latest_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ Coordinates below are in shifted axes; raw canvas values are x + 385 and
 617 - y.  All accounts and objects are made up for the test.
 """
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sketchgrade.operators import geometry as G
 from sketchgrade.plans import system
@@ -106,3 +109,20 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fingerprint_groups_equal_exact_groups(spark, folder):
+    pts = system.latest_points(spark, f"{os.environ['TEST_DATA_DIR']}/{folder}")
+    pairs = G.near_pairs(pts)
+    cols = [G.USER, G.SUB, "pid_a", "pid_b"]
+
+    def labelled(exact):
+        nb = G.neighbour_sets(pairs, exact=exact)
+        w = Window.partitionBy(G.USER, G.SUB, "neighbours")
+        return nb.select(*cols, F.min(F.struct("pid_a", "pid_b")).over(w).alias("rep"))
+
+    def rows(exact):
+        return sorted(labelled(exact).collect(), key=lambda r: tuple("" if v is None else str(v) for v in r))
+
+    assert rows(False) == rows(True)
