@@ -8,6 +8,7 @@ test rows both the model and the rule are compared with the human label.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,18 @@ def split_table(spark: SparkSession, df: DataFrame, key_cols: list[str]) -> Data
 
 def _fit_items(train: DataFrame, items: dict[str, str], features: list[str], classes: list[str],
                trials: int, categorical: bool = True) -> dict[str, BoostedTreesModel]:
-    return {item: BoostedTrees(features, label, classes, trials=trials, categorical=categorical).fit(train)
-            for item, label in items.items()}
+    """One model per item, fitted concurrently.
+
+    Each fit is a sequence of small Spark jobs; submitting the items' fits
+    from separate driver threads lets the scheduler run them side by side
+    instead of leaving most executor slots idle between jobs.
+    """
+    def fit(label: str) -> BoostedTreesModel:
+        return BoostedTrees(features, label, classes, trials=trials, categorical=categorical).fit(train)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        futures = {item: pool.submit(fit, label) for item, label in items.items()}
+        return {item: f.result() for item, f in futures.items()}
 
 
 def _long_predictions(test: DataFrame, models: dict[str, BoostedTreesModel], items: dict[str, str],
