@@ -50,15 +50,24 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("account").cast("long").alias("n_students"))
 
 
-def approx_daily_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct students per task and day (HyperLogLog++, 1% target error).
-
-    Small counts are exact: the sketch is exact below a few hundred
-    distinct values at this precision.
+def approx_daily_students(spark: SparkSession, data_dir: str, exact_below: int = 150) -> DataFrame:
+    """Estimated distinct students per task and day, exact for small counts.
+
+    A HyperLogLog++ sketch (1% target error) gives every (task, day) its
+    estimate in one map-side aggregation.  Groups whose estimate is below
+    ``exact_below`` are then recounted exactly: only their rows are read
+    again (a semi-join against the short list of small groups), and the
+    distinct (group, account) pairs they hold are few by construction.
+    Large groups keep the estimate.
     """
     rows = task_activity(spark, data_dir).withColumn("day", utc_date("ts"))
-    return rows.groupBy("task", "day").agg(
+    approx = rows.groupBy("task", "day").agg(
         F.approx_count_distinct("account", rsd=0.01).cast("long").alias("approx_students"))
+    small = approx.where(F.col("approx_students") < exact_below).select("task", "day")
+    exact = (rows.join(small, ["task", "day"], "left_semi")
+             .groupBy("task", "day").agg(F.count_distinct("account").cast("long").alias("__exact")))
+    return approx.join(exact, ["task", "day"], "left").select(
+        "task", "day", F.coalesce("__exact", "approx_students").alias("approx_students"))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

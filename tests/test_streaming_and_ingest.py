@@ -124,3 +124,15 @@ def test_label_store_merges_in_any_order(spark, records):
     kept = {(r.user_business_key, r.reviewed_by): r.annotation_id
             for r in label_store.read_store(spark, whole).collect()}
     assert kept == {("u1", "r1"): 1, ("u2", "r1"): 7, ("u2", "r2"): 3}
+
+
+def test_approximate_students_are_exact_when_small(spark, odd):
+    from sketchgrade.plans import audits
+    approx = {(r.task, r.day): r.approx_students for r in audits.approx_daily_students(spark, odd).collect()}
+    exact = {(r.task, r.day): r.n_students for r in audits.daily_activity(spark, odd).collect()}
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        if n < 100:
+            assert approx[k] == n
+        else:
+            assert abs(approx[k] - n) <= 0.05 * n
