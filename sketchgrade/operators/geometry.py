@@ -245,11 +245,19 @@ def direction_counts(objects: DataFrame) -> DataFrame:
 
 def extent_stats(points: DataFrame) -> DataFrame:
     """Per submission: point counts, bounds, means, ranges and two norms."""
-    s = points.groupBy(USER, SUB).agg(
+    return _with_norms(points.groupBy(USER, SUB).agg(*_extent_aggs()))
+
+
+def _extent_aggs() -> list:
+    return [
         F.count("*").cast("long").alias("n"),
         F.count_distinct("item").cast("long").alias("n_item"),
         F.min("x_axis").alias("min_x"), F.max("x_axis").alias("max_x"), F.avg("x_axis").alias("mean_x"),
-        F.min("y_axis").alias("min_y"), F.max("y_axis").alias("max_y"), F.avg("y_axis").alias("mean_y"))
+        F.min("y_axis").alias("min_y"), F.max("y_axis").alias("max_y"), F.avg("y_axis").alias("mean_y"),
+    ]
+
+
+def _with_norms(s: DataFrame) -> DataFrame:
     return s.withColumns({
         "x_range": F.col("max_x") - F.col("min_x"),
         "y_range": F.col("max_y") - F.col("min_y"),
@@ -270,11 +278,30 @@ NAME_PATTERNS = {
 
 def kind_counts(points: DataFrame) -> DataFrame:
     """Per submission: points per item kind and per object-name fragment."""
+    return points.groupBy(USER, SUB).agg(*_kind_aggs())
+
+
+def _kind_aggs() -> list:
     oid = F.col("object_id")
     aggs = [F.count_if(F.col("item") == it).cast("long").alias(f"n_{it}") for it in ITEMS]
     aggs += [F.count_if(F.coalesce(oid.contains(frag), F.lit(False))).cast("long").alias(name)
              for name, frag in NAME_PATTERNS.items()]
-    return points.groupBy(USER, SUB).agg(*aggs)
+    return aggs
+
+
+def point_summary(points: DataFrame) -> DataFrame:
+    """All summary features and the arrow directions in one aggregation.
+
+    Directions are read from head points, which carry their object's head
+    and tail heights (an arrow with a head height always has a head point).
+    """
+    head = F.col("item") == "head"
+    d = F.col("obj_head_y") - F.col("obj_tail_y")
+    s = points.groupBy(USER, SUB).agg(
+        *_extent_aggs(), *_kind_aggs(),
+        F.count_if(head & (d > 0)).cast("long").alias("n_ht_diff_pos"),
+        F.count_if(head & (d < 0)).cast("long").alias("n_ht_diff_neg"))
+    return _with_norms(s)
 
 
 SUMMARY_FEATURES = [

@@ -1,16 +1,17 @@
 """Pick each student's latest work.
 
-Both operators are written as a partial aggregate followed by an equi-join
-on (key, time) rather than as a window partitioned by student.  The
-aggregate combines map-side, and the join key includes the time, so a
-student who owns a large share of all rows (a shared demo account) is
-spread over many tasks instead of landing in one.
+Raw event rows are never windowed by student: a student who owns a large
+share of all rows (a shared demo account) would land in one task.
+``latest_rows`` is a partial aggregate followed by a semi-join on
+(key, time), which spreads such a student over many tasks;
+``latest_submissions`` first reduces the log to one row per submission.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
@@ -32,14 +33,17 @@ def latest_submissions(df: DataFrame, user: str, submission: str, ts: str) -> Da
     counts all of its rows; a user's latest submissions are those ending
     at the user's largest end time, ties kept.  Null users, and users or
     submissions without any time, give nothing.
+
+    The log is read once: a map-side aggregate reduces it to one row per
+    submission, and the per-user maximum is a window over those rows (a
+    user's partition holds one row per submission, not per event).
     """
     ends = (df.where(F.col(user).isNotNull())
             .groupBy(user, submission)
             .agg(F.max(ts).alias("end_time"), F.count("*").cast("long").alias("n_rows"))
             .where(F.col("end_time").isNotNull()))
-    best = ends.groupBy(F.col(user).alias("__user")).agg(F.max("end_time").alias("__best"))
-    cond = (F.col(user) == F.col("__user")) & (F.col("end_time") == F.col("__best"))
-    return ends.join(best, cond, "left_semi")
+    best = F.max("end_time").over(Window.partitionBy(user))
+    return ends.withColumn("__best", best).where(F.col("end_time") == F.col("__best")).drop("__best")
 
 
 def keep_submissions(df: DataFrame, chosen: DataFrame, user: str, submission: str) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation as E
 from ..operators import geometry as G
 from ..operators.rubric import score_deflection
 from ..session import checkpoint_root
@@ -55,32 +54,36 @@ def _submissions(objects: DataFrame) -> DataFrame:
     return objects.select(*KEYS).distinct()
 
 
+STRUCTURE_TYPES = {"has_htm": "int", "has_ht": "int", "n_htm": "long", "n_ht": "long",
+                   "has_htm_ht_diff_pos": "int", "n_htm_ht_diff_pos": "long",
+                   "n_ht_diff_pos": "long", "n_ht_diff_neg": "long"}
+
+
+def _features(objects: DataFrame, summary: bool) -> DataFrame:
+    """Per latest submission: the 8 structural features (zeros where a
+    submission has no points), plus the 20 summary features if asked."""
+    points = G.object_points(objects)
+    structure = G.group_structure(_groups(points))
+    per_point = G.point_summary(points)
+    base = _submissions(objects)
+    s = G.join_on(G.join_on(base, structure, KEYS, "left"), per_point, KEYS, "left")
+    cols = [F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in STRUCTURE_TYPES.items()]
+    return s.select(*KEYS, *(G.SUMMARY_FEATURES if summary else []), *cols)
+
+
 def structural_features(objects: DataFrame) -> DataFrame:
     """The 8 structural features per latest submission, zeros where absent."""
-    structure = G.group_structure(_groups(G.object_points(objects)))
-    direction = G.direction_counts(objects)
-    base = _submissions(objects)
-    cols = {c: ("int" if c.startswith("has_") else "long")
-            for c in ["has_htm", "has_ht", "n_htm", "n_ht", "has_htm_ht_diff_pos", "n_htm_ht_diff_pos"]}
-    s = _zero_fill(base, structure, cols)
-    return G.join_on(s, direction, KEYS, "left").select(
-        *KEYS, *cols, F.coalesce("n_ht_diff_pos", F.lit(0).cast("long")).alias("n_ht_diff_pos"),
-        F.coalesce("n_ht_diff_neg", F.lit(0).cast("long")).alias("n_ht_diff_neg"))
+    return _features(objects, summary=False)
 
 
 def summary_features(points: DataFrame) -> DataFrame:
     """The 20 summary features per submission with points."""
-    return G.join_on(G.extent_stats(points), G.kind_counts(points), KEYS, "inner").select(
-        *KEYS, *G.SUMMARY_FEATURES)
+    return G.point_summary(points).select(*KEYS, *G.SUMMARY_FEATURES)
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unlabelled row of all 28 features per latest submission."""
-    objects = latest_objects(spark, data_dir)
-    summary = summary_features(G.object_points(objects))
-    structure = structural_features(objects)
-    return G.join_on(structure, summary, KEYS, "left").select(
-        *KEYS, *G.SUMMARY_FEATURES, *G.STRUCTURAL_FEATURES)
+    return _features(latest_objects(spark, data_dir), summary=True)
 
 
 def deflection_verdicts(objects: DataFrame) -> DataFrame:
@@ -194,7 +197,3 @@ def system_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio(F.col("agree"), F.col("n")).alias("accuracy"),
         ratio(F.col("tn"), F.col("tn") + F.col("fp")).alias("specificity"),
         ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("ppv"))
-
-
-def evaluation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.unpivot_items(labelled_features(spark, data_dir), {"deflection": ("verdict", "deflection")})
