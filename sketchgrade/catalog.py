@@ -39,6 +39,7 @@ JOBS = {
     "molecule_transfer_rule": molecule.molecule_transfer_rule,
     "molecule_feature_table": molecule.molecule_feature_table,
     "molecule_rule_agreement": molecule.molecule_rule_agreement,
+    "molecule_rule_class_metrics": molecule.molecule_rule_class_metrics,
     "canvas_event_ingest": ingest.canvas_event_ingest,
     "canvas_latest_submission": system.canvas_latest_submission,
     "canvas_right_panel_objects": system.canvas_right_panel_objects,

@@ -96,3 +96,57 @@ def mcnemar(b: int, c: int) -> tuple[float | None, float | None]:
         return None, None
     stat = (abs(b - c) - 1.0) ** 2 / (b + c)
     return stat, chi2_sf_1df(stat)
+
+
+def gammaincc(a: float, x: float) -> float:
+    """Regularized upper incomplete gamma function Q(a, x)."""
+    if x <= 0.0:
+        return 1.0
+    log_front = -x + a * math.log(x) - math.lgamma(a)
+    if x < a + 1.0:
+        term, total, n = 1.0 / a, 1.0 / a, a
+        for _ in range(10_000):
+            n += 1.0
+            term *= x / n
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return max(0.0, 1.0 - total * math.exp(log_front))
+    tiny = 1e-300
+    b = x + 1.0 - a
+    c, d = 1.0 / tiny, 1.0 / b
+    h = d
+    for i in range(1, 10_000):
+        an = -i * (i - a)
+        b += 2.0
+        d = an * d + b
+        d = tiny if abs(d) < tiny else d
+        c = b + an / c
+        c = tiny if abs(c) < tiny else c
+        d = 1.0 / d
+        delta = d * c
+        h *= delta
+        if abs(delta - 1.0) < 1e-16:
+            break
+    return math.exp(log_front) * h
+
+
+def chi2_sf(x: float, df: int) -> float:
+    """Upper tail of the chi-square distribution with ``df`` degrees of freedom."""
+    return gammaincc(df / 2.0, max(x, 0.0) / 2.0)
+
+
+def bowker(off_diagonal: list[tuple[int, int]]) -> tuple[float | None, int, float | None]:
+    """Bowker's symmetry test from (n_ij, n_ji) pairs of a square table.
+
+    Pairs with no counts on either side add no degree of freedom; with
+    two classes this is McNemar's test without continuity correction.
+    """
+    stat, df = 0.0, 0
+    for a, b in off_diagonal:
+        if a + b > 0:
+            stat += (a - b) ** 2 / (a + b)
+            df += 1
+    if df == 0:
+        return None, 0, None
+    return stat, df, chi2_sf(stat, df)

@@ -8,15 +8,24 @@ those cells.  Undefined ratios are null (``try_divide``), never errors.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
+from pyspark.sql.window import Window
 
 from ..functions import stats
 
+# The tail-probability UDFs run Python on the executors.  Ship this module
+# and the stats helpers by value with each UDF, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(stats)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def unpivot_items(df: DataFrame, items: dict[str, tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
     """Long (item, predicted, actual) rows from wide verdict columns.
@@ -137,6 +146,60 @@ def binary_tests(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.select(*by, "t.*")
 
 
+def class_metrics(cm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each class against the rest: sensitivity, specificity, PPV, NPV, F1,
+    prevalence, detection rate, detection prevalence, balanced accuracy."""
+    P, A, n = F.col("predicted"), F.col("actual"), F.col("n")
+    w = Window.partitionBy(*by) if by else Window.partitionBy()
+    per = cm.groupBy(*by, A.alias("cls")).agg(F.sum(F.when(P == A, n).otherwise(0)).alias("tp"),
+                                              F.sum(n).alias("actual_n"))
+    pred = cm.groupBy(*by, P.alias("cls")).agg(F.sum(n).alias("pred_n"))
+    m = per.join(pred, [*by, "cls"], "full").fillna(0, ["tp", "actual_n", "pred_n"])
+    total = F.sum("actual_n").over(w)
+    tp, pos, called = F.col("tp"), F.col("actual_n"), F.col("pred_n")
+    fn, fp = pos - tp, called - tp
+    tn = total - tp - fn - fp
+    sens, spec = _ratio(tp, pos), _ratio(tn, tn + fp)
+    return m.select(
+        *by, F.col("cls").alias("class"),
+        sens.alias("sensitivity"), spec.alias("specificity"),
+        _ratio(tp, called).alias("ppv"), _ratio(tn, tn + fn).alias("npv"),
+        _ratio(2 * tp, pos + called).alias("f1"),
+        _ratio(pos, total).alias("prevalence"), _ratio(tp, total).alias("detection_rate"),
+        _ratio(called, total).alias("detection_prevalence"),
+        ((sens + spec) / 2.0).alias("balanced_accuracy"))
+
+
+_SYMMETRY_SCHEMA = Ty.StructType([
+    Ty.StructField("symmetry_stat", Ty.DoubleType()),
+    Ty.StructField("symmetry_df", Ty.IntegerType()),
+    Ty.StructField("symmetry_p", Ty.DoubleType()),
+])
+
+
+@F.pandas_udf(_SYMMETRY_SCHEMA)
+def _symmetry(cells: pd.Series) -> pd.DataFrame:
+    rows = []
+    for group in cells:
+        counts = {(c["predicted"], c["actual"]): int(c["n"]) for c in group}
+        classes = sorted({k for pair in counts for k in pair})
+        pairs = [(counts.get((a, b), 0), counts.get((b, a), 0))
+                 for i, a in enumerate(classes) for b in classes[i + 1:]]
+        rows.append(stats.bowker(pairs))
+    return pd.DataFrame(rows, columns=[f.name for f in _SYMMETRY_SCHEMA.fields])
+
+
+def symmetry_test(cm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Bowker's test that the confusion table is symmetric, per group.
+
+    Each group's K x K cells (K is the small class count) are gathered into
+    one array and the statistic is evaluated on it.
+    """
+    cells = cm.groupBy(*by).agg(F.collect_list(F.struct("predicted", "actual", "n")).alias("cells"))
+    out = cells.select(*by, _symmetry("cells").alias("t"))
+    return out.select(*by, "t.*")
+
+
 def accuracy_by(df: DataFrame, by: Sequence[str], pred: str = "predicted", truth: str = "actual") -> DataFrame:
     """n, accuracy and no-information rate over rows with a non-null truth.
 

@@ -97,3 +97,12 @@ def molecule_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     cm = E.confusion_counts(pairs, CLASSES, by=["item"])
     return E.overall_metrics(cm, by=["item"]).select(
         "item", "n", "accuracy", "no_information_rate", "kappa")
+
+
+def molecule_rule_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per molecule item and class (accept, reject, ignore), the rule's
+    one-versus-rest metrics against the human label, with Bowker's test
+    that rule and graders confuse classes symmetrically."""
+    pairs = E.unpivot_items(labelled_events(spark, data_dir), RULE_COLUMNS)
+    cm = E.confusion_counts(pairs, CLASSES, by=["item"])
+    return E.class_metrics(cm, by=["item"]).join(E.symmetry_test(cm, by=["item"]), "item")

@@ -64,3 +64,24 @@ def test_tail_helpers():
     assert stats.chi2_sf_1df(3.841458820694124) == pytest.approx(0.05, abs=1e-9)
     lo, hi = stats.clopper_pearson(0, 10)
     assert lo == 0.0 and hi == pytest.approx(0.30850, abs=1e-4)
+
+
+def test_class_metrics_and_symmetry(pairs):
+    cm = E.confusion_counts(pairs, ["accept", "reject"], by=["item"])
+    rows = {r["class"]: r for r in E.class_metrics(cm, by=["item"]).collect()}
+    assert rows["accept"]["sensitivity"] == pytest.approx(0.8)
+    assert rows["accept"]["specificity"] == pytest.approx(0.9)
+    assert rows["accept"]["prevalence"] == pytest.approx(0.5)
+    assert rows["accept"]["detection_rate"] == pytest.approx(0.4)
+    assert rows["accept"]["detection_prevalence"] == pytest.approx(0.45)
+    assert rows["reject"]["sensitivity"] == pytest.approx(0.9)
+    sym = E.symmetry_test(cm, by=["item"]).collect()[0]
+    assert sym["symmetry_df"] == 1
+    assert sym["symmetry_stat"] == pytest.approx(25 / 15)
+    assert sym["symmetry_p"] == pytest.approx(stats.chi2_sf_1df(25 / 15))
+
+
+def test_chi_square_tails():
+    assert stats.chi2_sf(5.991464547107979, 2) == pytest.approx(0.05, abs=1e-9)
+    assert stats.chi2_sf(7.814727903251178, 3) == pytest.approx(0.05, abs=1e-9)
+    assert stats.chi2_sf(30.0, 3) == pytest.approx(1.3800570312932e-06, rel=1e-6)
