@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -75,7 +74,3 @@ def union_records(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
-
-
-def snake_case(name: str) -> str:
-    return re.sub(r"\s+", "_", name.strip().lower())

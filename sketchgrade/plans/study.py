@@ -191,10 +191,16 @@ def boosted_tree_training(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per fitted tree: its task, item, class count, vote
     weight and weighted training error, depth and size.
     """
+    fitters = {
+        "molecule": lambda: molecule_models(molecule_split(spark, data_dir)),
+        "impacts": lambda: impact_models(impact_split(spark, data_dir)),
+        "system": lambda: system_models(system_split(spark, data_dir)),
+    }
+    with ThreadPoolExecutor(max_workers=len(fitters)) as pool:
+        fitted = {task: pool.submit(fit) for task, fit in fitters.items()}
+        fitted = {task: f.result() for task, f in fitted.items()}
     rows = []
-    for task, models in (("molecule", molecule_models(molecule_split(spark, data_dir))),
-                         ("impacts", impact_models(impact_split(spark, data_dir))),
-                         ("system", system_models(system_split(spark, data_dir)))):
+    for task, models in fitted.items():
         for item, model in models.items():
             for s in model.summary():
                 rows.append((task, item, len(model.classes), s["tree"], float(s["alpha"]),

@@ -136,3 +136,23 @@ def test_approximate_students_are_exact_when_small(spark, odd):
             assert approx[k] == n
         else:
             assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_daily_active_stream_matches_batch(spark, arrivals, sf001):
+    src, parts = arrivals
+    folder = tempfile.mkdtemp(prefix="sketchgrade-daily-")
+    root = tempfile.mkdtemp(prefix="sketchgrade-daily-run-")
+    parts[0].write.parquet(f"{folder}/part=0")
+    S.start_daily_active(spark, folder, f"{root}/store", f"{root}/ckpt", max_files_per_trigger=1)
+    parts[1].unionByName(parts[2]).write.parquet(f"{folder}/part=1")
+    S.start_daily_active(spark, folder, f"{root}/store", f"{root}/ckpt", max_files_per_trigger=1)
+    full = spark.read.parquet(f"{sf001}/canvas_events.parquet").dropDuplicates(["event_id"])
+    timed = full.select("body_actor_account_name", "stored_at",
+                        parse_client_time("request_time").alias("ts")).where(F.col("ts").isNotNull())
+    day = F.to_date("ts")
+    on_time = timed.where(F.col("stored_at") < F.date_add(day, 8).cast("timestamp"))
+    want = on_time.groupBy(day.alias("day")).agg(F.count("*").alias("n_events"),
+                                                 F.count_distinct("body_actor_account_name").alias("n_students"))
+    assert sorted(S.read_daily_active(spark, f"{root}/store").collect()) == sorted(want.collect())
+    quarantined = spark.read.parquet(f"{root}/store/quarantine").count()
+    assert quarantined == full.count() - on_time.count()
