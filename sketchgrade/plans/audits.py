@@ -101,8 +101,11 @@ def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last save, duration, saves and object rows per system submission."""
-    ev = (_canvas_distinct_events(spark, data_dir)
+    # Redelivered copies are identical rows, so filtering before removing
+    # them is equivalent and lets the filter reach the parquet scan.
+    ev = (canvas_events(spark, data_dir)
           .where((F.col(PREFIX + "panel") == "right") & F.col("body_actor_account_name").isNotNull())
+          .dropDuplicates(["event_id"])
           .select(F.col("body_actor_account_name").alias(USER), F.col(PREFIX + "submission_id").alias(SUB),
                   F.col(PREFIX + "object_id").alias("object_id"), parse_client_time("request_time").alias("ts")))
     s = ev.groupBy(USER, SUB).agg(
