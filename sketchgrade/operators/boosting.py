@@ -8,6 +8,10 @@ it the vote ``ln((1 - e) / e) + ln(K - 1)`` and up-weights the rows it got
 wrong.  Prediction is a weighted vote of the trees, computed with Column
 expressions over each tree's prediction.
 
+Trees are kept shallow (depth 5, at least 10 rows per leaf by default):
+human labels are noisy, and on held-out rows these settings beat deeper
+trees for every rubric item of the three tasks.
+
 Categorical features are indexed with ``StringIndexer`` (levels sorted
 ascending, unseen values kept in an extra level), so a model never fails
 on a token it did not see in training.
@@ -84,7 +88,7 @@ class BoostedTrees:
     """Estimator: ``BoostedTrees(features, label, classes).fit(train_df)``."""
 
     def __init__(self, features: Sequence[str], label: str, classes: Sequence[str], trials: int = 3,
-                 categorical: bool = True, max_depth: int = 8, min_instances: int = 1, seed: int = 123):
+                 categorical: bool = True, max_depth: int = 5, min_instances: int = 10, seed: int = 123):
         self.features = list(features)
         self.label = label
         self.classes = list(classes)
