@@ -60,6 +60,7 @@ JOBS = {
     "train_test_split": study.train_test_split,
     "boosted_tree_training": study.boosted_tree_training,
     "held_out_predictions": study.held_out_predictions,
+    "impact_model_confusion": study.impact_model_confusion,
     "molecule_scoring_study": study.molecule_scoring_study,
     "impact_scoring_study": study.impact_scoring_study,
     "system_scoring_study": study.system_scoring_study,

@@ -132,6 +132,17 @@ def impact_scoring_study(spark: SparkSession, data_dir: str) -> DataFrame:
         "item", "scorer", "n_test", "accuracy", "no_information_rate")
 
 
+def impact_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model prediction against human label per impacts item on the held-out
+    rows, zero cells included; the model-side twin of the rule table."""
+    split = impact_split(spark, data_dir)
+    models = impact_models(split)
+    test = split.where(F.col("set") == "test")
+    long = _long_predictions(test, models, IMPACT_ITEMS, IMPACT_RULES, [])
+    cm = E.confusion_counts(long, BINARY, by=["item", "scorer"])
+    return cm.select("item", "scorer", "predicted", "actual", "n")
+
+
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impacts item predicted by its own model for every held-out latest save."""
     split = impact_split(spark, data_dir)

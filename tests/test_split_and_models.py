@@ -71,3 +71,21 @@ def test_numeric_features(spark):
     model = BoostedTrees(["x", "noise"], "label", ["accept", "reject"], trials=5, categorical=False).fit(df)
     out = model.transform(df)
     assert out.where(F.col("predicted") != F.col("label")).count() == 0
+
+
+def test_model_confusion_agrees_with_study(spark, sf001):
+    from sketchgrade.plans import study
+    cells = study.impact_model_confusion(spark, sf001).collect()
+    scores = {(r["item"], r["scorer"]): r for r in study.impact_scoring_study(spark, sf001).collect()}
+    totals, agree = {}, {}
+    for c in cells:
+        key = (c["item"], c["scorer"])
+        totals[key] = totals.get(key, 0) + c["n"]
+        agree[key] = agree.get(key, 0) + (c["n"] if c["predicted"] == c["actual"] else 0)
+    assert len(cells) == 8 * 2 * 4
+    for key, n in totals.items():
+        s = scores[key]
+        if n == s["n_test"]:
+            assert agree[key] / n == pytest.approx(s["accuracy"])
+        else:
+            assert n < s["n_test"]
