@@ -136,17 +136,24 @@ def is_near(dx: Column, dy: Column, radius: float = RADIUS) -> Column:
     return F.bround(F.hypot(dx, dy), 1) < F.lit(radius)
 
 
+# Stand-in for a null submission id inside join keys, so the join stays a
+# plain equi-join (a null id is one submission of its account).
+NULL_SUBMISSION = "\u0000"
+
+
 def near_pairs(points: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Ordered near pairs (p, q), self-pairs included, within each submission.
 
-    Returns the p point's columns plus ``q_a``/``q_b``, q's identity.  The
-    join key is (user, submission, cell); q is copied into the 3 x 3 cells
-    around its own.  A point with a null axis gets a cell of its own
-    (derived from its identity) and is near only itself.
+    Returns the p point's columns, its cell key (``__sk``, ``cx``, ``cy``)
+    and ``q_a``/``q_b``, q's identity.  The join key is (user,
+    submission, cell); q is copied into the 3 x 3 cells around its own.  A
+    point with a null axis gets a cell of its own (derived from its
+    identity) and is near only itself.
     """
     cell = float(radius)
     located = F.col("x_axis").isNotNull() & F.col("y_axis").isNotNull()
     keyed = points.withColumns({
+        "__sk": F.coalesce(F.col(SUB), F.lit(NULL_SUBMISSION)),
         "cx": F.when(located, F.floor(F.col("x_axis") / cell)).otherwise(F.col("pid_a")),
         "cy": F.when(located, F.floor(F.col("y_axis") / cell)).otherwise(F.col("pid_b")),
         "__located": located,
@@ -155,15 +162,15 @@ def near_pairs(points: DataFrame, radius: float = RADIUS) -> DataFrame:
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     home = F.array(F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy")))
     others = keyed.select(
-        F.col(USER).alias("q_user"), F.col(SUB).alias("q_sub"),
+        F.col(USER).alias("q_user"), F.col("__sk").alias("q_sk"),
         F.col("pid_a").alias("q_a"), F.col("pid_b").alias("q_b"),
         F.col("x_axis").alias("qx"), F.col("y_axis").alias("qy"),
         F.col("cx").alias("qcx"), F.col("cy").alias("qcy"),
         F.explode(F.when(F.col("__located"), offsets).otherwise(home)).alias("o"))
     others = others.select(
-        "q_user", "q_sub", "q_a", "q_b", "qx", "qy",
+        "q_user", "q_sk", "q_a", "q_b", "qx", "qy",
         (F.col("qcx") + F.col("o.dx")).alias("q_cx"), (F.col("qcy") + F.col("o.dy")).alias("q_cy"))
-    cond = ((F.col(USER) == F.col("q_user")) & F.col(SUB).eqNullSafe(F.col("q_sub"))
+    cond = ((F.col(USER) == F.col("q_user")) & (F.col("__sk") == F.col("q_sk"))
             & (F.col("cx") == F.col("q_cx")) & (F.col("cy") == F.col("q_cy")))
     same = (F.col("pid_a") == F.col("q_a")) & (F.col("pid_b") == F.col("q_b"))
     near = F.coalesce(is_near(F.col("x_axis") - F.col("qx"), F.col("y_axis") - F.col("qy"), radius),
@@ -172,7 +179,7 @@ def near_pairs(points: DataFrame, radius: float = RADIUS) -> DataFrame:
     # on the cell key and build the per-partition hash table from the
     # un-copied side.
     joined = keyed.hint("shuffle_hash").join(others, cond, "inner").where(same | near)
-    return joined.select(*points.columns, "q_a", "q_b")
+    return joined.select(*points.columns, "__sk", "cx", "cy", "q_a", "q_b")
 
 
 def neighbour_sets(pairs: DataFrame, exact: bool = False) -> DataFrame:
@@ -185,15 +192,21 @@ def neighbour_sets(pairs: DataFrame, exact: bool = False) -> DataFrame:
     two different sets agree on it with probability about 2^-128.  With
     ``exact=True`` the key is the sorted list of member identities itself
     (useful to check the fingerprint; it collects each list).
+
+    Points are grouped by their cell key plus identity: the near-pair join
+    already partitions rows by that cell key, so this needs no shuffle.
     """
-    keys = [c for c in pairs.columns if c not in ("q_a", "q_b")]
+    keys = [USER, "__sk", "cx", "cy", "pid_a", "pid_b"]
+    attrs = [c for c in pairs.columns if c not in keys and c not in ("q_a", "q_b")]
+    carried = [F.first(c).alias(c) for c in attrs]
     if exact:
         key = F.array_sort(F.collect_list(F.struct("q_a", "q_b")))
-        return pairs.groupBy(*keys).agg(key.alias("neighbours"), F.count("*").alias("n_neighbours"))
-    agg = pairs.groupBy(*keys).agg(F.count("*").alias("n_neighbours"),
-                                   F.bit_xor("q_a").alias("__xa"), F.bit_xor("q_b").alias("__xb"))
-    return agg.select(*keys, "n_neighbours",
-                      F.struct("n_neighbours", "__xa", "__xb").alias("neighbours"))
+        agg = pairs.groupBy(*keys).agg(*carried, key.alias("neighbours"), F.count("*").alias("n_neighbours"))
+    else:
+        agg = pairs.groupBy(*keys).agg(*carried, F.count("*").alias("n_neighbours"),
+                                       F.bit_xor("q_a").alias("__xa"), F.bit_xor("q_b").alias("__xb"))
+        agg = agg.withColumn("neighbours", F.struct("n_neighbours", "__xa", "__xb")).drop("__xa", "__xb")
+    return agg.drop("__sk", "cx", "cy")
 
 
 def location_groups(nbr_points: DataFrame) -> DataFrame:

@@ -120,8 +120,8 @@ def canvas_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canvas_radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and ordered near pairs (self-pairs included) per submission."""
-    pairs = G.near_pairs(latest_points(spark, data_dir))
-    per_point = pairs.groupBy(*KEYS, "pid_a", "pid_b").agg(F.count("*").alias("k"))
+    per_point = G.neighbour_sets(G.near_pairs(latest_points(spark, data_dir)))
+    per_point = per_point.withColumnRenamed("n_neighbours", "k")
     return per_point.groupBy(*KEYS).agg(
         F.count("*").cast("long").alias("n_points"), F.sum("k").cast("long").alias("n_pairs"))
 
