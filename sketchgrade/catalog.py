@@ -14,6 +14,7 @@ JOBS = {
     "human_verdict_distribution": labels.human_verdict_distribution,
     "rater_summary": labels.rater_summary,
     "rater_disagreement": labels.rater_disagreement,
+    "rater_agreement": labels.rater_agreement,
     "label_store_upsert": label_store.label_store_upsert,
     "label_coverage": audits.label_coverage,
     "impact_event_ingest": ingest.impact_event_ingest,

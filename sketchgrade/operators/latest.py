@@ -4,14 +4,14 @@ Raw event rows are never windowed by student: a student who owns a large
 share of all rows (a shared demo account) would land in one task.
 ``latest_rows`` is a partial aggregate followed by a semi-join on
 (key, time), which spreads such a student over many tasks;
-``latest_submissions`` first reduces the log to one row per submission.
+``latest_submissions`` first reduces the log to one row per submission and
+joins it with the per-user maximum the same way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def latest_rows(df: DataFrame, key: str, ts: str) -> DataFrame:
@@ -34,16 +34,24 @@ def latest_submissions(df: DataFrame, user: str, submission: str, ts: str) -> Da
     at the user's largest end time, ties kept.  Null users, and users or
     submissions without any time, give nothing.
 
-    The log is read once: a map-side aggregate reduces it to one row per
-    submission, and the per-user maximum is a window over those rows (a
-    user's partition holds one row per submission, not per event).
+    A map-side aggregate reduces the log to one row per submission; the
+    per-user maximum is a second partial aggregate over those rows, and the
+    latest submissions are a semi-join on (user, end time).  No task holds
+    all submissions of one user, so an account with a large share of all
+    submissions is spread by end time; both sides of the join read the
+    same per-submission exchange, so the log is scanned once.
     """
     ends = (df.where(F.col(user).isNotNull())
             .groupBy(user, submission)
             .agg(F.max(ts).alias("end_time"), F.count("*").cast("long").alias("n_rows"))
             .where(F.col("end_time").isNotNull()))
-    best = F.max("end_time").over(Window.partitionBy(user))
-    return ends.withColumn("__best", best).where(F.col("end_time") == F.col("__best")).drop("__best")
+    # The maximum is taken over (end_time, n_rows) so that this side needs
+    # every column of the per-submission aggregate: the plans of both sides
+    # then match and Spark reuses that shuffle instead of scanning again.
+    top = F.max(F.struct("end_time", "n_rows"))
+    best = ends.groupBy(F.col(user).alias("__user")).agg(top.getField("end_time").alias("__best"))
+    cond = (F.col(user) == F.col("__user")) & (F.col("end_time") == F.col("__best"))
+    return ends.join(best, cond, "left_semi")
 
 
 def keep_submissions(df: DataFrame, chosen: DataFrame, user: str, submission: str) -> DataFrame:

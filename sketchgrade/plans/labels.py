@@ -116,3 +116,52 @@ def unreadable_records(records: DataFrame) -> DataFrame:
     rec = A.parse_records(A.distinct_records(records))
     return rec.where(~F.col("is_valid")).select(
         "annotation_id", "task", "external_id", "label_json", "agreement", "reviewed_by", "created_at")
+
+
+def rater_agreement_rows(records: DataFrame) -> DataFrame:
+    """Fleiss' kappa of the raters per task and item, from verdict counts.
+
+    A rating is one verdict of one distinct, readable answer object; the
+    rated subject is the account.  Accounts with at least two ratings of
+    an item count.  For an account with ``n`` ratings of which ``n_j`` give
+    verdict ``j``, the observed agreement is the share of agreeing ordered
+    rating pairs, ``sum n_j (n_j - 1) / (n (n - 1))``, averaged over
+    accounts; the expected agreement is ``sum p_j ** 2`` over the pooled
+    verdict shares ``p_j`` of those accounts.  Kappa is
+    ``(observed - expected) / (1 - expected)`` and null when every rating
+    gives one verdict.
+
+    Only counts are shuffled: ratings are reduced to one row per account
+    and verdict before anything else, so no rater pairs are formed and an
+    account graded by very many raters stays one small group.
+    """
+    rec = (A.parse_records(A.distinct_records(records))
+           .where(F.col("is_object") & F.col("user_business_key").isNotNull()))
+    ratings = (rec.select("task", "user_business_key", F.explode("answers").alias("item", "verdict"))
+               .where(F.col("verdict").isNotNull()))
+    keys = ["task", "item", "user_business_key"]
+    cells = ratings.groupBy(*keys, "verdict").agg(F.count("*").cast("long").alias("n_j"))
+    n_j = F.col("n_j")
+    accounts = (cells.groupBy(*keys)
+                .agg(F.sum("n_j").alias("n"), F.sum(n_j * (n_j - 1)).alias("agreeing_pairs"))
+                .where(F.col("n") >= 2))
+    observed = accounts.groupBy("task", "item").agg(
+        F.count("*").cast("long").alias("n_accounts"),
+        F.sum("n").cast("long").alias("n_ratings"),
+        F.avg(F.col("agreeing_pairs") / (F.col("n") * (F.col("n") - 1))).alias("observed_agreement"))
+    pooled = (cells.join(accounts.select(*keys), keys, "left_semi")
+              .groupBy("task", "item", "verdict").agg(F.sum("n_j").alias("n_v")))
+    expected = pooled.groupBy("task", "item").agg(
+        F.count("*").cast("long").alias("n_verdicts"),
+        (F.sum(F.col("n_v") * F.col("n_v")) / F.pow(F.sum("n_v"), 2)).alias("expected_agreement"))
+    out = observed.join(expected, ["task", "item"])
+    kappa = F.try_divide(F.col("observed_agreement") - F.col("expected_agreement"),
+                         1 - F.col("expected_agreement"))
+    return out.select("task", "item", "n_accounts", "n_ratings", "n_verdicts",
+                      "observed_agreement", "expected_agreement",
+                      F.when(F.col("expected_agreement") < 1, kappa).alias("kappa"))
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consistently raters grade the same account, per task and item."""
+    return rater_agreement_rows(read_annotations(spark, data_dir))

@@ -27,3 +27,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(system.canvas_latest_submission(spark, sf001))
     assert "head_x" not in plan and "molecule_y" not in plan
     assert "EqualTo(body_result_extensions_panel,right)" in plan
+
+
+def test_latest_submission_reads_the_log_once_without_a_window(spark, sf001):
+    df = system.canvas_latest_submission(spark, sf001)
+    df.collect()
+    plan = plan_text(df)
+    assert "Window" not in plan
+    assert "ReusedExchange" in plan
