@@ -17,10 +17,11 @@ the current result.
   batch appends per (day, account) event counts, and rows with an
   unparsable time, or arriving more than a week after their day, go to a
   quarantine folder.
-* System scores: every batch appends its object rows, then re-scores the
-  accounts it touched from all stored rows of those accounts, with the
-  same batch operators as the offline job, and records which accounts it
-  replaced.
+* System scores: every batch appends its object rows, partitioned by a
+  hash bucket of the account, then re-scores the accounts it touched from
+  all stored rows of those accounts (only the touched buckets' folders are
+  read), with the same batch operators as the offline job, and records
+  which accounts it replaced.
 """
 
 from __future__ import annotations
@@ -175,8 +176,8 @@ def start_system_scores(spark: SparkSession, source: str, store: str, checkpoint
         "bucket", F.pmod(F.xxhash64(F.col(USER)), F.lit(ACCOUNT_BUCKETS)).cast("int"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/objects/batch_id={batch_id}")
-        mine = spark.read.parquet(f"{store}/objects/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/objects/batch_id={batch_id}")
+        mine = spark.read.schema(batch.schema).parquet(f"{store}/objects/batch_id={batch_id}")
         touched = mine.where(F.col(USER).isNotNull()).select(USER, "bucket").distinct()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         if not buckets:
