@@ -10,8 +10,14 @@ chain A-B-C the three sets differ).
 
 Scale notes:
 
-* Near pairs come from an equi-join on (account, submission, grid cell)
-  with the other side copied into the 3 x 3 surrounding cells.  Cells are
+* Points at identical coordinates always share a neighbour set, so the
+  jobs first collapse them into weighted *sites* (``point_sites``) and
+  find near sites instead of near points; a pile of objects stacked on one
+  spot costs one row, not its square.  ``near_pairs`` and
+  ``neighbour_sets`` keep the point-level form for checking.
+* Near sites and near pairs come from an equi-join on (account,
+  submission, grid cell) with the other side copied into the 3 x 3
+  surrounding cells.  Cells are
   as wide as the radius, so every near pair is found exactly once, the
   work is bounded by local density rather than by submission size, and a
   submission with very many points spreads over many join keys.
@@ -227,9 +233,103 @@ def location_groups(nbr_points: DataFrame) -> DataFrame:
         F.count_if(item == "molecule").alias("nm"),
         F.max("correct_molecule").alias("cm"),
         F.count_if((item == "head") & (F.col("y_axis") > tail_clamped)).alias("n_up_heads"))
+    return g.withColumns(_group_flags())
+
+
+def _group_flags() -> dict[str, Column]:
     has_htm = (F.col("nh") >= 1) & (F.col("nt") >= 1) & (F.col("nm") >= 1) & (F.coalesce(F.col("cm"), F.lit(0)) >= 1)
     has_ht = (F.col("nh") >= 1) & (F.col("nt") >= 1) & (F.col("nm") == 0)
-    return g.withColumns({"has_htm": has_htm, "has_ht": has_ht})
+    return {"has_htm": has_htm, "has_ht": has_ht}
+
+
+def point_sites(points: DataFrame) -> DataFrame:
+    """Points collapsed to sites: one row per distinct location of a submission.
+
+    Points at the same coordinates have the same near points, so they
+    always share a neighbour set; a site carries its members' count, their
+    composition (as in ``location_groups``) and the XOR of their identity
+    hashes.  A point without both coordinates is a site of its own, keyed
+    by its identity (``__ua``, ``__ub``).  Objects stacked on one spot (say,
+    dropped at the canvas's default position) become one row, so the near
+    join below never sees their pairs.
+    """
+    located = F.col("x_axis").isNotNull() & F.col("y_axis").isNotNull()
+    item = F.col("item")
+    tail_clamped = F.greatest(F.coalesce(F.col("obj_tail_y"), F.lit(0.0)), F.lit(0.0))
+    keyed = points.withColumns({
+        "__sk": F.coalesce(F.col(SUB), F.lit(NULL_SUBMISSION)),
+        "__ua": F.when(~located, F.col("pid_a")),
+        "__ub": F.when(~located, F.col("pid_b")),
+    })
+    return keyed.groupBy(USER, SUB, "__sk", "x_axis", "y_axis", "__ua", "__ub").agg(
+        F.count("*").alias("n_members"),
+        F.count_if(item == "head").alias("nh"),
+        F.count_if(item == "tail").alias("nt"),
+        F.count_if(item == "molecule").alias("nm"),
+        F.max("correct_molecule").alias("cm"),
+        F.count_if((item == "head") & (F.col("y_axis") > tail_clamped)).alias("n_up_heads"),
+        F.bit_xor("pid_a").alias("site_a"),
+        F.bit_xor("pid_b").alias("site_b"))
+
+
+def site_neighbourhoods(sites: DataFrame, radius: float = RADIUS) -> DataFrame:
+    """Each site with ``n_neighbours`` and the ``neighbours`` fingerprint.
+
+    Near sites are found with the same grid-cell equi-join as
+    ``near_pairs``; a site's neighbour set is the union of the members of
+    every near site (itself included), so its size is a sum of member
+    counts and its XOR the XOR of the sites' XORs.  The fingerprint is
+    therefore the one ``neighbour_sets`` gives each member point.  The
+    aggregate groups by the join's cell key plus the site, so it needs no
+    further shuffle.
+    """
+    cell = float(radius)
+    located = F.col("x_axis").isNotNull() & F.col("y_axis").isNotNull()
+    keyed = sites.withColumns({
+        "cx": F.when(located, F.floor(F.col("x_axis") / cell)).otherwise(F.col("__ua")),
+        "cy": F.when(located, F.floor(F.col("y_axis") / cell)).otherwise(F.col("__ub")),
+        "__located": located,
+    })
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    home = F.array(F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy")))
+    others = keyed.select(
+        F.col(USER).alias("q_user"), F.col("__sk").alias("q_sk"),
+        F.col("__ua").alias("q_ua"), F.col("__ub").alias("q_ub"),
+        F.col("x_axis").alias("qx"), F.col("y_axis").alias("qy"),
+        F.col("n_members").alias("q_n"), F.col("site_a").alias("q_xa"), F.col("site_b").alias("q_xb"),
+        F.col("cx").alias("qcx"), F.col("cy").alias("qcy"),
+        F.explode(F.when(F.col("__located"), offsets).otherwise(home)).alias("o"))
+    others = others.select(
+        "q_user", "q_sk", "q_ua", "q_ub", "qx", "qy", "q_n", "q_xa", "q_xb",
+        (F.col("qcx") + F.col("o.dx")).alias("q_cx"), (F.col("qcy") + F.col("o.dy")).alias("q_cy"))
+    cond = ((F.col(USER) == F.col("q_user")) & (F.col("__sk") == F.col("q_sk"))
+            & (F.col("cx") == F.col("q_cx")) & (F.col("cy") == F.col("q_cy")))
+    same = (F.col("x_axis").eqNullSafe(F.col("qx")) & F.col("y_axis").eqNullSafe(F.col("qy"))
+            & F.col("__ua").eqNullSafe(F.col("q_ua")) & F.col("__ub").eqNullSafe(F.col("q_ub")))
+    near = F.coalesce(is_near(F.col("x_axis") - F.col("qx"), F.col("y_axis") - F.col("qy"), radius),
+                      F.lit(False))
+    # Both sides grow with the data: hash-partition both on the cell key.
+    joined = keyed.hint("shuffle_hash").join(others, cond, "inner").where(same | near)
+    # The submission id rides along as a key (it is fixed by ``__sk``), so
+    # every carried value is numeric and the aggregate stays a hash aggregate.
+    keys = [USER, "__sk", "cx", "cy", "x_axis", "y_axis", "__ua", "__ub", SUB]
+    attrs = [c for c in sites.columns if c not in keys]
+    agg = joined.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in attrs],
+        F.sum("q_n").alias("n_neighbours"),
+        F.bit_xor("q_xa").alias("__xa"), F.bit_xor("q_xb").alias("__xb"))
+    agg = agg.withColumn("neighbours", F.struct("n_neighbours", "__xa", "__xb"))
+    return agg.drop("__xa", "__xb", "cx", "cy")
+
+
+def site_location_groups(site_nbrs: DataFrame) -> DataFrame:
+    """``location_groups`` computed from sites: member figures are summed."""
+    g = site_nbrs.groupBy(USER, SUB, "neighbours").agg(
+        F.sum("n_members").alias("n_members"),
+        F.sum("nh").alias("nh"), F.sum("nt").alias("nt"), F.sum("nm").alias("nm"),
+        F.max("cm").alias("cm"), F.sum("n_up_heads").alias("n_up_heads"))
+    return g.withColumns(_group_flags())
 
 
 def group_structure(groups: DataFrame) -> DataFrame:

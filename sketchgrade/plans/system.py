@@ -41,7 +41,7 @@ def latest_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _groups(points: DataFrame) -> DataFrame:
-    return G.location_groups(G.neighbour_sets(G.near_pairs(points)))
+    return G.site_location_groups(G.site_neighbourhoods(G.point_sites(points)))
 
 
 def _zero_fill(base: DataFrame, stats: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -120,10 +120,10 @@ def canvas_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canvas_radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and ordered near pairs (self-pairs included) per submission."""
-    per_point = G.neighbour_sets(G.near_pairs(latest_points(spark, data_dir)))
-    per_point = per_point.withColumnRenamed("n_neighbours", "k")
-    return per_point.groupBy(*KEYS).agg(
-        F.count("*").cast("long").alias("n_points"), F.sum("k").cast("long").alias("n_pairs"))
+    sites = G.site_neighbourhoods(G.point_sites(latest_points(spark, data_dir)))
+    return sites.groupBy(*KEYS).agg(
+        F.sum("n_members").cast("long").alias("n_points"),
+        F.sum(F.col("n_members") * F.col("n_neighbours")).cast("long").alias("n_pairs"))
 
 
 def canvas_location_groups(spark: SparkSession, data_dir: str) -> DataFrame:

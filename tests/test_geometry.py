@@ -126,3 +126,31 @@ def test_fingerprint_groups_equal_exact_groups(spark, folder):
         return sorted(labelled(exact).collect(), key=lambda r: tuple("" if v is None else str(v) for v in r))
 
     assert rows(False) == rows(True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_site_groups_equal_exact_point_groups(spark, folder):
+    pts = system.latest_points(spark, f"{os.environ['TEST_DATA_DIR']}/{folder}")
+    exact = G.group_structure(G.location_groups(G.neighbour_sets(G.near_pairs(pts), exact=True)))
+    sites = G.group_structure(G.site_location_groups(G.site_neighbourhoods(G.point_sites(pts))))
+
+    def rows(df):
+        return sorted(df.collect(), key=lambda r: tuple("" if v is None else str(v) for v in r))
+
+    assert rows(sites) == rows(exact)
+    per_point = G.neighbour_sets(G.near_pairs(pts)).groupBy(G.USER, G.SUB).agg(
+        F.count("*").alias("n_points"), F.sum("n_neighbours").alias("n_pairs"))
+    per_site = G.site_neighbourhoods(G.point_sites(pts)).groupBy(G.USER, G.SUB).agg(
+        F.sum("n_members").alias("n_points"),
+        F.sum(F.col("n_members") * F.col("n_neighbours")).alias("n_pairs"))
+    assert rows(per_site) == rows(per_point)
+
+
+def test_stacked_points_form_one_site(spark, events):
+    stacked = [("g7", "sub-g7", f"2019-03-01 10:00:{i:02d}.000", "right", *molecule(f"methane_{i}", (5, 5)))
+               for i in range(30)]
+    stacked += [("g7", "sub-g7", "2019-03-01 10:01:00.000", "right", *molecule("methane_x", (5, 40)))]
+    ev = spark.createDataFrame(stacked, SCHEMA)
+    pts = G.object_points(G.latest_objects(ev))
+    sites = G.site_neighbourhoods(G.point_sites(pts)).orderBy("y_axis").collect()
+    assert [(r.n_members, r.n_neighbours) for r in sites] == [(30, 31), (1, 31)]

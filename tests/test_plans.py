@@ -18,9 +18,11 @@ def test_feature_pipelines_stay_in_the_jvm(spark, sf001, job):
         assert bad not in plan
 
 
-def test_near_pairs_never_broadcast(spark, sf001):
-    plan = plan_text(G.near_pairs(system.latest_points(spark, sf001)))
-    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+def test_near_joins_never_broadcast(spark, sf001):
+    pts = system.latest_points(spark, sf001)
+    for df in (G.near_pairs(pts), G.site_neighbourhoods(G.point_sites(pts))):
+        plan = plan_text(df)
+        assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
