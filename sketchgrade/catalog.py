@@ -30,6 +30,7 @@ JOBS = {
     "impact_rule_confusion": impacts.impact_rule_confusion,
     "impact_rule_metrics": impacts.impact_rule_metrics,
     "impact_rule_tests": impacts.impact_rule_tests,
+    "impact_rule_agreement_by_rater": impacts.impact_rule_agreement_by_rater,
     "category_levels": impacts.category_levels,
     "token_vocabulary_profile": impacts.token_vocabulary_profile,
     "molecule_event_ingest": ingest.molecule_event_ingest,

@@ -47,9 +47,12 @@ def scored_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_saves(spark, data_dir).transform(R.impact_panel_features).transform(R.impact_rules)
 
 
-def labelled_saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored latest saves inner-joined to the impacts labels on the account."""
-    labels = impact_label_rows(read_annotations(spark, data_dir))
+def labelled_saves(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Scored latest saves inner-joined to the impacts labels on the account.
+
+    ``extra`` keeps more label-record columns (see ``impact_label_rows``).
+    """
+    labels = impact_label_rows(read_annotations(spark, data_dir), extra)
     saves = scored_saves(spark, data_dir).withColumnRenamed(ACCOUNT, "user_business_key")
     joined = saves.join(labels, "user_business_key", "inner")
     return joined.withColumn("human_all_correct", R.all_accepted(R.IMPACT_ITEMS))
@@ -134,6 +137,23 @@ def impact_rule_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.binary_tests(cells, by=["item"])
 
 
+def impact_rule_agreement_by_rater(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each impacts rule agrees with each rater, per item.
+
+    The same comparison as ``impact_rule_metrics``, split by the rater who
+    gave the label: a rater whose agreement with the rubric is far from the
+    others' points at drift in grading rather than at the rule.  Raters are
+    few, so the hot groups are handled by map-side partial aggregation.
+    """
+    pairs = E.unpivot_items(labelled_saves(spark, data_dir, ("reviewed_by",)), ITEM_COLUMNS,
+                            keep=["reviewed_by"])
+    cells = E.binary_cells(E.confusion_counts(pairs, CLASSES, by=["reviewed_by", "item"]),
+                           by=["reviewed_by", "item"])
+    return E.binary_metrics(cells).select(
+        "reviewed_by", "item", "n", "accuracy", "no_information_rate", "kappa",
+        "sensitivity", "specificity")
+
+
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct raw values of each panel column over latest saves, indexed from 0."""
     saves = latest_saves(spark, data_dir)

@@ -25,11 +25,15 @@ def system_label_rows(records: DataFrame) -> DataFrame:
         "activity_business_key", "user_business_key").distinct()
 
 
-def impact_label_rows(records: DataFrame) -> DataFrame:
-    """Distinct impacts labels with a transfer answer; ignore merged into reject."""
+def impact_label_rows(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct impacts labels with a transfer answer; ignore merged into reject.
+
+    ``extra`` names record columns to keep as well (such as ``reviewed_by``);
+    rows are then distinct including them.
+    """
     rec = A.task_records(records, "impacts")
     items = list(A.IMPACT_ITEMS.values())
-    flat = rec.select("user_business_key", "agreement", *A.flatten_answers(rec, A.IMPACT_ITEMS))
+    flat = rec.select("user_business_key", *extra, "agreement", *A.flatten_answers(rec, A.IMPACT_ITEMS))
     return (flat.where(F.col("transfer").isNotNull())
             .transform(merge_class, items, "ignore", "reject")
             .distinct())
