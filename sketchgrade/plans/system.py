@@ -10,7 +10,7 @@ raters never duplicate a diagram's points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import geometry as G
@@ -44,10 +44,28 @@ def _groups(points: DataFrame) -> DataFrame:
     return G.site_location_groups(G.site_neighbourhoods(G.point_sites(points)))
 
 
+def _keyed(objects: DataFrame) -> DataFrame:
+    """Objects whose null submission id is replaced by a stand-in value.
+
+    A null id is one submission of its account; with the stand-in, the
+    per-submission results are plain equi-joins on (user, submission), so
+    they stay partitioned as their aggregates left them instead of being
+    shuffled again on null-safe join keys.  ``_restored`` turns it back.
+    """
+    return objects.withColumn(SUB, F.coalesce(F.col(SUB), F.lit(G.NULL_SUBMISSION)))
+
+
+def _restored() -> Column:
+    return F.nullif(F.col(SUB), F.lit(G.NULL_SUBMISSION)).alias(SUB)
+
+
 def _zero_fill(base: DataFrame, stats: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Left-join per-submission stats onto ``base``, missing counts as 0."""
-    joined = G.join_on(base, stats, KEYS, "left")
-    return joined.select(*KEYS, *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in cols.items()])
+    """Left-join per-submission stats onto ``base``, missing counts as 0.
+
+    Both sides come from ``_keyed`` objects."""
+    joined = base.join(stats, KEYS, "left")
+    return joined.select(USER, _restored(),
+                         *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in cols.items()])
 
 
 def _submissions(objects: DataFrame) -> DataFrame:
@@ -62,13 +80,13 @@ STRUCTURE_TYPES = {"has_htm": "int", "has_ht": "int", "n_htm": "long", "n_ht": "
 def _features(objects: DataFrame, summary: bool) -> DataFrame:
     """Per latest submission: the 8 structural features (zeros where a
     submission has no points), plus the 20 summary features if asked."""
-    points = G.object_points(objects)
+    keyed = _keyed(objects)
+    points = G.object_points(keyed)
     structure = G.group_structure(_groups(points))
     per_point = G.point_summary(points)
-    base = _submissions(objects)
-    s = G.join_on(G.join_on(base, structure, KEYS, "left"), per_point, KEYS, "left")
+    s = _submissions(keyed).join(structure, KEYS, "left").join(per_point, KEYS, "left")
     cols = [F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in STRUCTURE_TYPES.items()]
-    return s.select(*KEYS, *(G.SUMMARY_FEATURES if summary else []), *cols)
+    return s.select(USER, _restored(), *(G.SUMMARY_FEATURES if summary else []), *cols)
 
 
 def structural_features(objects: DataFrame) -> DataFrame:
@@ -146,7 +164,7 @@ def canvas_deflection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canvas_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrows pointing up and down per latest submission."""
-    objects = latest_objects(spark, data_dir)
+    objects = _keyed(latest_objects(spark, data_dir))
     return _zero_fill(_submissions(objects), G.direction_counts(objects),
                       {"n_ht_diff_pos": "long", "n_ht_diff_neg": "long"})
 

@@ -37,3 +37,10 @@ def test_latest_submission_reads_the_log_once_without_a_window(spark, sf001):
     plan = plan_text(df)
     assert "Window" not in plan
     assert "ReusedExchange" in plan
+
+
+def test_feature_joins_reuse_the_aggregate_partitioning(spark, sf001):
+    # A null-safe join key would be rewritten into coalesce/isnull terms and
+    # shuffle both sides again.
+    plan = plan_text(system.system_summary_features(spark, sf001))
+    assert "hashpartitioning(coalesce(" not in plan
