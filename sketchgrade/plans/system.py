@@ -40,8 +40,19 @@ def latest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.object_points(latest_objects(spark, data_dir))
 
 
+def _site_neighbourhoods(points: DataFrame) -> DataFrame:
+    """Sites of the points with their neighbour fingerprints.
+
+    Both sides of the near join read the sites, but with different
+    columns, so Spark would aggregate the points once per side; the sites
+    are checkpointed instead, and the points are shuffled once.
+    """
+    checkpoint_root(points.sparkSession)
+    return G.site_neighbourhoods(G.point_sites(points).checkpoint(eager=True))
+
+
 def _groups(points: DataFrame) -> DataFrame:
-    return G.site_location_groups(G.site_neighbourhoods(G.point_sites(points)))
+    return G.site_location_groups(_site_neighbourhoods(points))
 
 
 def _keyed(objects: DataFrame) -> DataFrame:
@@ -138,7 +149,7 @@ def canvas_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canvas_radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and ordered near pairs (self-pairs included) per submission."""
-    sites = G.site_neighbourhoods(G.point_sites(latest_points(spark, data_dir)))
+    sites = _site_neighbourhoods(latest_points(spark, data_dir))
     return sites.groupBy(*KEYS).agg(
         F.sum("n_members").cast("long").alias("n_points"),
         F.sum(F.col("n_members") * F.col("n_neighbours")).cast("long").alias("n_pairs"))
