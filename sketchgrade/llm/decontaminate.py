@@ -19,11 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sketchgrade.llm.filters import bit_filter, may_contain
 from sketchgrade.llm.words import WordHasher, combine, text_blocks
 
-#: Bits of the filter that documents' seeds pass before the join; its size does not depend on the data.
-FILTER_BITS = 24
-
 
 def _seeds(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Text number, word position and hash of every run of ``width`` words."""
@@ -40,7 +38,7 @@ def _seeds(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarr
 def seed_table(texts: DataFrame, min_words: int, keep: np.ndarray | None = None) -> DataFrame:
     """``row, position, seed, words`` of texts given as ``row, text``.
 
-    ``keep``: a bit array; seeds whose lowest ``FILTER_BITS`` bits are not set in it are left out.
+    ``keep``: a :func:`bit_filter`; seeds that it rules out are left out.
     """
     spark = texts.sparkSession
     allowed = spark.sparkContext.broadcast(keep) if keep is not None else None
@@ -53,8 +51,7 @@ def seed_table(texts: DataFrame, min_words: int, keep: np.ndarray | None = None)
                 hashes, counts = hasher(block)
                 text, position, seed = _seeds(hashes, counts, min_words)
                 if allowed is not None:
-                    slot = seed & ((1 << FILTER_BITS) - 1)
-                    hit = (allowed.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                    hit = may_contain(allowed.value, seed)
                     text, position, seed = text[hit], position[hit], seed[hit]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (rows[first + text], position, seed, counts[text])],
@@ -63,17 +60,6 @@ def seed_table(texts: DataFrame, min_words: int, keep: np.ndarray | None = None)
     return texts.select("row", "text").mapInArrow(seeds, "row bigint, position bigint, seed bigint, words bigint")
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """Bit array of the seeds' lowest bits: at most 2 ** (FILTER_BITS - 5) rows reach the driver."""
-    slot = F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = (seeds.select(F.shiftright(slot, 5).alias("at"),
-                          F.expr(f"shiftleft(1L, cast(seed & 31 as int))").alias("bit"))
-             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(1 << (FILTER_BITS - 5), "<u4")
-    bits[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return bits.view(np.uint8)
-
-
 def tile(positions: np.ndarray, others: np.ndarray, width: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (position, other position, words) from the positions of shared seeds.
 
@@ -117,7 +103,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     found = F.xxhash64("doc_id", "text")
     items = benchmark.select(F.xxhash64("item_id", "text").alias("row"), "item_id", "text").dropDuplicates(["row"])
     item_seeds = seed_table(items, min_words)
-    keep = _filter(item_seeds)
+    keep = bit_filter(item_seeds, "seed")
     texts = documents.select(found.alias("row"), "text")
     seeds = seed_table(texts, min_words, keep).select("row", "position", "seed")
     item_side = item_seeds.select(F.col("row").alias("item"), F.col("position").alias("item_position"), "seed",

@@ -9,18 +9,20 @@ are dropped, and the rest are verified.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sketchgrade.llm.filters import bit_filter, may_contain
 from sketchgrade.llm.words import WordHasher, mix, text_blocks
 from sketchgrade.session import checkpoint_root
 
 #: Word frequencies are summed in so many bins; a word is as rare as its bin.
-RARITY_BINS = 1 << 20
+RARITY_BINS = 1 << 18
 
 
 def _rarity(documents: DataFrame) -> np.ndarray:
@@ -39,23 +41,28 @@ def _rarity(documents: DataFrame) -> np.ndarray:
     return counts
 
 
-def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_words: int) -> DataFrame:
-    """Every line's word set: its hash, size, words from rare to frequent, and the parity of its words' bits."""
+def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_words: int,
+               wanted: np.ndarray | None = None) -> DataFrame:
+    """Every line's word set: its hash, size, words from rare to frequent, and the parity of its words' bits.
+
+    ``words`` is the prefix alone, or all words of the sets that the filter
+    ``wanted`` may contain.
+    """
     # rank of each bin; equal counts by place
     ranks = np.empty(RARITY_BINS, np.uint64)
     ranks[np.argsort(rarity, kind="stable")] = np.arange(RARITY_BINS, dtype=np.uint64)
-    sent = documents.sparkSession.sparkContext.broadcast(ranks)
+    sent = documents.sparkSession.sparkContext.broadcast((ranks, wanted))
     low = np.uint64((1 << 44) - 1)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, (ranks, wanted) = WordHasher(), sent.value
         for batch in batches:
             rows = batch.column(0).to_numpy(zero_copy_only=False)
             for first, block in text_blocks(batch.column(1), 1 << 20):
                 lines = [(i, j, line) for i, text in enumerate(block) if text is not None
                          for j, line in enumerate(text.split(b"\n"))]
                 hashes, counts = hasher([line for _, _, line in lines])
-                order = (sent.value[hashes.astype(np.int64) & (RARITY_BINS - 1)] << np.uint64(44)) | (mix(hashes) & low)
+                order = (ranks[hashes.astype(np.int64) & (RARITY_BINS - 1)] << np.uint64(44)) | (mix(hashes) & low)
                 owner = np.repeat(np.arange(len(lines)), counts)
                 by = np.lexsort((order, owner))
                 order, owner = order[by], owner[by]
@@ -63,7 +70,6 @@ def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_w
                 order, owner = order[new], owner[new]
                 sizes = np.bincount(owner, minlength=len(lines))
                 starts = np.cumsum(sizes) - sizes
-                keep = np.flatnonzero(sizes >= min_words)
                 full = sizes > 0
                 names, parity = np.zeros(len(lines), np.uint64), []
                 names[full] = np.add.reduceat(mix(order), starts[full]) if full.any() else 0
@@ -72,9 +78,15 @@ def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_w
                     one = np.uint64(1) << (order >> np.uint64(shift) & np.uint64(63))
                     bits[full] = np.bitwise_xor.reduceat(one, starts[full]) if full.any() else 0
                     parity.append(bits)
-                inside = np.isin(owner, keep)
+                kept, shown = sizes >= min_words, sizes
+                if wanted is None:
+                    shown = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
+                else:
+                    kept &= may_contain(wanted, names.view(np.int64))
+                keep = np.flatnonzero(kept)
+                inside = kept[owner] & (np.arange(len(owner)) - starts[owner] < shown[owner])
                 words = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes[keep])]).astype(np.int32)), pa.array(order[inside].view(np.int64)))
+                    pa.array(np.concatenate([[0], np.cumsum(shown[keep])]).astype(np.int32)), pa.array(order[inside].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows[first + np.array([i for i, _, _ in lines], np.int64)[keep]]),
                      pa.array(np.array([j for _, j, _ in lines], np.int32)[keep]),
@@ -86,46 +98,62 @@ def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_w
         sets, "row bigint, line int, set bigint, n int, words array<bigint>, even bigint, odd bigint")
 
 
+def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that share a prefix word and can be similar: ``one``, its place ``first``, and ``two``."""
+    a, b = earlier.alias("a"), later.alias("b")
+    both = F.col("a.n") + F.col("b.n")
+    reachable = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + F.least("a.at", "b.at")
+    # words in one set only each flip one bit, so no more bits differ than words may
+    differing = [F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in ("even", "odd")]
+    allowed = both * ((1 - threshold) / (1 + threshold)) + 1e-9
+    return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set"))
+                   & (differing[0] <= allowed) & (differing[1] <= allowed)
+                   & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold - 1e-9)
+                   & (reachable >= both * (threshold / (1 + threshold)) - 1e-9) & (F.col("a.first") < F.col("b.first")))
+            .select(F.col("a.set").alias("one"), F.col("b.set").alias("two"), F.col("a.first").alias("first"))
+            .distinct().checkpoint())
+
+
+def _verified(pairs: DataFrame, line_sets: Callable[[np.ndarray], DataFrame], threshold: float) -> DataFrame:
+    """For every ``two`` with a similar ``one``, the earliest as ``match``."""
+    wanted = pairs.select(F.explode(F.array("one", "two")).alias("set")).distinct()
+    lines = line_sets(bit_filter(wanted, "set"))
+    content = lines.select("set", "words").join(wanted, "set", "left_semi").dropDuplicates(["set"]).checkpoint()
+    shared = F.size(F.array_intersect("x.words", "y.words"))
+    similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
+    return (pairs.join(content.alias("x"), F.col("one") == F.col("x.set"))
+            .join(content.alias("y"), F.col("two") == F.col("y.set"))
+            .select("two", "first", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+            .groupBy("two").agg(F.min(F.struct("first", "similarity")).alias("match")))
+
+
 def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
     """Lines whose word set is similar to that of an earlier line.
 
     Earlier means a smaller doc_id (null first), then the line's place.
     Returns ``doc_id``, ``row`` (hash of id and text), ``line`` (from 0) and
-    the earliest similar line as ``first_doc_id``, ``first_line``,
+    an earlier similar line as ``first_doc_id``, ``first_line``,
     ``similarity``.  Lines of fewer than ``min_words`` different words never
     repeat; null texts have no lines.  Fully repeated rows count as one.
     """
     checkpoint_root(documents.sparkSession)
-    lines = _line_sets(documents, _rarity(documents), threshold, min_words)
+    rarity = _rarity(documents)
+    lines = _line_sets(documents, rarity, threshold, min_words)
     ids = documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id").distinct()
-    prefix = F.slice("words", 1, F.col("n") - F.ceil(F.col("n") * threshold - 1e-9).cast("int") + 1)
-    found = (lines.select("row", "line", "set", "n", "even", "odd", prefix.alias("prefix")).join(ids, "row")
+    found = (lines.withColumnRenamed("words", "prefix").join(ids, "row")
              .withColumn("place", F.struct("doc_id", "row", "line")).drop("doc_id", "row", "line")).checkpoint()
     sets = found.groupBy("set", "n", "even", "odd", "prefix").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     sets = sets.checkpoint()
 
+    # first against the earliest set that has the word, which settles large groups of near copies,
+    # then the sets still without a match against all
     tokens = sets.select("set", "n", "even", "odd", "first", F.posexplode("prefix").alias("at", "word"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    both = F.col("a.n") + F.col("b.n")
-    reachable = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + F.least("a.at", "b.at")
-    # words in one set only each flip one bit, so no more bits differ than words may
-    differing = [F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in ("even", "odd")]
-    allowed = both * ((1 - threshold) / (1 + threshold)) + 1e-9
-    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set"))
-                    & (differing[0] <= allowed) & (differing[1] <= allowed)
-                    & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold - 1e-9)
-                    & (reachable >= both * (threshold / (1 + threshold)) - 1e-9) & (F.col("a.first") < F.col("b.first")))
-             .select(F.col("a.set").alias("one"), F.col("b.set").alias("two"), F.col("a.first").alias("first"))
-             .distinct().checkpoint())
-
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("set")).distinct()
-    content = lines.select("set", "words").join(wanted, "set", "left_semi").dropDuplicates(["set"]).checkpoint()
-    shared = F.size(F.array_intersect("x.words", "y.words"))
-    similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
-    matches = (pairs.join(content.alias("x"), F.col("one") == F.col("x.set"))
-               .join(content.alias("y"), F.col("two") == F.col("y.set"))
-               .select("two", "first", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
-               .groupBy("two").agg(F.min(F.struct("first", "similarity")).alias("match")))
+    leaders = (tokens.groupBy("word").agg(F.min(F.struct("first", "set", "n", "even", "odd", "at")).alias("lead"),
+                                          F.count("*").alias("sets")).where("sets > 1").select("word", "lead.*"))
+    line_sets = partial(_line_sets, documents, rarity, threshold, min_words)
+    led = _verified(_candidates(leaders, tokens, threshold), line_sets, threshold).checkpoint()
+    open_sets = tokens.join(led.select(F.col("two").alias("set")), "set", "left_anti")
+    matches = led.union(_verified(_candidates(tokens, open_sets, threshold), line_sets, threshold))
     own = F.struct("first", F.lit(1.0).alias("similarity"))
     sources = (sets.join(matches, sets["set"] == matches["two"], "left").where("lines > 1 or match is not null")
                .select("set", F.coalesce("match", own).alias("match")))
