@@ -1,90 +1,65 @@
 """Tail probabilities for the agreement tests.
 
 These run on one aggregated row per comparison (a handful of counts), never
-on event rows.  The regularized incomplete beta function is evaluated with
-a continued fraction (modified Lentz method) and inverted by bisection,
-which is all the exact binomial interval and test need.
+on event rows.  Binomial tails are sums of the distribution's own terms,
+relative to the largest one; chi-square tails follow from those with two
+degrees of freedom fewer.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+#: Terms further than so many standard deviations from the largest are zero in floating point.
+REACH = 40
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
+def binom_upper_tail(k: int, n: int, p: float) -> float | None:
+    """P(X >= k) for X ~ Binomial(n, p)."""
+    if n <= 0 or p is None:
+        return None
+    if k <= 0 or p >= 1.0:
+        return 1.0 if k <= n else 0.0
+    if k > n or p <= 0.0:
         return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
-
-
-def beta_ppf(p: float, a: float, b: float) -> float:
-    """Inverse of I_x(a, b) in x, by bisection."""
-    lo, hi = 0.0, 1.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if betainc(a, b, mid) < p:
-            lo = mid
+    peak = min(n, int((n + 1) * p))
+    reach = int(REACH * math.sqrt(n * p * (1 - p))) + 800
+    odds = math.log(p) - math.log1p(-p)
+    up = np.arange(peak, min(n, peak + reach), dtype=np.float64)
+    down = np.arange(peak, max(0, peak - reach), -1, dtype=np.float64)
+    above = np.exp(np.cumsum(np.log((n - up) / (up + 1)) + odds))
+    below = np.exp(np.cumsum(np.log(down / (n - down + 1)) - odds))
+    total = 1.0 + above.sum() + below.sum()
+    if k > peak:
+        return float(above[k - peak - 1:].sum() / total)
+    return float((1.0 + above.sum() + below[: peak - k].sum()) / total)
+
+
+def _chance_with_tail(tail: float, k: int, n: int) -> float:
+    """The success chance at which k or more successes in n trials have probability ``tail``."""
+    low, high = 0.0, 1.0
+    while (middle := 0.5 * (low + high)) not in (low, high):
+        if binom_upper_tail(k, n, middle) < tail:
+            low = middle
         else:
-            hi = mid
-        if hi - lo < 1e-15:
+            high = middle
+        if high - low < 1e-15:
             break
-    return 0.5 * (lo + hi)
+    return middle
 
 
 def clopper_pearson(k: int, n: int, level: float = 0.95) -> tuple[float | None, float | None]:
     """Exact two-sided binomial interval for k successes in n trials."""
     if n <= 0:
         return None, None
-    alpha = 1.0 - level
-    lower = 0.0 if k == 0 else beta_ppf(alpha / 2.0, k, n - k + 1)
-    upper = 1.0 if k == n else beta_ppf(1.0 - alpha / 2.0, k + 1, n - k)
+    outside = (1.0 - level) / 2.0
+    lower = 0.0 if k == 0 else _chance_with_tail(outside, k, n)
+    upper = 1.0 if k == n else _chance_with_tail(1.0 - outside, k + 1, n)
     return lower, upper
 
 
-def binom_upper_tail(k: int, n: int, p: float) -> float | None:
-    """P(X >= k) for X ~ Binomial(n, p)."""
-    if n <= 0 or p is None:
-        return None
-    if k <= 0:
-        return 1.0
-    if k > n:
-        return 0.0
-    return betainc(k, n - k + 1, p)
-
-
 def chi2_sf_1df(x: float) -> float:
     """Upper tail of the chi-square distribution with one degree of freedom."""
     return math.erfc(math.sqrt(max(x, 0.0) / 2.0))
@@ -98,42 +73,15 @@ def mcnemar(b: int, c: int) -> tuple[float | None, float | None]:
     return stat, chi2_sf_1df(stat)
 
 
-def gammaincc(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma function Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        term, total, n = 1.0 / a, 1.0 / a, a
-        for _ in range(10_000):
-            n += 1.0
-            term *= x / n
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c, d = 1.0 / tiny, 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(log_front) * h
-
-
 def chi2_sf(x: float, df: int) -> float:
     """Upper tail of the chi-square distribution with ``df`` degrees of freedom."""
-    return gammaincc(df / 2.0, max(x, 0.0) / 2.0)
+    half = max(x, 0.0) / 2.0
+    tail, have = (chi2_sf_1df(x), 1) if df % 2 else (math.exp(-half), 2)
+    while have < df:
+        if half > 0:
+            tail += math.exp(have / 2 * math.log(half) - half - math.lgamma(have / 2 + 1))
+        have += 2
+    return min(1.0, tail)
 
 
 def bowker(off_diagonal: list[tuple[int, int]]) -> tuple[float | None, int, float | None]:

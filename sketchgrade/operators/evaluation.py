@@ -41,13 +41,14 @@ def confusion_counts(df: DataFrame, classes: Sequence[str], by: Sequence[str] =
                      pred: str = "predicted", truth: str = "actual") -> DataFrame:
     """(by..., predicted, actual, n) for every class pair, zero cells included.
 
-    Rows with a null on either side, or a value outside ``classes``, are
-    left out.  A by-group appears only if it has at least one row.
+    Rows with a null on either side, or a value outside ``classes``, count
+    in no cell.  A by-group appears if it has any row, so an item without a
+    usable pair has zero cells.
     """
     p, t = F.col(pred), F.col(truth)
     cells = [(cp, ca) for cp in classes for ca in classes]
     aggs = [F.count_if((p == cp) & (t == ca)).alias(f"c{i}") for i, (cp, ca) in enumerate(cells)]
-    wide = df.where(p.isin(*classes) & t.isin(*classes)).groupBy(*by).agg(*aggs)
+    wide = df.groupBy(*by).agg(*aggs)
     long = [F.struct(F.lit(cp).alias("predicted"), F.lit(ca).alias("actual"),
                      F.col(f"c{i}").cast("long").alias("n")) for i, (cp, ca) in enumerate(cells)]
     return wide.select(*by, F.inline(F.array(*long)))
@@ -72,7 +73,8 @@ def binary_cells(cm: DataFrame, by: Sequence[str] = (), positive: str = "accept"
 
 def binary_metrics(cells: DataFrame) -> DataFrame:
     """Accuracy, no-information rate, kappa and positive-class metrics."""
-    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    # products of counts exceed a bigint, so they are doubles from here on
+    tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
     po = _ratio(tp + tn, n)
     pe = _ratio((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn), n * n)
@@ -103,9 +105,9 @@ def overall_metrics(cm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum(F.coalesce("am", F.lit(0))).alias("n"),
         F.sum(F.coalesce("agree", F.lit(0))).alias("agree"),
         F.max(F.coalesce("am", F.lit(0))).alias("largest"),
-        F.sum(F.coalesce("pm", F.lit(0)) * F.coalesce("am", F.lit(0))).alias("pe_num"))
+        F.sum(F.coalesce("pm", F.lit(0)).cast("double") * F.coalesce("am", F.lit(0))).alias("pe_num"))
     po = _ratio(F.col("agree"), F.col("n"))
-    pe = _ratio(F.col("pe_num"), F.col("n") * F.col("n"))
+    pe = _ratio(F.col("pe_num"), F.col("n").cast("double") * F.col("n"))
     return tot.select(
         *by, F.col("n").cast("long").alias("n"),
         po.alias("accuracy"),

@@ -23,14 +23,14 @@ PREFIX = "body_result_extensions_"
 USER, SUB = G.USER, G.SUB
 
 
-def _canvas_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event id (a redelivery repeats its row exactly)."""
-    return canvas_events(spark, data_dir).dropDuplicates(["event_id"])
+def _canvas_distinct_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The columns of every event once; a redelivery repeats its row exactly, id included."""
+    return canvas_events(spark, data_dir).select("event_id", *columns).distinct()
 
 
 def task_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """(task, account, time) for every timed event of the three tasks."""
-    canvas = _canvas_distinct_events(spark, data_dir).select(
+    canvas = _canvas_distinct_events(spark, data_dir, "body_actor_account_name", "request_time").select(
         F.lit("system").alias("task"), F.col("body_actor_account_name").alias("account"),
         parse_client_time("request_time").alias("ts"))
     imp = impact_events(spark, data_dir).select(
@@ -50,29 +50,19 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("account").cast("long").alias("n_students"))
 
 
-def approx_daily_students(spark: SparkSession, data_dir: str, exact_below: int = 150) -> DataFrame:
-    """Estimated distinct students per task and day, exact for small counts.
+def approx_daily_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct students per task and day, from one theta sketch per group.
 
-    A HyperLogLog++ sketch (1% target error) gives every (task, day) its
-    estimate in one map-side aggregation.  Groups whose estimate is below
-    ``exact_below`` are then recounted exactly: only their rows are read
-    again (a semi-join against the short list of small groups), and the
-    distinct (group, account) pairs they hold are few by construction.
-    Large groups keep the estimate.
+    The sketch holds up to 16,384 hashes, so smaller counts are exact.
     """
     rows = task_activity(spark, data_dir).withColumn("day", utc_date("ts"))
-    approx = rows.groupBy("task", "day").agg(
-        F.approx_count_distinct("account", rsd=0.01).cast("long").alias("approx_students"))
-    small = approx.where(F.col("approx_students") < exact_below).select("task", "day")
-    exact = (rows.join(small, ["task", "day"], "left_semi")
-             .groupBy("task", "day").agg(F.count_distinct("account").cast("long").alias("__exact")))
-    return approx.join(exact, ["task", "day"], "left").select(
-        "task", "day", F.coalesce("__exact", "approx_students").alias("approx_students"))
+    return rows.groupBy("task", "day").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("account", 14)).cast("long").alias("approx_students"))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: events, unparsable client times, late rows and the largest delay."""
-    ev = _canvas_distinct_events(spark, data_dir).select(
+    ev = _canvas_distinct_events(spark, data_dir, "stored_at", "request_time").select(
         "stored_at", parse_client_time("request_time").alias("ts"))
     delay = seconds_between(F.col("stored_at"), F.col("ts"))
     return ev.groupBy(utc_date("stored_at").alias("stored_date")).agg(
@@ -105,7 +95,8 @@ def submission_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     # them is equivalent and lets the filter reach the parquet scan.
     ev = (canvas_events(spark, data_dir)
           .where((F.col(PREFIX + "panel") == "right") & F.col("body_actor_account_name").isNotNull())
-          .dropDuplicates(["event_id"])
+          .select("event_id", "body_actor_account_name", PREFIX + "submission_id", PREFIX + "object_id", "request_time")
+          .distinct()
           .select(F.col("body_actor_account_name").alias(USER), F.col(PREFIX + "submission_id").alias(SUB),
                   F.col(PREFIX + "object_id").alias("object_id"), parse_client_time("request_time").alias("ts")))
     s = ev.groupBy(USER, SUB).agg(

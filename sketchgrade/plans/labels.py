@@ -157,7 +157,7 @@ def rater_agreement_rows(records: DataFrame) -> DataFrame:
               .groupBy("task", "item", "verdict").agg(F.sum("n_j").alias("n_v")))
     expected = pooled.groupBy("task", "item").agg(
         F.count("*").cast("long").alias("n_verdicts"),
-        (F.sum(F.col("n_v") * F.col("n_v")) / F.pow(F.sum("n_v"), 2)).alias("expected_agreement"))
+        (F.sum(F.pow("n_v", F.lit(2))) / F.pow(F.sum("n_v"), 2)).alias("expected_agreement"))
     out = observed.join(expected, ["task", "item"])
     kappa = F.try_divide(F.col("observed_agreement") - F.col("expected_agreement"),
                          1 - F.col("expected_agreement"))

@@ -49,9 +49,11 @@ def parse_records(df: DataFrame) -> DataFrame:
     raw = F.col("label_json")
     answers = F.from_json(raw, ANSWER_MAP)
     trimmed = F.ltrim(raw)
-    is_object = answers.isNotNull() & trimmed.startswith("{")
-    any_json = F.get_json_object(raw, "$").isNotNull()
-    is_skip = trimmed.startswith('"') & (F.get_json_object(raw, "$") == "Skip")
+    # as the only element of an array, text is one JSON value and nothing more
+    element = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    any_json = F.coalesce(F.size(element) == 1, F.lit(False))
+    is_object = answers.isNotNull() & trimmed.startswith("{") & any_json
+    is_skip = trimmed.startswith('"') & any_json & (F.get_json_object(raw, "$") == "Skip")
     return df.select(
         "*",
         F.when(is_object, answers).alias("answers"),

@@ -8,9 +8,10 @@ replayed after a failure overwrites its own partition, which makes the
 sinks idempotent.  Small ``read_*`` functions turn those partitions into
 the current result.
 
-* Latest submission: redelivered events are dropped with a watermark on
-  ``stored_at`` (a redelivery repeats its row, arrival time included), and
-  a streaming aggregation keeps each submission's end time and row count
+* Latest submission: redelivered events are dropped by their id and arrival
+  time (a redelivery repeats both).  The ids seen stay in the operator
+  state, spread over its partitions, because files may arrive in any order:
+  a watermark would discard rows older than the newest file.  A streaming aggregation keeps each submission's end time and row count
   in state.  Every batch appends the submissions it changed; the newest
   version of each submission wins on read.
 * Daily active students: redeliveries are dropped the same way; every
@@ -38,7 +39,6 @@ from ..sources.tables import table_path
 
 USER, SUB = G.USER, G.SUB
 PREFIX = "body_result_extensions_"
-DEDUP_DELAY = "1 day"
 LATE_DAYS = 7
 ACCOUNT_BUCKETS = 64
 
@@ -67,7 +67,8 @@ def canvas_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def _dedup(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("stored_at", DEDUP_DELAY).dropDuplicates(["event_id", "stored_at"])
+    """Each event once, however late a copy or its file arrives."""
+    return stream.dropDuplicates(["event_id", "stored_at"])
 
 
 def _versioned_writer(root: str):
@@ -77,10 +78,12 @@ def _versioned_writer(root: str):
 
 
 def _read_parts(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", root).parquet(f"{root}/batch_id=*")
-    except Exception:
+    """All batches written under ``root``; None before the first one.  A store that cannot be read raises."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
         return None
+    return spark.read.option("basePath", root).parquet(f"{root}/batch_id=*")
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -138,7 +141,7 @@ def start_daily_active(spark: SparkSession, source: str, store: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         day = utc_date("ts")
-        usable = F.col("ts").isNotNull() & (F.col("stored_at") < F.date_add(day, LATE_DAYS + 1).cast("timestamp"))
+        usable = F.col("ts").isNotNull() & (utc_date("stored_at") <= F.date_add(day, LATE_DAYS))
         marked = batch.withColumn("__ok", F.coalesce(usable, F.lit(False)))
         good = marked.where("__ok").groupBy(day.alias("day"), "account").agg(F.count("*").alias("n_events"))
         good.write.mode("overwrite").parquet(f"{store}/counts/batch_id={batch_id}")
