@@ -144,13 +144,19 @@ class CharacterModels:
                 self.limits[:, column] = max(foreign, 1.5 * mean), max(excess.max(), 1.0)
 
 
+def untrained() -> CharacterModels:
+    """A model that has seen blanks only: every text is ``und``, and none is rejected for its entropy."""
+    return CharacterModels({UNKNOWN: (np.array([0x20002000200020], np.uint64), np.ones(1, np.int64))})
+
+
 def fit_languages(documents: DataFrame, chars: int = 1_000_000) -> CharacterModels:
     """Learn from ``lang, text`` rows; ``chars``: characters per language to sample, in whole texts.
 
     Texts are sampled by a hash of their content at a rate that gives
     ``chars`` for each language; 20 million are shared by all languages if
     there are many.  Null languages and texts, and texts longer than a tenth
-    of the budget, are not learnt from.
+    of the budget, are not learnt from.  Without any usable text the result
+    is :func:`untrained`.
     """
     usable = documents.where("lang is not null and text is not null").select(
         "lang", "text", F.char_length("text").alias("n"))
@@ -161,7 +167,7 @@ def fit_languages(documents: DataFrame, chars: int = 1_000_000) -> CharacterMode
     rows = (usable.where(F.col("n") <= chars // 10).join(F.broadcast(rates), "lang").where(draw < F.col("rate"))
             .select("lang", "text").toPandas().sort_values(["lang", "text"]))
     if rows.empty:
-        raise ValueError("no text with a language to learn from")
+        return untrained()
     characters = Characters()
     texts, languages = [t.encode() for t in rows["text"]], rows["lang"].tolist()
     held = [i for i in range(len(texts)) if i % 4 == 3] or [0]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sketchgrade.llm.language import ORDER, CharacterModels, Characters, ngrams
+from sketchgrade.llm.language import ORDER, CharacterModels, Characters, ngrams, untrained
 from sketchgrade.llm.words import BLOCK, text_blocks
 
 
@@ -37,7 +37,7 @@ def fit_trusted(trusted: DataFrame) -> CharacterModels:
     rows = (trusted.select(F.coalesce("lang", F.lit("")).alias("lang"), "text").mapInArrow(count, "lang string, key bigint, n bigint")
             .groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas())
     if rows.empty:
-        raise ValueError("no trusted text to learn from")
+        return untrained()
     top = {}
     for lang, part in rows.groupby("lang"):
         keys = part["key"].to_numpy(np.int64).view(np.uint64)
@@ -72,7 +72,7 @@ def rate_quality(documents: DataFrame, trusted_ids: DataFrame, quantiles: tuple[
     ``trusted_ids`` has the ``doc_id`` of trusted documents.  Returns
     ``doc_id``, ``lang``, ``perplexity``, ``lowest``, ``highest`` (the limits
     of its language, from trusted documents; without any, those of all) and
-    ``keep``.  Repeated rows stay repeated.
+    ``keep``.  Repeated rows stay repeated; without any trusted document all pass.
     """
     ids = trusted_ids.select("doc_id").distinct()
     models = fit_trusted(documents.join(ids, "doc_id", "left_semi"))
@@ -80,8 +80,8 @@ def rate_quality(documents: DataFrame, trusted_ids: DataFrame, quantiles: tuple[
     cut = F.percentile_approx("perplexity", list(quantiles), 10_000)
     trusted = scored.join(ids, "doc_id", "left_semi")
     limits = trusted.groupBy(F.col("lang").alias("name")).agg(cut.alias("own"))
-    everything = trusted.agg(cut.alias("all")).first()[0]
-    limit = [F.coalesce(F.get("own", i), F.lit(everything[i])) for i in (0, 1)]
+    everything = trusted.agg(cut.alias("all")).first()[0] or [None, None]
+    limit = [F.coalesce(F.get("own", i), F.lit(everything[i]).cast("double")) for i in (0, 1)]
     return (scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("name")), "left")
             .select("doc_id", "lang", "perplexity", limit[0].alias("lowest"), limit[1].alias("highest"))
-            .withColumn("keep", F.col("perplexity").between(F.col("lowest"), F.col("highest"))))
+            .withColumn("keep", F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))))
