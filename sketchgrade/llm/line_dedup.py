@@ -58,7 +58,7 @@ def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_w
         hasher, (ranks, wanted) = WordHasher(), sent.value
         for batch in batches:
             rows = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, block in text_blocks(batch.column(1), 1 << 20):
+            for first, block in text_blocks(batch.column(2), 1 << 20):
                 lines = [(i, j, line) for i, text in enumerate(block) if text is not None
                          for j, line in enumerate(text.split(b"\n"))]
                 hashes, counts = hasher([line for _, _, line in lines])
@@ -87,15 +87,17 @@ def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_w
                 inside = kept[owner] & (np.arange(len(owner)) - starts[owner] < shown[owner])
                 words = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(shown[keep])]).astype(np.int32)), pa.array(order[inside].view(np.int64)))
+                at = first + np.array([i for i, _, _ in lines], np.int64)[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[first + np.array([i for i, _, _ in lines], np.int64)[keep]]),
+                    [batch.column(1).take(pa.array(at)), pa.array(rows[at]),
                      pa.array(np.array([j for _, j, _ in lines], np.int32)[keep]),
                      pa.array(names[keep].view(np.int64)), pa.array(sizes[keep].astype(np.int32)), words,
                      *[pa.array(p[keep].view(np.int64)) for p in parity]],
-                    ["row", "line", "set", "n", "words", "even", "odd"])
+                    ["doc_id", "row", "line", "set", "n", "words", "even", "odd"])
 
-    return documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
-        sets, "row bigint, line int, set bigint, n int, words array<bigint>, even bigint, odd bigint")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
+        sets, f"doc_id {kind}, row bigint, line int, set bigint, n int, words array<bigint>, even bigint, odd bigint")
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
@@ -139,18 +141,19 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int
     checkpoint_root(documents.sparkSession)
     rarity = _rarity(documents)
     lines = _line_sets(documents, rarity, threshold, min_words)
-    ids = documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id").distinct()
-    found = (lines.withColumnRenamed("words", "prefix").join(ids, "row")
+    found = (lines.withColumnRenamed("words", "prefix")
              .withColumn("place", F.struct("doc_id", "row", "line")).drop("doc_id", "row", "line")).checkpoint()
     sets = found.groupBy("set", "n", "even", "odd", "prefix").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     sets = sets.checkpoint()
 
     # first against the earliest set that has the word, which settles large groups of near copies,
-    # then the sets still without a match against all
+    # then the sets still without a match against all; words that only one set has drop out before
     tokens = sets.select("set", "n", "even", "odd", "first", F.posexplode("prefix").alias("at", "word"))
-    leaders = (tokens.groupBy("word").agg(F.min(F.struct("first", "set", "n", "even", "odd", "at")).alias("lead"),
-                                          F.count("*").alias("sets")).where("sets > 1").select("word", "lead.*"))
+    earliest = (tokens.groupBy("word").agg(F.min("first").alias("lead"), F.count("*").alias("sets"))
+                .where("sets > 1").select("word", "lead"))
+    tokens = tokens.join(earliest, "word").checkpoint()
     line_sets = partial(_line_sets, documents, rarity, threshold, min_words)
+    leaders = tokens.where("first = lead")
     led = _verified(_candidates(leaders, tokens, threshold), line_sets, threshold).checkpoint()
     open_sets = tokens.join(led.select(F.col("two").alias("set")), "set", "left_anti")
     matches = led.union(_verified(_candidates(tokens, open_sets, threshold), line_sets, threshold))
