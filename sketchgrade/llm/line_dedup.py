@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sketchgrade.llm.filters import bit_filter, may_contain
+from sketchgrade.llm.tables import saved
 from sketchgrade.llm.words import WordHasher, mix, text_blocks
 from sketchgrade.session import checkpoint_root
 
@@ -108,19 +109,19 @@ def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataF
     # words in one set only each flip one bit, so no more bits differ than words may
     differing = [F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in ("even", "odd")]
     allowed = both * ((1 - threshold) / (1 + threshold)) + 1e-9
-    return (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set"))
+    return saved(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set"))
                    & (differing[0] <= allowed) & (differing[1] <= allowed)
                    & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold - 1e-9)
                    & (reachable >= both * (threshold / (1 + threshold)) - 1e-9) & (F.col("a.first") < F.col("b.first")))
             .select(F.col("a.set").alias("one"), F.col("b.set").alias("two"), F.col("a.first").alias("first"))
-            .distinct().checkpoint())
+            .distinct())
 
 
 def _verified(pairs: DataFrame, line_sets: Callable[[np.ndarray], DataFrame], threshold: float) -> DataFrame:
     """For every ``two`` with a similar ``one``, the earliest as ``match``."""
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("set")).distinct()
     lines = line_sets(bit_filter(wanted, "set"))
-    content = lines.select("set", "words").join(wanted, "set", "left_semi").dropDuplicates(["set"]).checkpoint()
+    content = saved(lines.select("set", "words").join(wanted, "set", "left_semi").dropDuplicates(["set"]))
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
     return (pairs.join(content.alias("x"), F.col("one") == F.col("x.set"))
@@ -142,16 +143,17 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int
     rarity = _rarity(documents)
     lines = _line_sets(documents, rarity, threshold, min_words)
     found = (lines.withColumnRenamed("words", "prefix")
-             .withColumn("place", F.struct("doc_id", "row", "line")).drop("doc_id", "row", "line")).checkpoint()
+             .withColumn("place", F.struct("doc_id", "row", "line")).drop("doc_id", "row", "line"))
+    found = saved(found)
     sets = found.groupBy("set", "n", "even", "odd", "prefix").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
-    sets = sets.checkpoint()
+    sets = saved(sets)
 
     # first against the earliest set that has the word, which settles large groups of near copies,
     # then the sets still without a match against all; words that only one set has drop out before
     tokens = sets.select("set", "n", "even", "odd", "first", F.posexplode("prefix").alias("at", "word"))
     earliest = (tokens.groupBy("word").agg(F.min("first").alias("lead"), F.count("*").alias("sets"))
                 .where("sets > 1").select("word", "lead"))
-    tokens = tokens.join(earliest, "word").checkpoint()
+    tokens = saved(tokens.join(earliest, "word"))
     line_sets = partial(_line_sets, documents, rarity, threshold, min_words)
     leaders = tokens.where("first = lead")
     led = _verified(_candidates(leaders, tokens, threshold), line_sets, threshold).checkpoint()
