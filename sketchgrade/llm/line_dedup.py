@@ -72,13 +72,9 @@ def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_w
                 sizes = np.bincount(owner, minlength=len(lines))
                 starts = np.cumsum(sizes) - sizes
                 full = sizes > 0
-                names, parity = np.zeros(len(lines), np.uint64), []
+                names, parity = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.uint64)
                 names[full] = np.add.reduceat(mix(order), starts[full]) if full.any() else 0
-                for shift in (0, 6):
-                    bits = np.zeros(len(lines), np.uint64)
-                    one = np.uint64(1) << (order >> np.uint64(shift) & np.uint64(63))
-                    bits[full] = np.bitwise_xor.reduceat(one, starts[full]) if full.any() else 0
-                    parity.append(bits)
+                parity[full] = np.bitwise_xor.reduceat(np.uint64(1) << (order & np.uint64(63)), starts[full]) if full.any() else 0
                 kept, shown = sizes >= min_words, sizes
                 if wanted is None:
                     shown = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
@@ -93,47 +89,45 @@ def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_w
                     [batch.column(1).take(pa.array(at)), pa.array(rows[at]),
                      pa.array(np.array([j for _, j, _ in lines], np.int32)[keep]),
                      pa.array(names[keep].view(np.int64)), pa.array(sizes[keep].astype(np.int32)), words,
-                     *[pa.array(p[keep].view(np.int64)) for p in parity]],
-                    ["doc_id", "row", "line", "set", "n", "words", "even", "odd"])
+                     pa.array(parity[keep].view(np.int64))],
+                    ["doc_id", "row", "line", "set", "n", "words", "parity"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
-        sets, f"doc_id {kind}, row bigint, line int, set bigint, n int, words array<bigint>, even bigint, odd bigint")
+        sets, f"doc_id {kind}, row bigint, line int, set bigint, n int, words array<bigint>, parity bigint")
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that share a prefix word and can be similar: ``one``, its place ``first``, and ``two``."""
+    """Pairs of sets that share a prefix word and can be similar, as the places ``one`` and ``two``."""
     a, b = earlier.alias("a"), later.alias("b")
     both = F.col("a.n") + F.col("b.n")
     reachable = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + F.least("a.at", "b.at")
     # words in one set only each flip one bit, so no more bits differ than words may
-    differing = [F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in ("even", "odd")]
-    allowed = both * ((1 - threshold) / (1 + threshold)) + 1e-9
-    return saved(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set"))
-                   & (differing[0] <= allowed) & (differing[1] <= allowed)
+    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    return saved(a.join(b, (F.col("a.word") == F.col("b.word"))
+                   & (differing <= both * ((1 - threshold) / (1 + threshold)) + 1e-9)
                    & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold - 1e-9)
                    & (reachable >= both * (threshold / (1 + threshold)) - 1e-9) & (F.col("a.first") < F.col("b.first")))
-            .select(F.col("a.set").alias("one"), F.col("b.set").alias("two"), F.col("a.first").alias("first"))
-            .distinct())
+            .select(F.col("a.first").alias("one"), F.col("b.first.set").alias("two")).distinct())
 
 
 def _verified(pairs: DataFrame, line_sets: Callable[[np.ndarray], DataFrame], threshold: float) -> DataFrame:
     """For every ``two`` with a similar ``one``, the earliest as ``match``."""
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("set")).distinct()
+    wanted = pairs.select(F.explode(F.array("one.set", "two")).alias("set")).distinct()
     lines = line_sets(bit_filter(wanted, "set"))
     content = saved(lines.select("set", "words").join(wanted, "set", "left_semi").dropDuplicates(["set"]))
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
-    return (pairs.join(content.alias("x"), F.col("one") == F.col("x.set"))
-            .join(content.alias("y"), F.col("two") == F.col("y.set"))
-            .select("two", "first", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
-            .groupBy("two").agg(F.min(F.struct("first", "similarity")).alias("match")))
+    return saved(pairs.join(content.alias("x"), F.col("one.set") == F.col("x.set"))
+                 .join(content.alias("y"), F.col("two") == F.col("y.set"))
+                 .select("two", "one", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+                 .groupBy("two").agg(F.min(F.struct("one", "similarity")).alias("match")))
 
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
     """Lines whose word set is similar to that of an earlier line.
 
-    Earlier means a smaller doc_id (null first), then the line's place.
+    Earlier means a smaller doc_id (null first), then the line's number.
     Returns ``doc_id``, ``row`` (hash of id and text), ``line`` (from 0) and
     an earlier similar line as ``first_doc_id``, ``first_line``,
     ``similarity``.  Lines of fewer than ``min_words`` different words never
@@ -142,29 +136,30 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int
     checkpoint_root(documents.sparkSession)
     rarity = _rarity(documents)
     lines = _line_sets(documents, rarity, threshold, min_words)
-    found = (lines.withColumnRenamed("words", "prefix")
-             .withColumn("place", F.struct("doc_id", "row", "line")).drop("doc_id", "row", "line"))
-    found = saved(found)
-    sets = found.groupBy("set", "n", "even", "odd", "prefix").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
-    sets = saved(sets)
+    found = saved(lines.withColumnRenamed("words", "prefix")
+                  .withColumn("place", F.struct("doc_id", "line", "row")).drop("doc_id", "row", "line"))
+    sets = saved(found.groupBy("set", "n", "parity", "prefix").agg(F.min("place").alias("place"), F.count("*").alias("lines")))
 
     # first against the earliest set that has the word, which settles large groups of near copies,
     # then the sets still without a match against all; words that only one set has drop out before
-    tokens = sets.select("set", "n", "even", "odd", "first", F.posexplode("prefix").alias("at", "word"))
+    tokens = sets.select(F.struct("place.doc_id", "place.line", "set").alias("first"), "n", "parity",
+                         F.posexplode("prefix").alias("at", "word"))
     earliest = (tokens.groupBy("word").agg(F.min("first").alias("lead"), F.count("*").alias("sets"))
-                .where("sets > 1").select("word", "lead"))
-    tokens = saved(tokens.join(earliest, "word"))
+                .where("sets > 1"))
+    tokens = saved(tokens.join(earliest, "word").withColumn("leads", F.col("first") == F.col("lead")).drop("lead"))
     line_sets = partial(_line_sets, documents, rarity, threshold, min_words)
-    leaders = tokens.where("first = lead")
-    led = _verified(_candidates(leaders, tokens, threshold), line_sets, threshold).checkpoint()
-    open_sets = tokens.join(led.select(F.col("two").alias("set")), "set", "left_anti")
-    matches = led.union(_verified(_candidates(tokens, open_sets, threshold), line_sets, threshold))
-    own = F.struct("first", F.lit(1.0).alias("similarity"))
-    sources = (sets.join(matches, sets["set"] == matches["two"], "left").where("lines > 1 or match is not null")
-               .select("set", F.coalesce("match", own).alias("match")))
-    return (found.select("set", "place").join(sources, "set").where("place > match.first").distinct()
-            .select("place.*", F.col("match.first.doc_id").alias("first_doc_id"),
-                    F.col("match.first.line").alias("first_line"), "match.similarity"))
+    led = _verified(_candidates(tokens.where("leads"), tokens.where("not leads"), threshold), line_sets, threshold)
+    others = tokens.where("not leads and sets > 2")
+    open_sets = others.join(led.select(F.col("two").alias("set")), F.col("first.set") == F.col("set"), "left_anti")
+    matches = led.union(_verified(_candidates(others, open_sets, threshold), line_sets, threshold))
+
+    # a set with a match comes after it with all its lines; any other keeps its first line
+    sources = (sets.select("set", "place", "lines").join(matches.withColumnRenamed("two", "set"), "set", "left")
+               .where("lines > 1 or match is not null").withColumnRenamed("place", "own"))
+    return (found.select("set", "place").join(sources, "set").where("match is not null or place > own").distinct()
+            .select("place.*", F.coalesce("match.one.doc_id", F.when(F.col("match").isNull(), F.col("own.doc_id"))).alias("first_doc_id"),
+                    F.coalesce("match.one.line", "own.line").alias("first_line"),
+                    F.coalesce("match.similarity", F.lit(1.0)).alias("similarity")))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 
 from sketchgrade.session import scratch_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder as Parquet and read them back.
 
     Like a checkpoint, but columnar and compressed, for tables of many rows.
+    Spark removes the shuffle files of the write once it is done.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
