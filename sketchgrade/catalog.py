@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import audits, impacts, ingest, label_store, labels, molecule, profiles, study, system
+from .plans import audits, impacts, ingest, label_store, labels, molecule, profiles, progress, study, system
 from .streaming import canvas as streaming
 
 JOBS = {
@@ -66,6 +66,12 @@ JOBS = {
     "molecule_scoring_study": study.molecule_scoring_study,
     "impact_scoring_study": study.impact_scoring_study,
     "system_scoring_study": study.system_scoring_study,
+    "student_scorecard": progress.student_scorecard,
+    "label_review_queue": progress.label_review_queue,
+    "attempt_progress": progress.attempt_progress,
+    "rater_pair_kappa": progress.rater_pair_kappa,
+    "model_reports": study.model_reports,
+    "stored_model_scores": study.stored_model_scores,
     "daily_activity": audits.daily_activity,
     "approx_daily_students": audits.approx_daily_students,
     "late_arrival_profile": audits.late_arrival_profile,

@@ -8,28 +8,34 @@ it the vote ``ln((1 - e) / e) + ln(K - 1)`` and up-weights the rows it got
 wrong.  Prediction is a weighted vote of the trees, computed with Column
 expressions over each tree's prediction.
 
-Trees are kept shallow (depth 5, at least 10 rows per leaf by default):
-human labels are noisy, and on held-out rows these settings beat deeper
-trees for every rubric item of the three tasks.
-
-Categorical features are indexed with ``StringIndexer`` (levels sorted
-ascending, unseen values kept in an extra level), so a model never fails
-on a token it did not see in training.
+Features become one vector column through an encoder that all models of the
+same features share: :func:`fit_items` encodes the training rows once and
+:func:`predict_items` the rows to judge.  Categorical values outside the
+encoder's levels, and null, share one extra level, so a model never fails on
+a token it did not see in training.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Vote given to a tree that classifies every weighted training row correctly.
 PERFECT_TREE_ERROR = 1e-10
+# Depths that cross-validation chooses from, and the rows it judges them on: one of so many parts.
+DEPTHS = (3, 5, 8)
+FOLDS = 5
+# Small jobs that run side by side.
+THREADS = 8
+VECTOR = "__features"
 
 
 def _label_index(label: str, classes: Sequence[str]) -> Column:
@@ -38,46 +44,61 @@ def _label_index(label: str, classes: Sequence[str]) -> Column:
     return F.when(pos > 0, (pos - 1).cast("double")).alias("__label", metadata=meta)
 
 
+def fit_encoder(train: DataFrame, features: Sequence[str], categorical: bool = True,
+                levels: dict[str, list[str]] | None = None) -> PipelineModel:
+    """Turn feature columns into the vector column; missing numbers become 0.
+
+    ``levels`` names the categories of each feature.  Without it every value
+    in ``train`` is a category, which suits clean columns of few values only.
+    """
+    columns = [f"__f_{c}" for c in features]
+    if not categorical:
+        numbers = ", ".join(f"coalesce(cast(`{c}` AS double), 0D) AS `__f_{c}`" for c in features)
+        values = SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__")
+    elif levels:
+        values = StringIndexerModel.from_arrays_of_labels(
+            [levels[c] for c in features], list(features), columns, handleInvalid="keep")
+    else:
+        values = StringIndexer(inputCols=list(features), outputCols=columns, handleInvalid="keep",
+                               stringOrderType="alphabetAsc").fit(train)
+    return PipelineModel([values, VectorAssembler(inputCols=columns, outputCol=VECTOR)])
+
+
+def encode(encoder: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with the vector column."""
+    return encoder.transform(df).select(*df.columns, VECTOR)
+
+
+def _max_bins(encoder: PipelineModel) -> int:
+    values = encoder.stages[0]
+    sizes = [len(v) + 1 for v in values.labelsArray] if isinstance(values, StringIndexerModel) else []
+    return max([32, *sizes])
+
+
 @dataclass
 class BoostedTreesModel:
-    features: list[str]
     classes: list[str]
-    categorical: bool
-    indexer: StringIndexerModel | None
+    encoder: PipelineModel
     trees: list[tuple[DecisionTreeClassificationModel, float]] = field(default_factory=list)
     train_errors: list[float] = field(default_factory=list)
 
-    def _assemble(self, df: DataFrame) -> DataFrame:
-        if self.categorical:
-            x = self.indexer.transform(df)
-            cols = [f"__ix_{c}" for c in self.features]
-        else:
-            x = df.withColumns({f"__nx_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-                                for c in self.features})
-            cols = [f"__nx_{c}" for c in self.features]
-        x = VectorAssembler(inputCols=cols, outputCol="__features").transform(x)
-        return x.drop(*cols)
-
-    def transform(self, df: DataFrame, out_col: str = "predicted") -> DataFrame:
-        """Add ``out_col`` with the predicted class text (never null)."""
-        x = self._assemble(df)
-        pcols = []
-        for i, (tree, _) in enumerate(self.trees):
-            p = f"__p{i}"
+    def predict(self, encoded: DataFrame, out_col: str = "predicted") -> DataFrame:
+        """Add ``out_col`` with the predicted class text (never null) to encoded rows."""
+        x, scores = encoded, [F.lit(0.0)] * len(self.classes)
+        columns = [f"__p{i}" for i in range(len(self.trees))]
+        for (tree, vote), p in zip(self.trees, columns):
             m = tree.copy()
-            m.setFeaturesCol("__features").setPredictionCol(p).setRawPredictionCol("").setProbabilityCol("")
+            m.setFeaturesCol(VECTOR).setPredictionCol(p).setRawPredictionCol("").setProbabilityCol("")
             x = m.transform(x)
-            pcols.append(p)
-        scores = []
-        for k in range(len(self.classes)):
-            s = F.lit(0.0)
-            for (_, alpha), p in zip(self.trees, pcols):
-                s = s + F.when(F.col(p) == float(k), F.lit(alpha)).otherwise(F.lit(0.0))
-            scores.append(s)
-        arr = F.array(*scores)
-        best = F.array_position(arr, F.array_max(arr))
+            scores = [s + F.when(F.col(p) == float(k), F.lit(vote)).otherwise(F.lit(0.0))
+                      for k, s in enumerate(scores)]
+        best = F.array_position(F.array(*scores), F.greatest(*scores))
         label = F.element_at(F.array(*[F.lit(c) for c in self.classes]), best.cast("int"))
-        return x.withColumn(out_col, label).drop("__features", *pcols)
+        return x.withColumn(out_col, label).drop(*columns)
+
+    def transform(self, df: DataFrame, out_col: str = "predicted") -> DataFrame:
+        """Add ``out_col`` with the predicted class text (never null)."""
+        return self.predict(encode(self.encoder, df), out_col).drop(VECTOR)
 
     def summary(self) -> list[dict]:
         return [{"tree": i, "alpha": a, "train_error": e, "depth": t.depth, "num_nodes": t.numNodes}
@@ -99,25 +120,26 @@ class BoostedTrees:
         self.seed = seed
 
     def fit(self, train: DataFrame) -> BoostedTreesModel:
-        indexer = None
-        max_bins = 32
-        if self.categorical:
-            indexer = StringIndexer(
-                inputCols=self.features, outputCols=[f"__ix_{c}" for c in self.features],
-                handleInvalid="keep", stringOrderType="alphabetAsc").fit(train)
-            max_bins = max(max_bins, max(len(lv) for lv in indexer.labelsArray) + 1)
-        model = BoostedTreesModel(self.features, self.classes, self.categorical, indexer)
-        rows = model._assemble(train.where(F.col(self.label).isNotNull()))
-        data = (rows.select("__features", _label_index(self.label, self.classes))
+        encoder = fit_encoder(train, self.features, self.categorical)
+        return self.fit_encoded(encode(encoder, train), encoder)
+
+    def fit_encoded(self, rows: DataFrame, encoder: PipelineModel) -> BoostedTreesModel:
+        """Fit on rows that ``encoder`` has encoded.
+
+        Rows without a label of ``classes`` are left out; without any rows
+        the model has no trees and always predicts the first class.
+        """
+        data = (rows.select(VECTOR, _label_index(self.label, self.classes))
                 .where(F.col("__label").isNotNull())
                 .withColumn("__w", F.lit(1.0))
                 .persist())
+        model = BoostedTreesModel(self.classes, encoder)
         k = len(self.classes)
         previous = None
-        for t in range(self.trials):
+        for t in range(self.trials if data.head(1) else 0):
             tree = DecisionTreeClassifier(
-                featuresCol="__features", labelCol="__label", weightCol="__w", impurity="entropy",
-                maxDepth=self.max_depth, maxBins=max_bins, minInstancesPerNode=self.min_instances,
+                featuresCol=VECTOR, labelCol="__label", weightCol="__w", impurity="entropy",
+                maxDepth=self.max_depth, maxBins=_max_bins(encoder), minInstancesPerNode=self.min_instances,
                 seed=self.seed + t).fit(data)
             tree.setRawPredictionCol("").setProbabilityCol("").setPredictionCol("__pred")
             scored = tree.transform(data)
@@ -140,10 +162,78 @@ class BoostedTrees:
             if t == self.trials - 1:
                 break
             z = (total - missed) + missed * math.exp(alpha)
-            nxt = scored.select("__features", "__label",
+            nxt = scored.select(VECTOR, "__label",
                                 (F.col("__w") * F.exp(F.lit(alpha) * wrong) / F.lit(z)).alias("__w")).persist()
             nxt.count()
             previous, data = data, nxt
             previous.unpersist()
         data.unpersist()
         return model
+
+
+def fit_items(train: DataFrame, labels: dict[str, str], features: Sequence[str], classes: Sequence[str],
+              trials: int = 3, levels: dict[str, list[str]] | None = None) -> dict[str, BoostedTreesModel]:
+    """One model per item of ``labels`` (item to label column), over the same features.
+
+    Features are numbers unless ``levels`` names their categories.  The
+    tree depth is the one of ``DEPTHS`` whose single trees, fitted without a
+    fifth of the training rows, misjudge the fewest labels of that fifth.
+    Fits are sequences of small jobs, so those of different items run side
+    by side.
+    """
+    encoder = fit_encoder(train, features, levels is not None, levels)
+    fold = F.pmod(F.xxhash64(*train.columns), F.lit(FOLDS)).alias("__fold")
+    rows = encode(encoder, train).select(VECTOR, *dict.fromkeys(labels.values()), fold).persist()
+    fitted, judged = rows.where("__fold > 0"), rows.where("__fold = 0")
+
+    def fit(item: str, data: DataFrame, depth: int, trials: int) -> BoostedTreesModel:
+        return BoostedTrees(features, labels[item], classes, trials, levels is not None, depth).fit_encoded(data, encoder)
+
+    def missed(task: tuple[int, str]) -> int:
+        depth, item = task
+        label = F.col(labels[item])
+        return fit(item, fitted, depth, 1).predict(judged.where(label.isin(*classes))).where(F.col("predicted") != label).count()
+
+    with ThreadPoolExecutor(THREADS) as pool:
+        tried = [(depth, item) for depth in DEPTHS for item in labels]
+        errors = dict.fromkeys(DEPTHS, 0)
+        for (depth, _), count in zip(tried, pool.map(missed, tried)):
+            errors[depth] += count
+        depth = min(DEPTHS, key=lambda d: (errors[d], d))
+        models = dict(zip(labels, pool.map(lambda item: fit(item, rows, depth, trials), labels)))
+    rows.unpersist()
+    return models
+
+
+def predict_items(df: DataFrame, models: dict[str, BoostedTreesModel], prefix: str = "model_") -> DataFrame:
+    """Add each item's prediction as ``<prefix><item>``, in one pass over the rows."""
+    out = encode(next(iter(models.values())).encoder, df)
+    for item, model in models.items():
+        out = model.predict(out, f"{prefix}{item}")
+    return out.drop(VECTOR)
+
+
+def save_models(spark: SparkSession, models: dict[str, BoostedTreesModel], path: str) -> None:
+    """Store models that share an encoder in the new folder ``path``."""
+    next(iter(models.values())).encoder.save(f"{path}/encoder")
+    trees = [(item, i, tree, vote, error) for item, m in models.items()
+             for i, ((tree, vote), error) in enumerate(zip(m.trees, m.train_errors))]
+    with ThreadPoolExecutor(THREADS) as pool:
+        list(pool.map(lambda t: t[2].save(f"{path}/trees/{t[0]}-{t[1]}"), trees))
+    rows = [(item, m.classes, [a for _, a in m.trees], m.train_errors) for item, m in models.items()]
+    spark.createDataFrame(rows, "item string, classes array<string>, votes array<double>, errors array<double>") \
+        .coalesce(1).write.parquet(f"{path}/models")
+
+
+def load_models(spark: SparkSession, path: str) -> dict[str, BoostedTreesModel]:
+    """Models stored by :func:`save_models`."""
+    encoder = PipelineModel.load(f"{path}/encoder")
+
+    def load(row) -> BoostedTreesModel:
+        trees = [(DecisionTreeClassificationModel.load(f"{path}/trees/{row.item}-{i}"), vote)
+                 for i, vote in enumerate(row.votes)]
+        return BoostedTreesModel(row.classes, encoder, trees, row.errors)
+
+    rows = spark.read.parquet(f"{path}/models").collect()
+    with ThreadPoolExecutor(THREADS) as pool:
+        return dict(zip([r.item for r in rows], pool.map(load, rows)))

@@ -50,14 +50,6 @@ def _check_unique(old: list[str], new: list[str]) -> None:
         seen[n] = o
 
 
-def drop_matching(df: DataFrame, names: Iterable[str] = (), containing: Iterable[str] = ()) -> DataFrame:
-    """Drop the named columns and every column whose name contains a text."""
-    names = set(names)
-    pats = list(containing)
-    doomed = [c for c in df.columns if c in names or any(p in c for p in pats)]
-    return df.drop(*doomed)
-
-
 def fill_absent(df: DataFrame, cols: Iterable[str], token: str = "absent") -> DataFrame:
     """Replace null in the named token columns by ``token``."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(token)) for c in cols})
@@ -66,11 +58,3 @@ def fill_absent(df: DataFrame, cols: Iterable[str], token: str = "absent") -> Da
 def merge_class(df: DataFrame, cols: Iterable[str], old: str = "ignore", new: str = "reject") -> DataFrame:
     """Rewrite whole values equal to ``old`` as ``new`` in the named columns."""
     return df.withColumns({c: F.when(F.col(c) == old, F.lit(new)).otherwise(F.col(c)) for c in cols})
-
-
-def union_records(*dfs: DataFrame) -> DataFrame:
-    """Stack by column name, keeping duplicates, filling absent columns with null."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out

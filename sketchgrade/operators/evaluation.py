@@ -216,3 +216,46 @@ def accuracy_by(df: DataFrame, by: Sequence[str], pred: str = "predicted", truth
         F.sum("__n").cast("long").alias("n_test"),
         _ratio(F.sum("__hit"), F.sum("__n")).alias("accuracy"),
         _ratio(F.max("__n"), F.sum("__n")).alias("no_information_rate"))
+
+
+_REPORT_SCHEMA = Ty.StructType([
+    Ty.StructField("acc_lower", Ty.DoubleType()),
+    Ty.StructField("acc_upper", Ty.DoubleType()),
+    Ty.StructField("p_vs_nir", Ty.DoubleType()),
+    Ty.StructField("symmetry_p", Ty.DoubleType()),
+])
+
+
+@F.pandas_udf(_REPORT_SCHEMA)
+def _report_tests(confusion: pd.Series) -> pd.DataFrame:
+    rows = []
+    for group in confusion:
+        counts = {(c["predicted"], c["actual"]): int(c["n"]) for c in group}
+        classes = sorted({actual for _, actual in counts})
+        n, right = sum(counts.values()), sum(counts[c, c] for c in classes)
+        lower, upper = stats.clopper_pearson(right, n)
+        largest = max(sum(counts[p, a] for p in classes) for a in classes)
+        p_nir = stats.binom_upper_tail(right, n, largest / n) if n else None
+        pairs = [(counts[a, b], counts[b, a]) for i, a in enumerate(classes) for b in classes[i + 1:]]
+        if len(pairs) == 1:
+            symmetry = stats.mcnemar(*pairs[0])[1]
+        else:
+            symmetry = stats.bowker(pairs)[2] if all(a + b for a, b in pairs) else None
+        rows.append((lower, upper, p_nir, symmetry))
+    return pd.DataFrame(rows, columns=[f.name for f in _REPORT_SCHEMA.fields], dtype="float64")
+
+
+def agreement_report(cm: DataFrame, by: Sequence[str], positive: str = "accept") -> DataFrame:
+    """The full report of each comparison in long confusion counts.
+
+    Accuracy with its exact interval and test against the no-information
+    rate, kappa, a symmetry test (McNemar's for two classes, Bowker's for
+    more, null if a pair of opposite cells is empty) and the metrics of the
+    ``positive`` class.
+    """
+    cells = cm.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("predicted", "actual", "n"))).alias("confusion"))
+    tests = cells.withColumn("t", _report_tests("confusion"))
+    classes = class_metrics(cm, by).where(F.col("class") == positive)
+    return (tests.join(overall_metrics(cm, by), list(by)).join(classes, list(by)).select(
+        *by, "confusion", F.col("n").alias("n_test"), "accuracy", "t.acc_lower", "t.acc_upper", "no_information_rate",
+        "t.p_vs_nir", "kappa", "t.symmetry_p", "sensitivity", "specificity", "ppv"))

@@ -67,19 +67,6 @@ def submission_ends(rows: DataFrame) -> DataFrame:
     return latest_submissions(timed, USER, SUB, "__ts")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null matches null (a null submission id
-    is its own submission); the right side's key columns are dropped."""
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
-        cond = term if cond is None else cond & term
-    out = left.join(renamed, cond, how)
-    return out if how in ("left_semi", "left_anti") else out.drop(*[f"__r_{k}" for k in keys])
-
-
 def latest_object_states(rows: DataFrame) -> DataFrame:
     """Distinct object states of each user's latest submissions.
 
@@ -87,8 +74,12 @@ def latest_object_states(rows: DataFrame) -> DataFrame:
     found first (a map-side aggregate) and the rows are cut down to them
     before the distinct, so the distinct only shuffles rows that survive.
     """
-    chosen = submission_ends(rows).select(USER, SUB)
-    return join_on(rows.select(*OBJECT_COLUMNS), chosen, [USER, SUB], "left_semi").distinct()
+    # with a stand-in for a null submission the join has plain keys, and the
+    # distinct reuses its partitioning
+    keyed = rows.select(*OBJECT_COLUMNS).withColumn(SUB, F.coalesce(F.col(SUB), F.lit(NULL_SUBMISSION)))
+    chosen = submission_ends(rows).select(USER, F.coalesce(F.col(SUB), F.lit(NULL_SUBMISSION)).alias(SUB))
+    states = keyed.join(chosen, [USER, SUB], "left_semi").distinct()
+    return states.withColumn(SUB, F.nullif(F.col(SUB), F.lit(NULL_SUBMISSION))).select(*OBJECT_COLUMNS)
 
 
 def latest_objects(events: DataFrame) -> DataFrame:
@@ -364,7 +355,7 @@ def extent_stats(points: DataFrame) -> DataFrame:
 def _extent_aggs() -> list:
     return [
         F.count("*").cast("long").alias("n"),
-        F.count_distinct("item").cast("long").alias("n_item"),
+        sum(F.max((F.col("item") == it).cast("long")) for it in ITEMS).alias("n_item"),
         F.min("x_axis").alias("min_x"), F.max("x_axis").alias("max_x"), F.avg("x_axis").alias("mean_x"),
         F.min("y_axis").alias("min_y"), F.max("y_axis").alias("max_y"), F.avg("y_axis").alias("mean_y"),
     ]

@@ -52,14 +52,3 @@ def latest_submissions(df: DataFrame, user: str, submission: str, ts: str) -> Da
     best = ends.groupBy(F.col(user).alias("__user")).agg(top.getField("end_time").alias("__best"))
     cond = (F.col(user) == F.col("__user")) & (F.col("end_time") == F.col("__best"))
     return ends.join(best, cond, "left_semi")
-
-
-def keep_submissions(df: DataFrame, chosen: DataFrame, user: str, submission: str) -> DataFrame:
-    """Rows of ``df`` that belong to a (user, submission) in ``chosen``.
-
-    A semi-join: the chosen side has one row per submission, so no row of
-    ``df`` is repeated, and adaptive execution can broadcast it at run time
-    when its measured size is small or split a skewed submission.
-    """
-    keys = chosen.select(user, submission)
-    return df.join(keys, [user, submission], "left_semi")

@@ -6,9 +6,9 @@ ones with the smallest (hash, key).  The result does not depend on row
 order or partitioning, and re-running gives the same sets.
 
 The cut-off is found without sorting or collecting the table: a histogram
-of the top hash bits (at most 65,536 counts) locates the bucket holding the
-k-th row, the search narrows into that bucket bit range by bit range, and
-only a bounded final bucket is ordered to pick the exact boundary row.
+of the top 16 hash bits locates the bucket holding the k-th row, a second one
+narrows it by 16 more, and the rows of that bucket, one in four billion, are
+ordered to pick the exact boundary row.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 HASH_BITS = 60
 STEP_BITS = 16
-SMALL = 50_000
 
 
 def row_key(cols: Sequence[str]) -> Column:
@@ -39,13 +38,13 @@ def train_size(n: int, ratio: float) -> int:
     return int(round(n * ratio))
 
 
-def kth_smallest(df: DataFrame, h: str, tie: str, k: int, n: int) -> tuple[int, str] | None:
+def kth_smallest(df: DataFrame, h: str, tie: str, k: int) -> tuple[int, str] | None:
     """(hash, key) of the k-th smallest row by (hash, key), k from 1."""
     if k <= 0:
         return None
-    lo, width, remaining, count = 0, HASH_BITS, k, n
+    lo, width, remaining = 0, HASH_BITS, k
     col_h = F.col(h)
-    while count > SMALL and width > STEP_BITS:
+    for _ in range(2):
         shift = width - STEP_BITS
         in_range = df.where((col_h >= F.lit(lo)) & (col_h < F.lit(lo + (1 << width))))
         hist = (in_range.groupBy(F.shiftright(col_h - F.lit(lo), shift).alias("b"))
@@ -55,7 +54,6 @@ def kth_smallest(df: DataFrame, h: str, tie: str, k: int, n: int) -> tuple[int,
             if cum + row["c"] >= remaining:
                 remaining -= cum
                 lo += int(row["b"]) << shift
-                count = int(row["c"])
                 break
             cum += row["c"]
         width = shift
@@ -69,14 +67,13 @@ def assign_split(df: DataFrame, key_cols: Sequence[str], ratio: float = 0.7, see
     """Add ``set`` ('train' or 'test') with an exact train share.
 
     ``key_cols`` must identify rows uniquely.  Persist or checkpoint ``df``
-    first if it is expensive: it is scanned a few times (a count, one
-    histogram per 16 hash bits while the boundary bucket is large, and the
-    final assignment).
+    first if it is expensive: it is scanned five times (a count, two
+    histograms, the boundary bucket and the assignment).
     """
     hashed = df.withColumns({"__key": row_key(key_cols)}).withColumn("__h", seeded_hash(F.col("__key"), seed))
     n = hashed.count()
     k = train_size(n, ratio)
-    cut = kth_smallest(hashed.select("__h", "__key"), "__h", "__key", k, n)
+    cut = kth_smallest(hashed.select("__h", "__key"), "__h", "__key", k)
     if cut is None:
         flag = F.lit(False)
     else:

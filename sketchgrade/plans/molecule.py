@@ -43,13 +43,15 @@ def labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_events(spark, data_dir).join(labels, "user_business_key", "inner")
 
 
-# ---------------------------------------------------------------- queries
+def labelled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of a labelled student with its panel tokens as logged, one row per label row."""
+    events = strip_prefixes(molecule_events(spark, data_dir), PREFIXES)
+    return events.join(molecule_label_rows(read_annotations(spark, data_dir)), "user_business_key").select(
+        "event_id", "external_id", "activity_business_key", "user_business_key", "agreement", *ITEMS,
+        "request_time", "levelname", "attempt", *R.MOLECULE_PANEL_COLUMNS)
 
-def molecule_event_ingest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = renamed_events(spark, data_dir)
-    return ev.select("event_id", "user_business_key", "request_time", "levelname", "attempt",
-                     *R.MOLECULE_PANEL_COLUMNS)
 
+# ---------------------------------------------------------------- queries
 
 def molecule_level_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gas names and ordinal levels per event."""

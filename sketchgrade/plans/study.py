@@ -4,23 +4,27 @@ For each task the labelled table is split once, exactly 70/30 with a fixed
 seed, and the split is checkpointed so every model of the task trains and
 is evaluated on the same rows.  Each rubric item gets its own model; on the
 test rows both the model and the rule are compared with the human label.
+Fitted models can be stored and then score any later work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
+from ..functions import tokens as T
+from ..operators import boosting as B
 from ..operators import evaluation as E
 from ..operators import geometry as G
 from ..operators import rubric as R
-from ..operators.boosting import BoostedTrees, BoostedTreesModel
 from ..operators.split import assign_split
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 from ..sources.annotations import distinct_records
 from ..sources.tables import annotations as read_annotations
 from . import impacts, molecule, system
@@ -29,161 +33,181 @@ RATIO, SEED = 0.7, 123
 BINARY = ["accept", "reject"]
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+@dataclass(frozen=True)
+class Task:
+    """What a task's models learn from and judge.
 
+    ``labelled`` gives the graded work with features, rule verdicts and human
+    labels, ``work`` all work with its account, ``work_id`` and features;
+    ``items`` maps each rubric item to its rule column and its label column.
+    ``levels`` names the categories of the features; without it they are
+    numbers.
+    """
 
-def split_table(spark: SparkSession, df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Checkpoint the rows, assign the exact split, checkpoint the result."""
-    base = _checkpointed(spark, df)
-    return _checkpointed(spark, assign_split(base, key_cols, RATIO, SEED))
+    name: str
+    labelled: Callable[[SparkSession, str], DataFrame]
+    key: list[str]
+    work: Callable[[SparkSession, str], DataFrame]
+    items: dict[str, tuple[str, str]]
+    features: list[str]
+    classes: list[str]
+    trials: int = 3
+    levels: dict[str, list[str]] | None = None
 
+    def split(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The graded rows with ``set`` train or test, checkpointed."""
+        columns = dict.fromkeys([*self.key, *self.features, *(c for pair in self.items.values() for c in pair)])
+        checkpoint_root(spark)
+        rows = self.labelled(spark, data_dir).select(*columns).checkpoint()
+        return assign_split(rows, self.key, RATIO, SEED)
 
-def _fit_items(train: DataFrame, items: dict[str, str], features: list[str], classes: list[str],
-               trials: int, categorical: bool = True) -> dict[str, BoostedTreesModel]:
-    """One model per item, fitted concurrently.
+    def fit(self, split: DataFrame) -> dict[str, B.BoostedTreesModel]:
+        labels = {item: label for item, (_, label) in self.items.items()}
+        return B.fit_items(split.where("set = 'train'").drop("set"), labels, self.features, self.classes,
+                           self.trials, self.levels)
 
-    Each fit is a sequence of small Spark jobs; submitting the items' fits
-    from separate driver threads lets the scheduler run them side by side
-    instead of leaving most executor slots idle between jobs.
-    """
-    def fit(label: str) -> BoostedTreesModel:
-        return BoostedTrees(features, label, classes, trials=trials, categorical=categorical).fit(train)
+    def judged(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """(item, scorer, predicted, actual) of the model and the rule for every held-out row."""
+        split = self.split(spark, data_dir)
+        scored = B.predict_items(split.where("set = 'test'"), self.fit(split))
+        return scored.select(F.inline(F.array(*[
+            F.struct(F.lit(item).alias("item"), F.lit(scorer).alias("scorer"), F.col(verdict).alias("predicted"),
+                     F.col(label).alias("actual"))
+            for item, (rule, label) in self.items.items()
+            for scorer, verdict in (("model", f"model_{item}"), ("rule", rule))])))
 
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        futures = {item: pool.submit(fit, label) for item, label in items.items()}
-        return {item: f.result() for item, f in futures.items()}
 
+# ---------------------------------------------------------------- tasks
 
-def _long_predictions(test: DataFrame, models: dict[str, BoostedTreesModel], items: dict[str, str],
-                      rules: dict[str, str], keep: list[str]) -> DataFrame:
-    """(keep..., item, scorer, predicted, actual) for the model and the rule."""
-    parts = []
-    for item, label in items.items():
-        scored = models[item].transform(test, "__model")
-        parts.append(scored.select(*keep, F.lit(item).alias("item"), F.lit("model").alias("scorer"),
-                                   F.col("__model").alias("predicted"), F.col(label).alias("actual")))
-        parts.append(test.select(*keep, F.lit(item).alias("item"), F.lit("rule").alias("scorer"),
-                                 F.col(rules[item]).alias("predicted"), F.col(label).alias("actual")))
-    return reduce(DataFrame.unionByName, parts)
+def _molecule_levels() -> dict[str, list[str]]:
+    gases, absorbed = T.vocabulary(T.GASES), T.vocabulary(["absorbed_energy"])
+    return {"left_gas": ["absent", *gases], "right_gas": ["absent", *gases],
+            "left_absorbed_energy": ["absent", *absorbed], "right_absorbed_energy": ["absent", *absorbed],
+            "right_transferred_energy": ["absent", *T.TRANSFER_TOKENS]}
 
 
-# ---------------------------------------------------------------- split
+def _impact_levels() -> dict[str, list[str]]:
+    names = {"transferred_energy": T.TRANSFER_TOKENS, "gas": T.GASES, "human_factor": T.HUMAN_FACTORS}
+    return {f: ["0", *names.get(f.split("_", 1)[1], ["1", "2", "3"])] for f in R.IMPACT_FEATURES}
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train or test for every distinct annotation record."""
-    ids = distinct_records(read_annotations(spark, data_dir)).select("annotation_id")
-    return assign_split(ids, ["annotation_id"], RATIO, SEED).select("annotation_id", "set")
 
+def _molecule_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    return molecule.renamed_events(spark, data_dir).withColumn("work_id", F.col("event_id").cast("string"))
 
-# ---------------------------------------------------------------- molecule
 
-MOLECULE_ITEMS = {item: item for item in molecule.ITEMS}
-MOLECULE_RULES = {item: f"{item}_rule" for item in molecule.ITEMS}
+def _impact_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (impacts.latest_saves(spark, data_dir).transform(R.impact_panel_features)
+            .withColumnRenamed(impacts.ACCOUNT, "user_business_key").withColumn("work_id", F.col("event_id").cast("string")))
 
 
-def molecule_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = molecule.labelled_events(spark, data_dir)
-    key = ["event_id", "external_id", "agreement", *molecule.ITEMS]
-    return split_table(spark, rows, key)
+def _system_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    return system.feature_rows(spark, data_dir).withColumn("work_id", F.col(G.SUB))
 
 
-def molecule_models(split: DataFrame) -> dict[str, BoostedTreesModel]:
-    return _fit_items(split.where(F.col("set") == "train"), MOLECULE_ITEMS, molecule.MODEL_FEATURES,
-                      molecule.CLASSES, trials=3)
+def _graded_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return system.labelled_features(spark, data_dir).where("deflection is not null and deflection != 'ignore'")
 
 
-def molecule_scoring_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model and rule accuracy per molecule item on the held-out rows."""
-    split = molecule_split(spark, data_dir)
-    models = molecule_models(split)
-    test = split.where(F.col("set") == "test")
-    long = _long_predictions(test, models, MOLECULE_ITEMS, MOLECULE_RULES, [])
-    return E.accuracy_by(long, ["item", "scorer"]).select(
-        "item", "scorer", "n_test", "accuracy", "no_information_rate")
+MOLECULE = Task("molecule", molecule.labelled_events, ["event_id", "external_id", "agreement", *molecule.ITEMS],
+                _molecule_work, {item: (f"{item}_rule", item) for item in molecule.ITEMS},
+                molecule.MODEL_FEATURES, molecule.CLASSES, levels=_molecule_levels())
+IMPACTS = Task("impacts", impacts.labelled_saves, ["event_id", "agreement", *R.IMPACT_ITEMS], _impact_work,
+               {item: (f"{item}_correct", item) for item in R.IMPACT_ITEMS} | {"all_correct": ("all_correct", "human_all_correct")},
+               R.IMPACT_FEATURES, BINARY, levels=_impact_levels())
+SYSTEM = Task("system", _graded_submissions, [G.USER, G.SUB, "absorption_and_emission", "deflection"], _system_work,
+              {"deflection": ("verdict", "deflection")}, G.SUMMARY_FEATURES, BINARY, trials=5)
+TASKS = [MOLECULE, IMPACTS, SYSTEM]
 
 
-# ---------------------------------------------------------------- impacts
+def _each_task(run: Callable[[Task], object]) -> list:
+    """``run`` for every task, side by side, as each is a sequence of small jobs."""
+    with ThreadPoolExecutor(len(TASKS)) as pool:
+        return list(pool.map(run, TASKS))
 
-IMPACT_ITEMS = {item: item for item in R.IMPACT_ITEMS}
-IMPACT_ITEMS["all_correct"] = "human_all_correct"
-IMPACT_RULES = {item: f"{item}_correct" for item in R.IMPACT_ITEMS}
-IMPACT_RULES["all_correct"] = "all_correct"
 
+# ---------------------------------------------------------------- studies
 
-def impact_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = impacts.labelled_saves(spark, data_dir)
-    key = ["event_id", "agreement", *R.IMPACT_ITEMS]
-    return split_table(spark, rows, key)
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train or test for every distinct annotation record."""
+    ids = distinct_records(read_annotations(spark, data_dir)).select("annotation_id")
+    return assign_split(ids, ["annotation_id"], RATIO, SEED).select("annotation_id", "set")
 
 
-def impact_models(split: DataFrame) -> dict[str, BoostedTreesModel]:
-    return _fit_items(split.where(F.col("set") == "train"), IMPACT_ITEMS, R.IMPACT_FEATURES, BINARY, trials=3)
+def molecule_scoring_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and rule accuracy per molecule item on the held-out rows."""
+    return E.accuracy_by(MOLECULE.judged(spark, data_dir), ["item", "scorer"])
 
 
 def impact_scoring_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and rule accuracy per impacts item on the held-out rows."""
-    split = impact_split(spark, data_dir)
-    models = impact_models(split)
-    test = split.where(F.col("set") == "test")
-    long = _long_predictions(test, models, IMPACT_ITEMS, IMPACT_RULES, [])
-    return E.accuracy_by(long, ["item", "scorer"]).select(
-        "item", "scorer", "n_test", "accuracy", "no_information_rate")
+    return E.accuracy_by(IMPACTS.judged(spark, data_dir), ["item", "scorer"])
 
 
 def impact_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model prediction against human label per impacts item on the held-out
     rows, zero cells included; the model-side twin of the rule table."""
-    split = impact_split(spark, data_dir)
-    models = impact_models(split)
-    test = split.where(F.col("set") == "test")
-    long = _long_predictions(test, models, IMPACT_ITEMS, IMPACT_RULES, [])
-    cm = E.confusion_counts(long, BINARY, by=["item", "scorer"])
-    return cm.select("item", "scorer", "predicted", "actual", "n")
+    return E.confusion_counts(IMPACTS.judged(spark, data_dir), BINARY, by=["item", "scorer"])
 
 
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impacts item predicted by its own model for every held-out latest save."""
-    split = impact_split(spark, data_dir)
-    models = impact_models(split)
-    test = split.where(F.col("set") == "test")
-    parts = [models[item].transform(test, "predicted").select(
-        "event_id", F.lit(item).alias("item"), "predicted") for item in IMPACT_ITEMS]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    split = IMPACTS.split(spark, data_dir)
+    test = split.where("set = 'test'").select("event_id", *IMPACTS.features).distinct()
+    return _verdicts(B.predict_items(test, IMPACTS.fit(split)), IMPACTS, ["event_id"], "predicted")
+
+
+def system_scoring_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deflection model and rule on the held-out submissions, accept positive."""
+    long = SYSTEM.judged(spark, data_dir)
+    p, a = F.col("predicted"), F.col("actual")
+    tp, fp, tn = (F.count_if(c) for c in ((p == "accept") & (a == "accept"), (p == "accept") & (a == "reject"),
+                                          (p != "accept") & (a == "reject")))
+    rates = long.groupBy("scorer").agg(F.try_divide(tn, tn + fp).alias("specificity"), F.try_divide(tp, tp + fp).alias("ppv"))
+    return E.accuracy_by(long, ["scorer"]).join(rates, "scorer")
 
 
-# ---------------------------------------------------------------- system
+def model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model, and the rule beside it, agrees with the graders of held-out work.
 
-def system_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = system.labelled_features(spark, data_dir).where(
-        F.col("deflection").isNotNull() & (F.col("deflection") != "ignore"))
-    key = [G.USER, G.SUB, "absorption_and_emission", "deflection"]
-    return split_table(spark, rows, key)
+    One row per task, item and scorer, also where no held-out row has a label.
+    """
+    def cells(task: Task) -> DataFrame:
+        every = spark.createDataFrame([(item, scorer, None, None) for item in task.items for scorer in ("model", "rule")],
+                                      "item string, scorer string, predicted string, actual string")
+        counts = E.confusion_counts(task.judged(spark, data_dir).union(every), task.classes, by=["item", "scorer"])
+        return counts.select(F.lit(task.name).alias("task"), "*").checkpoint()
 
+    return E.agreement_report(reduce(DataFrame.union, _each_task(cells)), ["task", "item", "scorer"])
 
-def system_models(split: DataFrame) -> dict[str, BoostedTreesModel]:
-    return _fit_items(split.where(F.col("set") == "train"), {"deflection": "deflection"},
-                      G.SUMMARY_FEATURES, BINARY, trials=5, categorical=False)
 
+# ---------------------------------------------------------------- stored models
 
-def system_scoring_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deflection model and rule on the held-out submissions, accept positive."""
-    split = system_split(spark, data_dir)
-    models = system_models(split)
-    test = split.where(F.col("set") == "test")
-    long = _long_predictions(test, models, {"deflection": "deflection"}, {"deflection": "verdict"}, [])
-    acc = E.accuracy_by(long, ["scorer"])
-    p, a = F.col("predicted"), F.col("actual")
-    pos = long.groupBy("scorer").agg(
-        F.count_if((p == "accept") & (a == "accept")).alias("tp"),
-        F.count_if((p == "accept") & (a == "reject")).alias("fp"),
-        F.count_if((p != "accept") & (a == "reject")).alias("tn"))
-    out = acc.join(pos, "scorer")
-    return out.select(
-        "scorer", "n_test", "accuracy", "no_information_rate",
-        F.try_divide(F.col("tn").cast("double"), (F.col("tn") + F.col("fp")).cast("double")).alias("specificity"),
-        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("ppv"))
+def store_models(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit every task's models on its training rows and store them in the new folder ``path``."""
+    _each_task(lambda task: B.save_models(spark, task.fit(task.split(spark, data_dir)), f"{path}/{task.name}"))
+
+
+def score_with(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """A verdict per item for all work in ``data_dir``, graded or not, from the models stored in ``path``."""
+    def verdicts(task: Task) -> DataFrame:
+        work = task.work(spark, data_dir).select("user_business_key", "work_id", *task.features)
+        scored = B.predict_items(work, B.load_models(spark, f"{path}/{task.name}"))
+        return _verdicts(scored, task, [F.lit(task.name).alias("task"), "user_business_key", "work_id"], "verdict")
+
+    return reduce(DataFrame.union, _each_task(verdicts))
+
+
+def _verdicts(scored: DataFrame, task: Task, keep: list, name: str) -> DataFrame:
+    """One row per scored row and item."""
+    return scored.select(*keep, F.inline(F.array(*[
+        F.struct(F.lit(item).alias("item"), F.col(f"model_{item}").alias(name)) for item in task.items])))
+
+
+def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store models fitted on graded work, then let them judge all current work."""
+    path = scratch_path(spark, "models")
+    store_models(spark, data_dir, path)
+    return score_with(spark, data_dir, path)
 
 
 # ---------------------------------------------------------------- all models
@@ -202,18 +226,8 @@ def boosted_tree_training(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per fitted tree: its task, item, class count, vote
     weight and weighted training error, depth and size.
     """
-    fitters = {
-        "molecule": lambda: molecule_models(molecule_split(spark, data_dir)),
-        "impacts": lambda: impact_models(impact_split(spark, data_dir)),
-        "system": lambda: system_models(system_split(spark, data_dir)),
-    }
-    with ThreadPoolExecutor(max_workers=len(fitters)) as pool:
-        fitted = {task: pool.submit(fit) for task, fit in fitters.items()}
-        fitted = {task: f.result() for task, f in fitted.items()}
-    rows = []
-    for task, models in fitted.items():
-        for item, model in models.items():
-            for s in model.summary():
-                rows.append((task, item, len(model.classes), s["tree"], float(s["alpha"]),
-                             float(s["train_error"]), int(s["depth"]), int(s["num_nodes"])))
+    fitted = _each_task(lambda task: task.fit(task.split(spark, data_dir)))
+    rows = [(task.name, item, len(model.classes), s["tree"], float(s["alpha"]), float(s["train_error"]),
+             int(s["depth"]), int(s["num_nodes"]))
+            for task, models in zip(TASKS, fitted) for item, model in models.items() for s in model.summary()]
     return spark.createDataFrame(rows, _TRAINING_SCHEMA)

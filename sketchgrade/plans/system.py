@@ -25,21 +25,29 @@ KEYS = [USER, SUB]
 
 
 def latest_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct object states of latest submissions, checkpointed once.
+    """Distinct object states of latest submissions."""
+    return G.latest_objects(canvas_events(spark, data_dir))
 
-    Every geometry job reads this reduced table several times (both sides
-    of the near-pair join, the direction counts, the list of submissions),
-    so it is computed once and written to the session's checkpoint folder
-    instead of re-reading and re-reducing the raw log for each use.
+
+def saved_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest object states in the session's checkpoint folder.
+
+    For jobs that read this reduced table several times: both sides of the
+    near-pair join, the point summary and the list of submissions.
     """
     checkpoint_root(spark)
-    return G.latest_objects(canvas_events(spark, data_dir)).checkpoint(eager=True)
+    return latest_objects(spark, data_dir).checkpoint(eager=True)
 
 
 def latest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of latest submissions, for jobs that read them once."""
     return G.object_points(latest_objects(spark, data_dir))
 
 
+def saved_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.object_points(saved_objects(spark, data_dir))
+
+
 def _groups(points: DataFrame) -> DataFrame:
     return G.site_location_groups(G.site_neighbourhoods(G.point_sites(points)))
 
@@ -59,15 +67,6 @@ def _restored() -> Column:
     return F.nullif(F.col(SUB), F.lit(G.NULL_SUBMISSION)).alias(SUB)
 
 
-def _zero_fill(base: DataFrame, stats: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Left-join per-submission stats onto ``base``, missing counts as 0.
-
-    Both sides come from ``_keyed`` objects."""
-    joined = base.join(stats, KEYS, "left")
-    return joined.select(USER, _restored(),
-                         *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in cols.items()])
-
-
 def _submissions(objects: DataFrame) -> DataFrame:
     return objects.select(*KEYS).distinct()
 
@@ -101,7 +100,7 @@ def summary_features(points: DataFrame) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unlabelled row of all 28 features per latest submission."""
-    return _features(latest_objects(spark, data_dir), summary=True)
+    return _features(saved_objects(spark, data_dir), summary=True)
 
 
 def deflection_verdicts(objects: DataFrame) -> DataFrame:
@@ -138,7 +137,7 @@ def canvas_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canvas_radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and ordered near pairs (self-pairs included) per submission."""
-    sites = G.site_neighbourhoods(G.point_sites(latest_points(spark, data_dir)))
+    sites = G.site_neighbourhoods(G.point_sites(saved_points(spark, data_dir)))
     return sites.groupBy(*KEYS).agg(
         F.sum("n_members").cast("long").alias("n_points"),
         F.sum(F.col("n_members") * F.col("n_neighbours")).cast("long").alias("n_pairs"))
@@ -146,27 +145,25 @@ def canvas_radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canvas_location_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location groups per submission and the size of the largest."""
-    s = G.group_structure(_groups(latest_points(spark, data_dir)))
+    s = G.group_structure(_groups(saved_points(spark, data_dir)))
     return s.select(*KEYS, "n_points", "n_location_groups", "largest_group")
 
 
 def canvas_group_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-tail-correct-molecule groups and head-tail-only groups per submission."""
-    s = structural_features(latest_objects(spark, data_dir))
+    s = structural_features(saved_objects(spark, data_dir))
     return s.select(*KEYS, "n_htm", "n_ht", "has_htm", "has_ht")
 
 
 def canvas_deflection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up-pointing arrows whose head sits in a correct cluster, per submission."""
-    s = structural_features(latest_objects(spark, data_dir))
+    s = structural_features(saved_objects(spark, data_dir))
     return s.select(*KEYS, "n_htm_ht_diff_pos", "has_htm_ht_diff_pos")
 
 
 def canvas_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrows pointing up and down per latest submission."""
-    objects = _keyed(latest_objects(spark, data_dir))
-    return _zero_fill(_submissions(objects), G.direction_counts(objects),
-                      {"n_ht_diff_pos": "long", "n_ht_diff_neg": "long"})
+    return G.direction_counts(latest_objects(spark, data_dir))
 
 
 def canvas_extent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +181,7 @@ def canvas_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_deflection_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deflection rubric verdict per latest submission."""
-    return deflection_verdicts(latest_objects(spark, data_dir))
+    return deflection_verdicts(saved_objects(spark, data_dir))
 
 
 def system_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:

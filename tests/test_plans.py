@@ -19,7 +19,7 @@ def test_feature_pipelines_stay_in_the_jvm(spark, sf001, job):
 
 
 def test_near_joins_never_broadcast(spark, sf001):
-    pts = system.latest_points(spark, sf001)
+    pts = system.saved_points(spark, sf001)
     for df in (G.near_pairs(pts), G.site_neighbourhoods(G.point_sites(pts))):
         plan = plan_text(df)
         assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
@@ -44,3 +44,13 @@ def test_feature_joins_reuse_the_aggregate_partitioning(spark, sf001):
     # shuffle both sides again.
     plan = plan_text(system.system_summary_features(spark, sf001))
     assert "hashpartitioning(coalesce(" not in plan
+
+
+def test_latest_objects_shuffle_once_for_join_and_distinct(spark, sf001):
+    plan = plan_text(system.canvas_right_panel_objects(spark, sf001))
+    assert "coalesce(" in plan and "<=>" not in plan and "Window" not in plan
+
+
+def test_kinds_are_counted_in_one_shuffle_of_points(spark, sf001):
+    points = system.saved_points(spark, sf001)
+    assert plan_text(G.extent_stats(points)).count("Exchange") == 1

@@ -1,11 +1,12 @@
 """Exact seeded split and boosted trees."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from sketchgrade.operators.boosting import BoostedTrees
+from sketchgrade.operators.boosting import BoostedTrees, fit_items, load_models, predict_items, save_models
 from sketchgrade.operators.split import assign_split, train_size
 
 
@@ -25,14 +26,11 @@ def test_split_is_exact_and_stable(spark, n):
     assert a.count() == n
 
 
-def test_split_of_large_table_uses_histogram(spark, monkeypatch):
-    import sketchgrade.operators.split as S
-    monkeypatch.setattr(S, "SMALL", 100)
+def test_split_takes_the_smallest_hashes(spark):
     df = spark.range(5000).withColumnRenamed("id", "k")
-    got = {r.k for r in S.assign_split(df, ["k"]).where("set = 'train'").collect()}
-    monkeypatch.setattr(S, "SMALL", 10 ** 9)
-    ref = {r.k for r in S.assign_split(df, ["k"]).where("set = 'train'").collect()}
-    assert got == ref and len(got) == 3500
+    got = {r.k for r in assign_split(df, ["k"]).where("set = 'train'").collect()}
+    by_hash = sorted(range(5000), key=lambda k: int(hashlib.md5(f"123|{k}".encode()).hexdigest()[:15], 16))
+    assert got == set(by_hash[:3500])
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +87,36 @@ def test_model_confusion_agrees_with_study(spark, sf001):
             assert agree[key] / n == pytest.approx(s["accuracy"])
         else:
             assert n < s["n_test"]
+
+
+def test_stored_models_give_the_same_verdicts(spark, planted, tmp_path):
+    levels = {"a": list("xyz"), "b": list("pq")}
+    models = fit_items(planted, {"one": "label", "two": "b"}, ["a", "b"], ["accept", "reject", "ignore"], levels=levels)
+    save_models(spark, models, f"{tmp_path}/models")
+    new = planted.select("a", "b").distinct().union(spark.createDataFrame([("?", None)], "a string, b string"))
+    before = sorted(predict_items(new, models).collect(), key=str)
+    assert before == sorted(predict_items(new, load_models(spark, f"{tmp_path}/models")).collect(), key=str)
+    assert {r.model_one for r in before if r.a == "x"} == {"accept"}
+    assert {r.model_two for r in before} == {"accept"}  # no row has a label for it
+
+
+def test_reports_follow_from_their_counts(spark, sf001):
+    from sketchgrade.plans import study
+    rows = study.model_reports(spark, sf001).collect()
+    assert len(rows) == len({(r.task, r["item"], r.scorer) for r in rows}) == 26
+    for r in rows:
+        n = {(c.predicted, c.actual): c.n for c in r.confusion}
+        assert len(n) == (9 if r.task == "molecule" else 4) and r.n_test == sum(n.values())
+        if r.n_test:
+            assert r.accuracy == pytest.approx(sum(c for (p, a), c in n.items() if p == a) / r.n_test)
+            assert r.acc_lower <= r.accuracy <= r.acc_upper
+
+
+def test_all_work_gets_verdicts(spark, odd):
+    from sketchgrade.plans import impacts, study, system
+    rows = study.stored_model_scores(spark, odd).collect()
+    assert len({r[:4] for r in rows}) == len(rows) and all(r.verdict for r in rows)
+    count = {task: sum(r.task == task for r in rows) for task in ("molecule", "impacts", "system")}
+    assert count == {"molecule": 4 * spark.read.parquet(f"{odd}/molecule_events.parquet").count(),
+                     "impacts": 8 * impacts.latest_saves(spark, odd).count(),
+                     "system": system.canvas_latest_submission(spark, odd).count()}
