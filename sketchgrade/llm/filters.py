@@ -6,22 +6,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Hashes are told apart by so many of their lowest bits; the filter's size does not depend on the data.
+#: Hashes are told apart by so many of their lowest bits, if not told otherwise; the filter's size does not depend on the data.
 FILTER_BITS = 24
 
 
-def bit_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """Bit array (2 MB) of a bigint column's lowest bits; at most 2 ** (FILTER_BITS - 5) rows reach the driver."""
-    slot = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+def bit_filter(hashes: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
+    """Bit array (2 MB by default) of a bigint column's ``size`` lowest bits; at most 2 ** (size - 5) rows reach the driver."""
+    slot = F.col(column).bitwiseAND(F.lit((1 << size) - 1))
     words = (hashes.select(F.shiftright(slot, 5).alias("at"),
                            F.expr(f"shiftleft(1L, cast(`{column}` & 31 as int))").alias("bit"))
              .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(1 << (FILTER_BITS - 5), "<u4")
+    bits = np.zeros(1 << (size - 5), "<u4")
     bits[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
     return bits.view(np.uint8)
 
 
 def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False where the filter rules a hash out."""
-    slot = hashes & ((1 << FILTER_BITS) - 1)
+    slot = hashes & (8 * len(bits) - 1)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1

@@ -1,34 +1,40 @@
 """Score texts with a probabilistic suffix tree over words.
 
 Every text is a sequence of words and one end symbol.  A node of the tree is
-a context, the last one to ``depth`` symbols before a position.  A context is
-a candidate when it makes up ``least_context`` of all training positions, and
-it stays when its next-symbol distribution diverges from that of the longest
+a context, the last one to ``depth`` symbols before a position.  A context
+seen ``least_context`` times is a candidate, however large the corpus, and it
+stays when its next-symbol distribution diverges from that of the longest
 shorter context by more than its parameters cost.  Each distribution is
 smoothed with the shorter context's, down to word counts plus one.  A
 position is scored in the longest context kept.
 
-The tree is bounded: next symbols are stored where context and symbol make
-up ``1 / RESOLUTION`` of all positions, the others share the rest of the
-context's mass as the shorter context divides it.  Word counts are not
-bounded; the frequent words travel with the tree, the others join.
+Counts and probabilities are tables that grow with the corpus.  The log
+probability of a position is that of its word plus, for each of its contexts,
+what the context leaves to symbols without an entry, plus what the entry of
+context and symbol adds to that.  So a text's score is a sum over its n-grams,
+each with one weight, and n-grams meet their weights in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sketchgrade.llm.filters import bit_filter, may_contain
+from sketchgrade.llm.tables import saved
 from sketchgrade.llm.words import WordHasher, mix, text_blocks
 from sketchgrade.session import checkpoint_root
 
-#: At most so many words, and next symbols per context length, travel to every task.
+#: Words and n-grams that make up ``1 / RESOLUTION`` of all positions travel to every task; the others join.
 RESOLUTION = 1 << 20
+#: Size of the filters that spare n-grams without an entry the shuffle.
+GRAM_BITS = 25
 END = np.uint64(0x51ED270B4D2F8A35)
 STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -46,8 +52,14 @@ def extend(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return STEP * (contexts + mix(symbols))
 
 
-def _pair(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return mix(contexts ^ (symbols * np.uint64(0xA0761D6478BD642F)))
+def _key(contexts: Column | str, symbols: Column | str) -> Column:
+    """:func:`extend` for bigint columns."""
+    @F.arrow_udf("bigint")
+    def key(contexts: pa.Array, symbols: pa.Array) -> pa.Array:
+        left, right = (x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (contexts, symbols))
+        return pa.array(extend(left, right).view(np.int64))
+
+    return key(contexts, symbols)
 
 
 class Symbols:
@@ -79,44 +91,11 @@ def contexts(symbols: np.ndarray, counts: np.ndarray, depth: int) -> Iterator[tu
 
 @dataclass
 class SuffixTree:
-    """Frequent words and the contexts kept; all arrays are sorted by their first field."""
+    """``weights`` has ``key, n, weight``: hash, count and log10 weight of every n-gram that has one."""
 
     tokens: int
     vocabulary: int
-    words: np.ndarray
-    word_counts: np.ndarray
-    depth: int = 0
-    nodes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    shares: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    entries: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    probabilities: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 1) / (self.tokens + self.vocabulary + 1)
-
-    def add(self, nodes: np.ndarray, shares: np.ndarray, entries: np.ndarray, probabilities: np.ndarray) -> None:
-        for names, new in ((("nodes", "shares"), (nodes, shares)), (("entries", "probabilities"), (entries, probabilities))):
-            keys = np.concatenate([getattr(self, names[0]), new[0]])
-            order = np.argsort(keys)
-            setattr(self, names[0], keys[order])
-            setattr(self, names[1], np.concatenate([getattr(self, names[1]), new[1]])[order])
-
-    def logs(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each position, and whether the word's own count is still to be added.
-
-        A word that is not among the frequent ones has no stored entry, so its
-        probability is the share its contexts leave times its word probability.
-        """
-        at = _find(self.words, symbols)
-        rare = at < 0
-        result = np.where(rare, 1.0, self.root(np.where(rare, 0, self.word_counts[at] if len(self.words) else 0)))
-        for hashes, valid in contexts(symbols, counts, self.depth):
-            node = np.where(valid, _find(self.nodes, hashes), -1)
-            inside = np.flatnonzero(node >= 0)
-            entry = _find(self.entries, _pair(hashes[inside], symbols[inside]))
-            stored = self.probabilities[entry] if len(self.entries) else 0.0
-            result[inside] = np.where(entry >= 0, stored, result[inside] * self.shares[node[inside]])
-        return np.log10(result), rare
+    weights: DataFrame
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -146,100 +125,102 @@ def _counted(part: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1])], ["key", "n"])
 
 
-def _followers(documents: DataFrame, tree: SuffixTree, candidates: np.ndarray, length: int, floor: int) -> tuple:
-    """Context, next symbol and count of the pairs seen ``floor`` times or more; at most RESOLUTION."""
-    sent = documents.sparkSession.sparkContext.broadcast((tree.words, candidates))
+def _followers(documents: DataFrame, grams: DataFrame, length: int, least_context: int, least_next: int) -> DataFrame:
+    """``context, symbol, n`` of all pairs seen ``least_next`` times after contexts of ``length`` symbols.
+
+    ``grams``: the n-grams of ``length`` symbols.  A pair is as rare as its
+    context and as the pair without the first symbol, so the filters drop
+    only pairs that are too rare.
+    """
+    sent = documents.sparkSession.sparkContext.broadcast(
+        [bit_filter(grams.where(F.col("n") >= least), "key", GRAM_BITS) for least in (least_context, least_next)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, (words, wanted) = Symbols(), sent.value
-
-        def summed(parts: list) -> pa.RecordBatch:
-            keys, n = _merged(parts)
-            # a pair of table positions fits one integer
-            node, word = np.divmod(keys.astype(np.int64), len(words))
-            return pa.RecordBatch.from_arrays([pa.array(node.astype(np.int32)), pa.array(word.astype(np.int32)),
-                                               pa.array(n)], ["node", "word", "n"])
-        held = []
+        read, (frequent, possible) = Symbols(), sent.value
+
+        def summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+            keys, before, after, n = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(keys)
+            first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]) != 0)
+            return keys[order][first], before[order][first], after[order][first], np.add.reduceat(n[order], first) if len(n) else n
+
+        def rows(part: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in part[1:]], ["context", "symbol", "n"])
+
+        held, size = [], 0
         for batch in batches:
             for _, block in text_blocks(batch.column(0)):
                 symbols, counts = read(block)
-                *_, (hashes, valid) = contexts(symbols, counts, length)
-                node, word = _find(wanted, hashes), _find(words, symbols)
-                hit = valid & (node >= 0) & (word >= 0)
-                held.append(np.unique(node[hit] * len(words) + word[hit], return_counts=True))
-                if sum(len(k) for k, _ in held) > 2_000_000:
-                    yield summed(held)
-                    held = []
+                levels = [(np.zeros(len(symbols), np.uint64), None), *contexts(symbols, counts, length)]
+                (shorter, _), (hashes, valid) = levels[-2:]
+                at = np.flatnonzero(valid & may_contain(frequent, hashes.view(np.int64)))
+                at = at[may_contain(possible, extend(shorter[at], symbols[at]).view(np.int64))]
+                held.append((extend(hashes[at], symbols[at]), hashes[at], symbols[at], np.ones(len(at), np.int64)))
+                size += len(at)
+                if size > 3_000_000:
+                    held = [summed(held)]
+                    size = len(held[0][0])
+                    if size > 1_500_000:
+                        yield rows(held.pop())
+                        size = 0
         if held:
-            yield summed(held)
+            yield rows(summed(held))
+
+    pairs = saved(documents.select("text").mapInArrow(count, "context bigint, symbol bigint, n bigint")
+                  .groupBy("context", "symbol").agg(F.sum("n").alias("n")).where(F.col("n") >= least_next))
+    sent.destroy()
+    return pairs
 
-    rows = (documents.select("text").mapInArrow(count, "node int, word int, n bigint")
-            .groupBy("node", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= floor).toPandas())
-    return tuple(rows[c].to_numpy(np.int64) for c in ("node", "word", "n"))
 
+def grow(documents: DataFrame, counts: DataFrame, depth: int = 3, least_context: int = 16, least_next: int = 4) -> SuffixTree:
+    """Learn a tree from the ``text`` of documents whose :func:`word_counts` are ``counts``.
 
-def grow(documents: DataFrame, counts: DataFrame, depth: int = 3, least_context: float = 2 ** -15) -> SuffixTree:
-    """Learn a tree from the ``text`` of documents whose :func:`word_counts` are ``counts``."""
+    Contexts seen ``least_context`` times can become nodes, with an entry for
+    each next symbol seen ``least_next`` times there.
+    """
+    checkpoint_root(documents.sparkSession)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    floor = max(2, -(-total // RESOLUTION))
-    frequent = counts.where(F.col("n") >= floor).toPandas()
-    order = np.argsort(frequent["key"].to_numpy(np.int64).view(np.uint64))
-    words = frequent["key"].to_numpy(np.int64).view(np.uint64)[order]
-    own = frequent["n"].to_numpy(np.int64)[order]
-    tree = SuffixTree(total, kinds, words, own)
-    if not len(words):
-        return tree
-    # candidates: hash, hash of the longest shorter context, occurrences
-    keep = own >= least_context * total
-    found = extend(np.zeros(1, np.uint64), words[keep])
-    level = found, np.zeros(len(found), np.uint64), own[keep]
-    parents: dict[int, int] = {}
+    nothing = F.lit(0).cast("bigint")
+    # n-grams of one length: the last symbol and the context before it, the n-gram without its first symbol,
+    # and the last symbol's probability in the longest context kept
+    grams = saved(counts.where(F.col("n") >= least_next).select(
+        _key(nothing, "key").alias("key"), nothing.alias("context"), F.col("key").alias("symbol"), "n",
+        nothing.alias("suffix"), ((F.col("n") + 1) / (total + kinds + 1)).alias("p")))
+    weights = []
     for length in range(1, depth + 1):
-        order = np.argsort(level[0])
-        hashes, shorter, seen = (x[order] for x in level)
-        if not len(hashes):
-            break
-        node, word, n = _followers(documents, tree, hashes, length, floor)
-        parent = _probabilities(tree, parents, shorter[node], words[word], own[word])
-        kinds_in = np.bincount(node, minlength=len(hashes))
-        kept = np.bincount(node, n, len(hashes))
-        smoothing = np.maximum(kinds_in, 1)
-        share = (seen - kept + smoothing) / (seen + smoothing)
-        probability = n / (seen + smoothing)[node] + share[node] * parent
-        gain = (np.bincount(node, n * np.log(probability / parent), len(hashes)) + (seen - kept) * np.log(share))
-        stays = gain > 0.5 * np.log(total) * smoothing
-        hold = stays[node]
-        tree.add(hashes[stays], share[stays], _pair(hashes[node[hold]], words[word[hold]]), probability[hold])
-        tree.depth = length
-        longer = (n >= least_context * total) & (words[word] != END)
-        level = (extend(hashes[node[longer]], words[word[longer]]), extend(shorter[node[longer]], words[word[longer]]),
-                 n[longer])
-        parents |= zip(hashes.tolist(), shorter.tolist())
-    return tree
-
-
-def _probabilities(tree: SuffixTree, parents: dict[int, int], nodes: np.ndarray, symbols: np.ndarray,
-                   counts: np.ndarray) -> np.ndarray:
-    """Probability of frequent symbols in contexts, each falling back to its shorter ones."""
-    result, left = np.zeros(len(nodes)), np.ones(len(nodes))
-    open_ = np.ones(len(nodes), bool)
-    while True:
-        root = open_ & (nodes == 0)
-        result[root] = left[root] * tree.root(counts[root])
-        open_ &= ~root
-        if not open_.any():
-            return result
-        node = _find(tree.nodes, nodes)
-        entry = np.where(open_ & (node >= 0), _find(tree.entries, _pair(nodes, symbols)), -1)
-        hit = entry >= 0
-        result[hit] = left[hit] * tree.probabilities[entry[hit]]
-        open_ &= ~hit
-        falls = open_ & (node >= 0)
-        left[falls] *= tree.shares[node[falls]]
-        nodes = np.array([parents.get(x, 0) if o else 0 for x, o in zip(nodes.tolist(), open_)], np.uint64)
-
-
-def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+        found = _followers(documents, grams, length, least_context, least_next)
+        nodes = (found.groupBy("context").agg(F.count("*").alias("kinds"), F.sum("n").alias("kept"))
+                 .join(grams.where(F.col("n") >= least_context).select(
+                     F.col("key").alias("context"), F.col("n").alias("seen"), F.col("suffix").alias("shorter")), "context")
+                 .withColumn("share", (F.col("seen") - F.col("kept") + F.col("kinds")) / (F.col("seen") + F.col("kinds"))))
+        parents = grams.select(F.col("context").alias("shorter"), "symbol", F.col("key").alias("suffix"), F.col("p").alias("parent"))
+        rows = saved(found.join(nodes, "context").join(parents, ["shorter", "symbol"]).select(
+            "context", "symbol", "n", "suffix", "parent", "seen", "share",
+            (F.col("n") / (F.col("seen") + F.col("kinds")) + F.col("share") * F.col("parent")).alias("own")))
+        gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("parent"))) + (F.max("seen") - F.sum("n")) * F.log(F.max("share"))
+        kept = saved(rows.groupBy("context").agg(
+            F.max("seen").alias("n"), F.log10(F.max("share")).alias("weight"),
+            (gain > 0.5 * F.log(F.max("seen")) * F.count("*")).alias("stays")).where("stays").drop("stays"))
+        left = kept.select("context", F.col("weight").alias("left"))
+        grams = saved(rows.join(left, "context", "left").select(
+            _key("context", "symbol").alias("key"), "context", "symbol", "n", "suffix",
+            F.when(F.col("left").isNull(), F.col("parent")).otherwise(F.col("own")).alias("p"),
+            (F.log10(F.col("own") / F.col("parent")) - F.col("left")).alias("weight")))
+        weights += [kept.select(F.col("context").alias("key"), "n", "weight"),
+                    grams.where("weight is not null").select("key", "n", "weight")]
+    return SuffixTree(total, kinds, saved(reduce(DataFrame.union, weights).groupBy("key").agg(
+        F.max("n").alias("n"), F.sum("weight").alias("weight"))))
+
+
+def _arrays(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their values."""
+    table = rows.select("key", value).toPandas()
+    keys = table["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table[value].to_numpy()[order]
+
+
+def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame, depth: int = 3) -> DataFrame:
     """Score whole texts (null: empty) with a tree and the word counts it was grown from.
 
     Returns, per input row, ``doc_id``, ``n_tokens``, ``n_known`` (tokens
@@ -247,38 +228,51 @@ def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFram
     counts alone) and ``score`` (the tree's).  Repeated rows stay repeated.
     """
     checkpoint_root(documents.sparkSession)
-    sent = documents.sparkSession.sparkContext.broadcast(vars(tree))
+    often = F.col("n") >= max(2, -(-tree.tokens // RESOLUTION))
+    unit = float(np.log10(tree.tokens + tree.vocabulary + 1))
+    sent = documents.sparkSession.sparkContext.broadcast(
+        (_arrays(counts.where(often), "n"), _arrays(tree.weights.where(often), "weight"),
+         bit_filter(tree.weights, "key", GRAM_BITS)))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, tree = Symbols(), SuffixTree(**sent.value)
-        unit = np.log10(tree.tokens + tree.vocabulary + 1)
+        read, ((words, seen), (grams, weights), weighted) = Symbols(), sent.value
+        logs = np.log10(seen + 1.0)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, block in text_blocks(batch.column(2)):
                 symbols, counts = read(block)
                 row = np.repeat(np.arange(len(block)), counts)
-                logs, rare = tree.logs(symbols, counts)
-                base = np.where(rare, -unit, 0.0)
-                at = _find(tree.words, symbols[~rare])
-                base[~rare] = np.log10(tree.root(tree.word_counts[at])) if len(at) else 0
-                sums = [np.bincount(row, x, len(block)) for x in (base, logs - unit * rare, ~rare)]
-                # the rare words of a text, each once with its count
-                order = np.lexsort((symbols[rare], row[rare]))
-                words, owner = symbols[rare][order], row[rare][order]
-                new = np.flatnonzero((np.diff(words, prepend=words[:1] + np.uint64(1)) != 0) | (np.diff(owner, prepend=-1) != 0))
-                n = np.diff(new, append=len(words))
+                at = _find(words, symbols)
+                rare = at < 0
+                known = np.bincount(row[~rare], minlength=len(block))
+                base = np.bincount(row[~rare], logs[at[~rare]], len(block)) - unit * counts
+                total, keys, owner = base.copy(), [symbols[rare]], [row[rare]]
+                for length, (hashes, valid) in enumerate(contexts(symbols, counts, depth), 1):
+                    # a longer context is the n-gram that ended one position before
+                    for found in [hashes, extend(hashes, symbols)][length > 1 :]:
+                        hit = np.flatnonzero(valid & may_contain(weighted, found.view(np.int64)))
+                        at = _find(grams, found[hit])
+                        total += np.bincount(row[hit[at >= 0]], weights[at[at >= 0]], len(block))
+                        keys.append(found[hit[at < 0]])
+                        owner.append(row[hit[at < 0]])
+                # the rare words and n-grams of a text, each once with its count
+                keys, owner = np.concatenate(keys), np.concatenate(owner)
+                order = np.lexsort((keys, owner))
+                keys, owner = keys[order], owner[order]
+                new = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(owner, prepend=-1) != 0))
+                n = np.diff(new, append=len(keys))
                 own = ids[first : first + len(block)]
                 none = len(new)
                 summary = pa.StructArray.from_arrays(
                     [pa.array(np.concatenate([x, np.zeros(none, x.dtype)])) for x in
-                     (counts, sums[0], sums[1], sums[2].astype(np.int64))] + [pa.concat_arrays(
+                     (counts, base, total, known.astype(np.int64))] + [pa.concat_arrays(
                          [batch.column(1)[first : first + len(block)].cast(id_type), pa.nulls(none, id_type)])],
                     names=["tokens", "base", "score", "known", "doc_id"],
                     mask=pa.array(np.arange(len(block) + none) >= len(block)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([own, own[owner[new]]])),
-                     pa.array(np.concatenate([mix(own.view(np.uint64)), words[new]]).view(np.int64)),
+                     pa.array(np.concatenate([mix(own.view(np.uint64)), keys[new]]).view(np.int64)),
                      pa.array(np.concatenate([np.zeros(len(block), np.int32), n.astype(np.int32)])), summary],
                     ["row", "key", "n", "summary"])
 
@@ -287,13 +281,17 @@ def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFram
     parts = (documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
         scored, "row bigint, key bigint, n int, summary struct<tokens: bigint, base: double, score: double, "
                 f"known: bigint, doc_id: {kind}>"))
+    table = counts.where(~often).select("key", F.col("n").alias("seen"), F.lit(0.0).alias("weight")).union(
+        tree.weights.where(~often).select("key", F.lit(0).cast("bigint"), "weight"))
     seen = F.coalesce(F.col("seen"), F.lit(0))
     rare_log = F.sum(F.col("n") * F.log10(seen + 1))
-    sums = (parts.join(counts.select("key", F.col("n").alias("seen")), "key", "left").groupBy("row").agg(
+    rare_weight = F.sum(F.col("n") * F.coalesce(F.col("weight"), F.lit(0.0)))
+    sums = (parts.join(table, "key", "left").groupBy("row").agg(
         F.max("summary.doc_id").alias("doc_id"), F.count("summary").alias("copies"),
         F.sum("summary.tokens").alias("tokens"),
         (F.sum("summary.known") + F.sum(F.when(seen > 0, F.col("n")).otherwise(0))).alias("known"),
-        (F.sum("summary.base") + rare_log).alias("base"), (F.sum("summary.score") + rare_log).alias("score")))
+        (F.sum("summary.base") + rare_log).alias("base"),
+        (F.sum("summary.score") + rare_log + rare_weight).alias("score")))
     one = [(F.col(c) / F.col("copies")) for c in ("tokens", "known", "base", "score")]
     return sums.select("doc_id", one[0].cast("bigint").alias("n_tokens"), one[1].cast("bigint").alias("n_known"),
                        one[2].alias("base_score"), one[3].alias("score"),

@@ -100,7 +100,7 @@ def test_conversation_digests(spark):
 
 def test_suffix_tree_scores(docs):
     counts = suffix_tree.word_counts(docs).checkpoint()
-    tree = suffix_tree.grow(docs, counts, least_context=0.001)
+    tree = suffix_tree.grow(docs, counts, least_context=3, least_next=2)
     rows = suffix_tree.score(docs, tree, counts).collect()
     assert len(rows) == docs.count() and sum(r.n_tokens for r in rows) == tree.tokens
     seen = Counter(w for r in docs.collect() for w in [*(r.text or "").lower().encode().split(), None])
@@ -110,6 +110,62 @@ def test_suffix_tree_scores(docs):
     assert sum(r.score for r in rows) >= sum(r.base_score for r in rows)
 
 
+def test_phrases_are_learnt_in_a_large_corpus(spark):
+    """A phrase seen 40 times counts as much among 2 million other words as among few."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(50)]
+    phrase = spark.createDataFrame([(i, f"{rng.choice(words)} grolk plim vask") for i in range(40)],
+                                   "doc_id bigint, text string")
+    other = spark.createDataFrame([(100 + i, " ".join(rng.choices([*words, "plim", "vask"], k=2000))) for i in range(1000)],
+                                  phrase.schema)
+    once = spark.createDataFrame([(1, "grolk plim vask")], phrase.schema)
+    ends = []
+    for corpus in (phrase.union(other.limit(20)), phrase.union(other)):
+        counts = suffix_tree.word_counts(corpus).checkpoint()
+        row = suffix_tree.score(once, suffix_tree.grow(corpus, counts), counts).first()
+        ends.append(row.score - row.base_score)
+    assert min(ends) > 2
+
+
+def test_suffix_tree_matches_brute_force(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["a b c", "b a", "c c a d"]) for _ in range(20)) for _ in range(60)]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counts = suffix_tree.word_counts(corpus).checkpoint()
+    asked = ["a b c a b", "d d zz a", "", "b a c c a d"]
+    found = suffix_tree.score(spark.createDataFrame(list(enumerate(asked)), corpus.schema), suffix_tree.grow(corpus, counts), counts)
+
+    seen, after = Counter(), {}
+    for text in texts:
+        row = [None, *text.split(), None]
+        seen.update(row[1:])
+        for i in range(1, len(row)):
+            for length in range(1, min(i, 3) + 1):
+                after.setdefault(tuple(row[i - length : i]), Counter())[row[i]] += 1
+    scale, kept = sum(seen.values()) + len(seen) + 1, {}
+
+    def probability(context, symbol):
+        if not context:
+            return (seen[symbol] + 1) / scale
+        if context not in kept:
+            return probability(context[1:], symbol)
+        share, own = kept[context]
+        return own.get(symbol, share * probability(context[1:], symbol))
+    for context in sorted(after, key=len):
+        total, nexts = sum(after[context].values()), {s: n for s, n in after[context].items() if n >= 4}
+        if total >= 16 and nexts:
+            share = (total - sum(nexts.values()) + len(nexts)) / (total + len(nexts))
+            shorter = {s: probability(context[1:], s) for s in nexts}
+            own = {s: n / (total + len(nexts)) + share * shorter[s] for s, n in nexts.items()}
+            gain = sum(n * np.log(own[s] / shorter[s]) for s, n in nexts.items()) + (total - sum(nexts.values())) * np.log(share)
+            if gain > 0.5 * np.log(total) * len(nexts):
+                kept[context] = share, own
+    assert {len(c) for c in kept} == {1, 2, 3}
+    for r in found.collect():
+        row = [None, *asked[r.doc_id].split(), None]
+        assert r.score == pytest.approx(sum(np.log10(probability(tuple(row[max(0, i - 3) : i]), row[i])) for i in range(1, len(row))))
+
+
 def test_toxic_words_are_learnt(spark):
     rng = random.Random(3)
     texts = [(i, made_text(rng, 40) + (" grolk!" if i % 4 == 0 else "")) for i in range(400)]  # an invented insult
