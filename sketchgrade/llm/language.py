@@ -20,6 +20,8 @@ from sketchgrade.llm.words import BLOCK, text_blocks
 
 ORDER = 4
 UNKNOWN = "und"
+#: Every language is learnt from up to so many pieces of text, however many languages there are.
+SHARES = 8
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -150,21 +152,29 @@ def untrained() -> CharacterModels:
 
 
 def fit_languages(documents: DataFrame, chars: int = 1_000_000) -> CharacterModels:
-    """Learn from ``lang, text`` rows; ``chars``: characters per language to sample, in whole texts.
-
-    Texts are sampled by a hash of their content at a rate that gives
-    ``chars`` for each language; 20 million are shared by all languages if
-    there are many.  Null languages and texts, and texts longer than a tenth
-    of the budget, are not learnt from.  Without any usable text the result
-    is :func:`untrained`.
+    """Learn from ``lang, text`` rows; ``chars``: characters per language to sample.
+
+    Texts longer than a hundredth of ``chars`` are cut into pieces of that
+    length, which are drawn on their own.  Pieces are sampled by a hash of
+    their content, each distinct one once, at a rate that gives ``chars`` for
+    each language; 20 million are shared by all languages if there are many.
+    Beyond that rate, every language has the first piece of each of ``SHARES``
+    parts of its hashes, so none is left out.  Null languages and texts are
+    not learnt from.  Without any usable text the result is :func:`untrained`.
     """
-    usable = documents.where("lang is not null and text is not null").select(
-        "lang", "text", F.char_length("text").alias("n"))
-    sizes = usable.where(F.col("n") <= chars // 10).groupBy("lang").agg(F.sum("n").alias("total"))
+    size = max(1, chars // 100)
+    cut = F.when(F.char_length("text") <= size, F.array("text")).otherwise(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}"), F.lit(0)))
+    pieces = (documents.where("lang is not null and text is not null").select("lang", F.explode(cut).alias("text"))
+              .withColumn("draw", F.xxhash64("text")))
+    sizes = (pieces.groupBy("lang", "draw").agg(F.max(F.char_length("text")).alias("n"))
+             .groupBy("lang", F.pmod("draw", F.lit(SHARES)).alias("share")).agg(F.sum("n").alias("n"), F.min("draw").alias("first"))
+             .groupBy("lang").agg(F.sum("n").alias("total"), F.collect_list("first").alias("always")))
     budget = F.least(F.lit(chars), F.lit(20_000_000) / F.count("*").over(Window.partitionBy(F.lit(0))))
-    rates = sizes.select("lang", (budget / F.greatest("total", F.lit(1))).alias("rate"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rows = (usable.where(F.col("n") <= chars // 10).join(F.broadcast(rates), "lang").where(draw < F.col("rate"))
+    rates = sizes.select("lang", "always", (budget / F.greatest("total", F.lit(1))).alias("rate"))
+    drawn = F.pmod("draw", F.lit(1_000_000)) / 1_000_000 < F.col("rate")
+    rows = (pieces.join(F.broadcast(rates), "lang").where(drawn | F.array_contains("always", F.col("draw")))
+            .groupBy("lang", "draw").agg(F.min("text").alias("text"))
             .select("lang", "text").toPandas().sort_values(["lang", "text"]))
     if rows.empty:
         return untrained()

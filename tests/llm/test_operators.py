@@ -186,6 +186,19 @@ def test_languages(spark):
     assert all(r.x.language == (r.lang or "und") and r.x.rejected == (r.lang is None) for r in found)
 
 
+def test_every_language_is_learnt(spark):
+    """Long texts, many languages and a large group of copies leave no language out."""
+    rng = random.Random(7)
+    rows = [(made_text(rng, 3000, WORDS[:6]), "long"), *[(made_text(rng, 30, WORDS[6:]), "short") for _ in range(20)]]
+    rows += [(rows[1][0], "short")] * 300
+    rows += [(made_text(rng, 30, [chr(0x4E00 + 10 * i + j) for j in range(10)]), f"l{i}") for i in range(40)]
+    documents = spark.createDataFrame(rows, "text string, lang string")
+    models = language.fit_languages(documents, chars=2_000)
+    assert set(models.languages) == {r[1] for r in rows}
+    found = documents.distinct().select("lang", language.identify("text", models).alias("x")).collect()
+    assert all(r.x.language == r.lang for r in found)
+
+
 def test_mix_meets_targets(docs):
     rows = mixture.mix_sources(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
