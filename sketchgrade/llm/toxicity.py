@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from sketchgrade.llm.words import WordHasher, mix, text_blocks
 
 BINS = 1 << 18
+#: Squared standard errors that the largest of many thousand differences reaches by chance.
+CHANCE = 2 * np.log(BINS)
+#: Regularisation of weights and of factors, and the factors' step size, to choose from.
+SETTINGS = ((1e-4, 1e-2, 0.006), (3e-2, 3e-2, 0.02), (1e-1, 1e-1, 0.02))
 SEPARATORS = bytes(i for i in range(128) if not chr(i).isalnum())
 
 
@@ -58,23 +62,30 @@ class FactorizationMachine:
         margin, _ = self._sums(rows[keep], bins[keep], n)
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, share: float | None = None, epochs: int = 20,
-            batch: int = 64, rate: float = 0.1, decay: float = 1e-4, least: int = 3,
-            contrast: float = 4.0) -> FactorizationMachine:
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, share: float | None = None, epochs: int | None = None,
+            batch: int = 64, rate: float = 0.03, ridge: float = 1e-4,
+            decay: float = 1e-2, step: float = 0.006, least: int = 3) -> FactorizationMachine:
         """``texts``: the distinct bins of each text.
 
-        Features of fewer than ``least`` texts are left out, and those whose
-        shares under the two labels differ by less than ``contrast`` standard
-        errors: among many thousand terms they would only add noise.
+        Features of fewer than ``least`` texts are left out.  Weights start
+        from how far a feature's shares under the two labels differ beyond
+        chance; a feature that does not differ starts at 0 and can still
+        count in pairs.  ``epochs``: by default 6, more for few texts.
         ``share``: that of label 1 where the model is used, if the sample's differs.
         """
+        epochs = epochs or int(np.clip(40_000 // max(1, len(texts)), 6, 30))
         seen = [np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y == label] + [np.zeros(0, np.int64)]),
                             minlength=BINS) for label in (0, 1)]
         sizes = [max(1, int((labels == label).sum())) for label in (0, 1)]
+        self.known = seen[0] + seen[1] >= least
+        ratio = np.log((seen[1] + 0.5) / (sizes[1] + 1)) - np.log((seen[0] + 0.5) / (sizes[0] + 1))
         both = (seen[0] + seen[1]) / sum(sizes)
-        spread = np.sqrt(np.maximum(both * (1 - both) * (1 / sizes[0] + 1 / sizes[1]), 1e-12))
-        gap = np.abs(seen[1] / sizes[1] - seen[0] / sizes[0])
-        self.known = (seen[0] + seen[1] >= least) & (gap >= contrast * spread)
+        spread = both * (1 - both) * (1 / sizes[0] + 1 / sizes[1])
+        gap = (seen[1] / sizes[1] - seen[0] / sizes[0]) ** 2
+        # a word and its two prefixes share what they say
+        certain = np.maximum(0, 1 - CHANCE * spread / np.maximum(gap, 1e-12))
+        self.weights = np.where(self.known, ratio * certain / 3, 0).astype(np.float32)
+
         def odds(p: float) -> float:
             p = min(max(p, 1e-3), 1 - 1e-3)
             return float(np.log(p / (1 - p)))
@@ -93,21 +104,37 @@ class FactorizationMachine:
                 rows = np.repeat(np.arange(len(part)), [len(texts[i]) for i in part])
                 margin, sums = self._sums(rows, bins, len(part))
                 error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[part]
-                self.bias -= rate * 0.1 * float(error.mean())
+                self.bias -= rate * 0.3 * float(error.mean())
                 touched, at = np.unique(bins, return_inverse=True)
                 pull = error[rows]
-                slope = np.bincount(at, pull, len(touched)) / len(part) + decay * self.weights[touched]
+                slope = np.bincount(at, pull, len(touched)) / len(part) + ridge * self.weights[touched]
                 seen_w[touched] += slope * slope
                 self.weights[touched] -= rate * slope / np.sqrt(seen_w[touched])
                 for f in range(self.vectors.shape[1]):
                     slope = (np.bincount(at, pull * (sums[rows, f] - self.vectors[bins, f]), len(touched)) / len(part)
                              + decay * self.vectors[touched, f])
                     seen_v[touched, f] += slope * slope
-                    self.vectors[touched, f] -= 0.2 * rate * slope / np.sqrt(seen_v[touched, f])
+                    self.vectors[touched, f] -= step * slope / np.sqrt(seen_v[touched, f])
         self.bias += 0.0 if share is None else odds(share) - odds(own)
         return self
 
 
+def choose_settings(texts: list[np.ndarray], labels: np.ndarray) -> tuple[float, float, float]:
+    """The ridge, decay and step with the least log loss on a fifth of the texts, learnt from the others."""
+    held = np.random.default_rng(3).permutation(len(texts)) % 5 == 0
+    if not held.any() or held.all():
+        return SETTINGS[0]
+    own = [t for t, out in zip(texts, held) if out]
+    rows, bins = np.repeat(np.arange(len(own)), [len(t) for t in own]), np.concatenate(own)
+    losses = []
+    for ridge, decay, step in SETTINGS:
+        model = FactorizationMachine().fit([t for t, out in zip(texts, held) if not out], labels[~held],
+                                           ridge=ridge, decay=decay, step=step)
+        found = np.clip(model.score(rows, bins, len(own)), 1e-6, 1 - 1e-6)
+        losses.append(-np.log(np.where(labels[held] == 1, found, 1 - found)).mean())
+    return SETTINGS[int(np.argmin(losses))]
+
+
 def _features(text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
@@ -135,8 +162,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 4_000) -
             .orderBy(*draw, F.xxhash64("text")).limit(2 * sample)
             .select("toxic", _features(F.col("text")).alias("bins")).toPandas())
     share = labels.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-    return FactorizationMachine().fit([np.asarray(b, np.int64) for b in rows["bins"]],
-                                      rows["toxic"].to_numpy(np.float64), share)
+    texts, toxic = [np.asarray(b, np.int64) for b in rows["bins"]], rows["toxic"].to_numpy(np.float64)
+    ridge, decay, step = choose_settings(texts, toxic)
+    return FactorizationMachine().fit(texts, toxic, share, ridge=ridge, decay=decay, step=step)
 
 
 def toxicity(text: Column | str, model: FactorizationMachine) -> Column:

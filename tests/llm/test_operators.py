@@ -176,6 +176,19 @@ def test_toxic_words_are_learnt(spark):
     assert all((r.p >= 0.5) == (r.doc_id % 4 == 0) for r in rows)
 
 
+def test_toxic_pairs_are_learnt(spark):
+    """Two invented words, each as common in toxic as in clean texts, decide the label together."""
+    rng = random.Random(6)
+    texts = []
+    for i in range(1200):
+        words = [f"w{rng.randrange(300)}" for _ in range(30)] + ["grolk"] * (i % 4 in (0, 1)) + ["vimmer"] * (i % 4 in (0, 2))
+        texts.append((i, " ".join(rng.sample(words, len(words))), int(i % 4 in (0, 3))))
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.drop("toxic"), documents.where("doc_id < 900").select("doc_id", "toxic"))
+    rows = documents.where("doc_id >= 900").select("toxic", toxicity.toxicity("text", model).alias("p")).collect()
+    assert sum((r.p >= 0.5) == r.toxic for r in rows) > 0.9 * len(rows)
+
+
 def test_languages(spark):
     rng = random.Random(4)
     rows = [(i, made_text(rng, 30, WORDS[:6] if i % 2 else WORDS[6:]), ["even", "odd"][i % 2]) for i in range(120)]
