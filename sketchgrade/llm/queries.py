@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchgrade.llm import (decontaminate, language, line_dedup, mixture, quality, simhash, suffix_tree,
-                             toxicity)
+from sketchgrade.llm import (decontaminate, language, line_dedup, mixture, quality, ranking, simhash,
+                             suffix_tree, toxicity)
 from sketchgrade.session import checkpoint_root
 from sketchgrade.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of documents that repeat an earlier line, exactly or nearly."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents")).drop("row")
+
+
+def documents_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranking.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -41,11 +41,11 @@ class WordHasher:
     once; the inverse multiplier shifts it to the word's own start.
     """
 
-    def __init__(self, separators: bytes = b" \t\n\v\f\r", prefix: int | None = None) -> None:
+    def __init__(self, separators: bytes = b" \t\n\v\f\r", prefix: int | None = None, fold_case: bool = True) -> None:
         """``separators``: bytes between words; ``prefix``: hash so many bytes of a word at most."""
         self.prefix = prefix
         lower = np.arange(256)
-        lower[65:91] += 32
+        lower[65:91] += 32 * fold_case
         self.values = mix(np.arange(1, 257, dtype=np.uint64))[lower]
         self.space = np.zeros(256, bool)
         self.space[list(separators)] = True
