@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchgrade.llm import (decontaminate, language, line_dedup, mixture, quality, ranking, simhash,
-                             suffix_tree, toxicity)
+from sketchgrade.llm import (decontaminate, language, line_dedup, mixture, quality, ranking,
+                             repeated_text, simhash, suffix_tree, toxicity)
 from sketchgrade.session import checkpoint_root
 from sketchgrade.sources.tables import read_table
 
@@ -75,3 +75,11 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return ranking.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes that occur more than once, and a digest of the rest."""
+    cut = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
