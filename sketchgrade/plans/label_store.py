@@ -1,13 +1,11 @@
 """A label store that keeps each rater's newest readable record per account.
 
-The store is a folder of versions (``version=<n>``), each a full table
-keyed by (task, user_business_key, reviewed_by).  Merging a batch reads
-the newest version, keeps per key the record with the latest
-``created_at`` (the larger annotation_id on a tie) and writes the next
-version.  The choice per key is an aggregate (``max_by``), which combines
-map-side, so an account with very many records is not gathered in one
-task.  A batch that changes nothing writes nothing, so replaying a merged
-export is a no-op.
+The store is a :class:`~sketchgrade.sources.bucket_store.BucketStore` keyed by
+(task, user_business_key, reviewed_by).  Merging an export keeps per key the
+record with the latest ``created_at`` (the larger annotation_id on a tie) and
+rewrites only the buckets that change, so replaying a merged export is a
+no-op.  The choice per key is an aggregate (``max_by``), which combines
+map-side, so an account with very many records is not gathered in one task.
 """
 
 from __future__ import annotations
@@ -17,10 +15,13 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources import annotations as A
+from ..sources.bucket_store import BucketStore
 from ..sources.tables import annotations as read_annotations
 
 KEY = ["task", "user_business_key", "reviewed_by"]
 COLUMNS = ["task", "user_business_key", "reviewed_by", "annotation_id", "label_json", "agreement", "created_at"]
+SCHEMA = ("task string, user_business_key string, reviewed_by string, annotation_id bigint, label_json string, "
+          "agreement double, created_at timestamp")
 
 
 def store_rows(records: DataFrame) -> DataFrame:
@@ -35,41 +36,13 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    versions = _versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{store}/version={versions[-1]}").select(*COLUMNS)
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    return BucketStore(spark, store, SCHEMA, KEY).read()
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> int:
-    """Merge one export batch into the store; return the version now current."""
-    versions = _versions(spark, store)
-    current = read_store(spark, store)
-    rows = store_rows(batch)
-    merged = newest_per_key(rows if current is None else current.unionByName(rows))
-    if current is not None:
-        changed = merged.exceptAll(current).limit(1).count() + current.exceptAll(merged).limit(1).count()
-        if changed == 0:
-            return versions[-1]
-    nxt = (versions[-1] + 1) if versions else 0
-    merged.write.mode("overwrite").parquet(f"{store}/version={nxt}")
-    return nxt
+    """Merge one export batch into the store; return the number of the merge it now shows."""
+    return BucketStore(spark, store, SCHEMA, KEY).merge(store_rows(batch), newest_per_key)
 
 
 def label_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

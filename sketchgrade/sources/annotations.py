@@ -3,8 +3,7 @@
 A record's ``label_json`` is either a JSON object from rubric item to
 verdict, the JSON string ``"Skip"``, or (rarely) truncated text that is not
 JSON at all.  :func:`parse_records` classifies every record without a
-Python UDF: ``from_json`` gives the answer map for objects and
-``get_json_object`` tells any valid JSON value from broken text.
+Python UDF.  Of a key that an answer object repeats, the last value counts.
 """
 
 from __future__ import annotations
@@ -44,19 +43,27 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["annotation_id"])
 
 
+def _last_values(answers: Column) -> Column:
+    """A map parsed from JSON, with the last value of each repeated key."""
+    keys = F.map_keys(answers)
+    last = F.filter(F.map_entries(answers), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e.key))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(answers)
+
+
 def parse_records(df: DataFrame) -> DataFrame:
     """Add ``answers``, ``is_object``, ``is_skip``, ``is_valid`` and the keys."""
     raw = F.col("label_json")
     answers = F.from_json(raw, ANSWER_MAP)
     trimmed = F.ltrim(raw)
-    # as the only element of an array, text is one JSON value and nothing more
-    element = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    any_json = F.coalesce(F.size(element) == 1, F.lit(False))
+    # followed by a 0 in an array, text is one JSON value and nothing more
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), raw, F.lit(",0]")), "array<string>", strict)
+    any_json = F.coalesce(F.size(elements) == 2, F.lit(False))
     is_object = answers.isNotNull() & trimmed.startswith("{") & any_json
     is_skip = trimmed.startswith('"') & any_json & (F.get_json_object(raw, "$") == "Skip")
     return df.select(
         "*",
-        F.when(is_object, answers).alias("answers"),
+        F.when(is_object, _last_values(answers)).alias("answers"),
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
         F.coalesce(is_skip, F.lit(False)).alias("is_skip"),
         F.coalesce(is_object | any_json, F.lit(False)).alias("is_valid"),

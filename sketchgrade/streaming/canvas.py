@@ -1,21 +1,18 @@
 """Continuous canvas jobs with Structured Streaming.
 
 All three jobs read the canvas log as a file stream and keep their
-progress (source offsets and operator state) in a checkpoint folder, so a
-stopped job restarts where it left off.  Results are written by
-``foreachBatch`` into partitions named by batch id: a batch that is
-replayed after a failure overwrites its own partition, which makes the
-sinks idempotent.  Small ``read_*`` functions turn those partitions into
+progress in a checkpoint folder, so a stopped job restarts where it left off.
+Results are written by ``foreachBatch``, and a batch that is replayed after a
+failure changes nothing twice: stores know the last batch they merged, and
+folders named by batch id are written anew.  Small ``read_*`` functions give
 the current result.
 
-* Latest submission: redelivered events are dropped by their id and arrival
-  time (a redelivery repeats both).  The ids seen stay in the operator
-  state, spread over its partitions, because files may arrive in any order:
-  a watermark would discard rows older than the newest file.  A streaming aggregation keeps each submission's end time and row count
-  in state.  Every batch appends the submissions it changed; the newest
-  version of each submission wins on read.
-* Daily active students: redeliveries are dropped the same way; every
-  batch appends per (day, account) event counts, and rows with an
+* Latest submission: redelivered events are told by an index of accepted
+  events (:mod:`.seen`), so no ids stay in operator state and files may
+  arrive in any order.  Every batch merges the end time and number of events
+  of its submissions into a store that rewrites only the buckets it touches.
+* Daily active students: redeliveries are dropped the same way; every batch
+  merges per (day, account) event counts into such a store, and rows with an
   unparsable time, or arriving more than a week after their day, go to a
   quarantine folder.
 * System scores: every batch appends its object rows, partitioned by a
@@ -35,7 +32,10 @@ from ..functions.timeparse import parse_client_time, utc_date
 from ..operators import geometry as G
 from ..plans import system
 from ..session import scratch_path
+from ..sources.bucket_store import BucketStore
+from ..sources.files import Files
 from ..sources.tables import table_path
+from .seen import SeenEvents
 
 USER, SUB = G.USER, G.SUB
 PREFIX = "body_result_extensions_"
@@ -43,13 +43,6 @@ LATE_DAYS = 7
 ACCOUNT_BUCKETS = 64
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
 def canvas_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The canvas log as a stream of parquet files.
 
@@ -60,23 +53,12 @@ def canvas_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, source):
+    if Files(spark).is_file(source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
-def _dedup(stream: DataFrame) -> DataFrame:
-    """Each event once, however late a copy or its file arrives."""
-    return stream.dropDuplicates(["event_id", "stored_at"])
-
-
-def _versioned_writer(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-    return write
-
-
 def _read_parts(spark: SparkSession, root: str) -> DataFrame | None:
     """All batches written under ``root``; None before the first one.  A store that cannot be read raises."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*")
@@ -94,6 +76,10 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 # ---------------------------------------------------------------- latest submission
 
+def _submissions(spark: SparkSession, store: str) -> BucketStore:
+    return BucketStore(spark, store, f"{USER} string, {SUB} string, end_time timestamp, n_rows bigint", [USER, SUB])
+
+
 def start_latest_submission(spark: SparkSession, source: str, store: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, once: bool = True,
                             wait: bool = True) -> StreamingQuery:
@@ -101,22 +87,23 @@ def start_latest_submission(spark: SparkSession, source: str, store: str, checkp
     s = canvas_stream(spark, source, max_files_per_trigger)
     rows = s.where((F.col(PREFIX + "panel") == "right") & F.col("body_actor_account_name").isNotNull()).select(
         "event_id", "stored_at", F.col("body_actor_account_name").alias(USER),
-        F.col(PREFIX + "submission_id").alias(SUB), parse_client_time("request_time").alias("ts"))
-    agg = (_dedup(rows.where(F.col("ts").isNotNull()))
-           .groupBy(USER, SUB).agg(F.max("ts").alias("end_time"), F.count("*").alias("n_rows")))
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_versioned_writer(store))
-              .option("checkpointLocation", checkpoint))
+        F.col(PREFIX + "submission_id").alias(SUB), parse_client_time("request_time").alias("ts")).where(F.col("ts").isNotNull())
+    seen = SeenEvents(spark, f"{store}/events", f"event_id bigint, stored_at timestamp, {USER} string, {SUB} string, ts timestamp")
+    table = _submissions(spark, f"{store}/submissions")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ends = seen.accept(batch, batch_id).groupBy(USER, SUB).agg(F.max("ts").alias("end_time"), F.count("*").alias("n_rows"))
+        table.merge(ends, lambda both: both.groupBy(USER, SUB).agg(
+            F.max("end_time").alias("end_time"), F.sum("n_rows").alias("n_rows")), batch_id)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return _run(writer.start(), wait and once)
 
 
 def read_latest_submission(spark: SparkSession, store: str) -> DataFrame:
-    """Current latest submissions: newest version per submission, then latest per account."""
-    parts = _read_parts(spark, store)
-    if parts is None:
-        return spark.createDataFrame([], f"{USER} string, {SUB} string, end_time timestamp, n_rows bigint")
-    current = parts.groupBy(USER, SUB).agg(F.max_by(F.struct("end_time", "n_rows"), "batch_id").alias("v"))
-    subs = current.select(USER, SUB, "v.end_time", F.col("v.n_rows").cast("long").alias("n_rows"))
+    """Current latest submissions per account, from the newest state of every submission."""
+    subs = _submissions(spark, f"{store}/submissions").read()
     best = subs.groupBy(F.col(USER).alias("__u")).agg(F.max("end_time").alias("__best"))
     cond = (F.col(USER) == F.col("__u")) & (F.col("end_time") == F.col("__best"))
     return subs.join(best, cond, "left_semi")
@@ -131,20 +118,27 @@ def stream_latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily active students
 
+def _daily_counts(spark: SparkSession, store: str) -> BucketStore:
+    return BucketStore(spark, f"{store}/counts", "day date, account string, n_events bigint", ["day", "account"])
+
+
 def start_daily_active(spark: SparkSession, source: str, store: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, once: bool = True,
                        wait: bool = True) -> StreamingQuery:
-    """Per-batch (day, account) event counts, with a quarantine for unusable rows."""
+    """Maintain event counts per day and account, with a quarantine for unusable rows."""
     s = canvas_stream(spark, source, max_files_per_trigger)
-    rows = _dedup(s.select("event_id", "stored_at", F.col("body_actor_account_name").alias("account"),
-                           "request_time", parse_client_time("request_time").alias("ts")))
+    rows = s.select("event_id", "stored_at", F.col("body_actor_account_name").alias("account"),
+                    "request_time", parse_client_time("request_time").alias("ts"))
+    seen = SeenEvents(spark, f"{store}/events", "event_id bigint, stored_at timestamp, account string, request_time string, ts timestamp")
+    counts = _daily_counts(spark, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = seen.accept(batch, batch_id)
         day = utc_date("ts")
         usable = F.col("ts").isNotNull() & (utc_date("stored_at") <= F.date_add(day, LATE_DAYS))
         marked = batch.withColumn("__ok", F.coalesce(usable, F.lit(False)))
         good = marked.where("__ok").groupBy(day.alias("day"), "account").agg(F.count("*").alias("n_events"))
-        good.write.mode("overwrite").parquet(f"{store}/counts/batch_id={batch_id}")
+        counts.merge(good, lambda both: both.groupBy("day", "account").agg(F.sum("n_events").alias("n_events")), batch_id)
         bad = marked.where(~F.col("__ok")).select("event_id", "account", "request_time", "stored_at")
         bad.write.mode("overwrite").parquet(f"{store}/quarantine/batch_id={batch_id}")
 
@@ -154,11 +148,8 @@ def start_daily_active(spark: SparkSession, source: str, store: str, checkpoint:
 
 
 def read_daily_active(spark: SparkSession, store: str) -> DataFrame:
-    parts = _read_parts(spark, f"{store}/counts")
-    if parts is None:
-        return spark.createDataFrame([], "day date, n_events bigint, n_students bigint")
-    return parts.groupBy("day").agg(F.sum("n_events").cast("long").alias("n_events"),
-                                    F.count_distinct("account").cast("long").alias("n_students"))
+    return _daily_counts(spark, store).read().groupBy("day").agg(F.sum("n_events").cast("long").alias("n_events"),
+                                                             F.count_distinct("account").cast("long").alias("n_students"))
 
 
 def stream_daily_active_students(spark: SparkSession, data_dir: str) -> DataFrame:

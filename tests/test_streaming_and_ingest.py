@@ -1,5 +1,6 @@
 """Streaming restarts, ingest re-runs, the label store and label parsing."""
 
+import os
 import re
 import tempfile
 
@@ -11,6 +12,7 @@ from sketchgrade.operators import geometry as G
 from sketchgrade.operators.cleaning import normalize_headers
 from sketchgrade.plans import ingest, label_store, labels, system
 from sketchgrade.sources import annotations as A
+from sketchgrade.sources.bucket_store import BucketStore
 from sketchgrade.streaming import canvas as S
 
 P = "body_result_extensions_"
@@ -56,6 +58,56 @@ def test_stream_restarts_without_double_counting(spark, arrivals, sf001):
     assert scores == sorted(system.deflection_verdicts(G.latest_objects(full)).collect())
 
 
+def test_files_may_arrive_in_any_order(spark, arrivals, sf001):
+    """The newest file first, then one that repeats half of it, then the oldest."""
+    _, parts = arrivals
+    folder, root = (tempfile.mkdtemp(prefix="sketchgrade-order-") for _ in range(2))
+    again = parts[2].where("event_id % 2 = 0").unionByName(parts[1])
+    for i, part in enumerate([parts[2], again, parts[0]]):
+        part.write.parquet(f"{folder}/part={i}")
+        S.start_latest_submission(spark, folder, f"{root}/store", f"{root}/ckpt")
+    full = spark.read.parquet(f"{sf001}/canvas_events.parquet")
+    assert sorted(S.read_latest_submission(spark, f"{root}/store").collect()) == sorted(_expected_latest(full).collect())
+    state = f"{root}/ckpt/state"
+    assert not os.path.exists(state)  # no ids are kept in operator state
+
+
+def _total(both):
+    return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def test_bucket_store_rewrites_only_touched_buckets(spark):
+    root = tempfile.mkdtemp(prefix="sketchgrade-buckets-")
+    store = BucketStore(spark, root, "k bigint, n bigint", ["k"], buckets=8)
+    assert store.read().count() == 0
+    store.merge(spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("n")), _total, batch=0)
+    before = store.pointer()
+    one = spark.createDataFrame([(5, 10)], "k int, n int")
+    store.merge(one, _total, batch=1)
+    after = store.pointer()
+    assert sum(before["folders"][b] != after["folders"][b] for b in before["folders"]) == 1
+    store.merge(one, _total, batch=1)  # replayed after a restart
+    assert {r.k: r.n for r in store.read().collect()} == {k: 11 if k == 5 else 1 for k in range(100)}
+
+
+def test_bucket_store_survives_a_crash_before_its_pointer(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="sketchgrade-buckets-")
+    store = BucketStore(spark, root, "k bigint, n bigint", ["k"], buckets=4)
+    rows = spark.range(20).select(F.col("id").alias("k"), F.lit(1).alias("n"))
+    store.merge(rows, _total, batch=0)
+
+    def fail(path, text):
+        raise OSError("stopped")
+    with monkeypatch.context() as patched:
+        patched.setattr(store.files, "publish", fail)
+        with pytest.raises(OSError):
+            store.merge(rows, _total, batch=1)
+    restarted = BucketStore(spark, root, "k bigint, n bigint", ["k"])
+    assert restarted.read().agg(F.sum("n")).first()[0] == 20
+    restarted.merge(rows, _total, batch=1)
+    assert restarted.read().agg(F.sum("n")).first()[0] == 40
+
+
 def test_canvas_ingest_is_idempotent(spark, sf001):
     out = tempfile.mkdtemp(prefix="sketchgrade-ingest-")
     first = sorted(ingest.ingest_canvas(spark, sf001, out).collect())
@@ -102,6 +154,25 @@ def test_record_parsing(records):
     assert parsed[5].user_business_key is None and parsed[5].activity_business_key == "nokey.png"
 
 
+# Label texts made up for the test: (text, valid, an answer object).
+TEXTS = [
+    ('{"a": "x"}', True, True), (' {"a": "x", "b": null} ', True, True), ("{}", True, True), ('"Skip"', True, False),
+    ("17", True, False), ("null", True, False), ('["a"]', True, False), ('{"a": "x"}]', False, False), ('{"a": NaN}', False, False),
+    ("NaN", False, False), ("{'a': 'x'}", False, False), ('{"a": "x"', False, False), ("", False, False), ('"a", "b"', False, False),
+    ('{"a": "x", "a": "y"}', True, True),
+]
+
+
+def test_only_json_is_valid(spark):
+    rows = [(i, "impacts", f"a1_u{i}.png", text, 1.0, "r", "2019-07-01 00:00:00") for i, (text, _, _) in enumerate(TEXTS)]
+    records = spark.createDataFrame(rows, SCHEMA)
+    parsed = {r.annotation_id: (r.label_json, r.is_valid, r.is_object) for r in A.parse_records(records).collect()}
+    assert [parsed[i] for i in range(len(TEXTS))] == TEXTS
+    kept = {r.external_id: r.item_answers for r in labels.label_answers(records).collect()}
+    assert kept["a1_u14.png"] == {"a": "y"}  # the last value of a repeated key
+    assert len(kept) == 5 and labels.unreadable_records(records).count() == sum(not valid for _, valid, _ in TEXTS)
+
+
 def test_impact_labels(records):
     rows = labels.impact_label_rows(records).collect()
     assert len(rows) == 5
