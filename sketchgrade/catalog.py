@@ -71,6 +71,8 @@ JOBS = {
     "attempt_progress": progress.attempt_progress,
     "rater_pair_kappa": progress.rater_pair_kappa,
     "model_reports": study.model_reports,
+    "fitted_model_rules": study.fitted_model_rules,
+    "model_feature_use": study.model_feature_use,
     "stored_model_scores": study.stored_model_scores,
     "daily_activity": audits.daily_activity,
     "approx_daily_students": audits.approx_daily_students,

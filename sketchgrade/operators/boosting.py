@@ -39,6 +39,8 @@ FOLDS = 5
 CUTS = 31
 # Training rows that a node stands for at least, by weight.
 LEAST_WEIGHT = 10
+# Patterns that a task reads, about.
+PATTERNS = 20_000
 
 
 @dataclass
@@ -227,6 +229,7 @@ class _Patterns:
         part = F.pmod(F.xxhash64(*rows.columns), F.lit(FOLDS)) == 0
         self.table = (rows.select(encoder.codes().alias("codes"), index.alias("labels"), part.alias("judges"))
                       .groupBy("codes", "labels", "judges").agg(F.count("*").alias("n")).persist())
+        self.parts = 1 + self.table.count() // PATTERNS
 
     def _gathered(self, read, schema: str, keys: list[str]) -> np.ndarray:
         """Sum what ``read`` yields for blocks of patterns."""
@@ -238,7 +241,7 @@ class _Patterns:
                 judges, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
                 yield from read(_matrix(batch.column(0), width), labels, judges, n.astype(float))
 
-        rows = self.table.mapInArrow(tasks, schema)
+        rows = self.table.coalesce(self.parts).mapInArrow(tasks, schema)
         return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys]).toPandas().to_numpy()
 
     def grow(self, past: list[list[tuple[Tree, float]]], depth: int, fitted_only: bool) -> list[Tree]:

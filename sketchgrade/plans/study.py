@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
@@ -210,6 +210,84 @@ def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with(spark, data_dir, path)
 
 
+# ---------------------------------------------------------------- what models have learned
+
+CONDITIONS = "array<struct<feature: string, values: array<string>, above: double, up_to: double, missing: boolean>>"
+RULES = f"task string, item string, round int, rule int, conditions {CONDITIONS}, verdict string, vote double, n_train bigint"
+
+
+def _task_rules(spark: SparkSession, task: Task, split: DataFrame, models: dict[str, B.BoostedTreesModel]) -> DataFrame:
+    """The rules of a task's models; values outside all levels are listed where they pass."""
+    unknown = {}
+    if task.levels:
+        unknown = split.agg(*[F.sort_array(F.collect_set(F.when(~F.col(f).isin(task.levels[f]), F.col(f)))).alias(f)
+                              for f in task.features]).first().asDict()
+    rows = []
+    for item, model in models.items():
+        for rule in model.rules():
+            for condition in rule["conditions"]:
+                if condition["missing"] and condition["values"] is not None:
+                    condition["values"] += unknown[condition["feature"]]
+            rows.append({"task": task.name, "item": item} | rule)
+    return spark.createDataFrame(rows, RULES)
+
+
+def with_rules_met(work: DataFrame, features: list[str], rules: DataFrame) -> DataFrame:
+    """Each row of ``work`` once per item of ``rules``, with the rules it meets as ``met``."""
+    values = F.create_map(*[x for f in features for x in (F.lit(f), F.col(f).cast("string"))])
+    numbers = F.create_map(*[x for f in features for x in (F.lit(f), F.expr(f"try_cast(`{f}` as double)"))])
+    per_item = rules.groupBy("item").agg(F.collect_list(F.struct("round", "rule", "conditions", "verdict", "vote")).alias("rules"))
+    items = [r[0] for r in rules.select("item").distinct().collect()]
+    rows = (work.withColumns({"__values": values, "__numbers": numbers, "item": F.explode(F.array(*map(F.lit, items)))})
+            .join(F.broadcast(per_item), "item"))
+    passes = F.expr("""filter(rules, r -> forall(r.conditions, c -> CASE
+        WHEN __values[c.feature] IS NULL THEN c.missing
+        WHEN c.values IS NOT NULL THEN array_contains(c.values, __values[c.feature])
+        ELSE coalesce(__numbers[c.feature] > c.above, true) AND coalesce(__numbers[c.feature] <= c.up_to, true) END))""")
+    return rows.withColumn("met", passes).drop("__values", "__numbers", "rules")
+
+
+def verdict_by_rules(classes: list[str]) -> Column:
+    """The class with most votes among the rules ``met``."""
+    votes = [F.expr(f"aggregate(filter(met, r -> r.verdict = '{c}'), 0D, (total, r) -> total + r.vote)") for c in classes]
+    return F.element_at(F.array(*map(F.lit, classes)), F.array_position(F.array(*votes), F.greatest(*votes)).cast("int"))
+
+
+def fitted_model_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every model has learned, as rules with conditions, verdict, vote and the training rows they rest on.
+
+    Fails if the rules do not give the model's own verdict on every held-out row.
+    """
+    def run(task: Task) -> DataFrame:
+        split = task.split(spark, data_dir)
+        models = task.fit(split)
+        rules = _task_rules(spark, task, split, models)
+        own = B.predict_items(split.where("set = 'test'"), models)
+        judged = with_rules_met(own, task.features, rules).withColumn(
+            "model", F.coalesce(*[F.when(F.col("item") == item, F.col(f"model_{item}")) for item in models]))
+        wrong = judged.where(~verdict_by_rules(task.classes).eqNullSafe(F.col("model")) | (
+            F.size(F.array_distinct(F.transform("met", lambda r: r["round"]))) != F.size("met"))).count()
+        if wrong:
+            raise RuntimeError(f"{wrong} verdicts of the {task.name} rules differ from the models'")
+        return rules
+
+    return reduce(DataFrame.union, _each_task(run))
+
+
+def model_feature_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many training rows each feature helps to decide an item's verdict."""
+    def run(task: Task) -> DataFrame:
+        split = task.split(spark, data_dir)
+        rules = _task_rules(spark, task, split, task.fit(split))
+        label = F.coalesce(*[F.when(F.col("item") == item, F.col(name)) for item, (_, name) in task.items.items()])
+        met = with_rules_met(split.where("set = 'train'"), task.features, rules).where(label.isin(task.classes))
+        used = F.expr("array_distinct(flatten(transform(met, r -> transform(r.conditions, c -> c.feature))))")
+        return (met.select("item", F.explode(used).alias("feature")).groupBy("item", "feature").agg(F.count("*").alias("n_train"))
+                .select(F.lit(task.name).alias("task"), "item", "feature", "n_train"))
+
+    return reduce(DataFrame.union, _each_task(run))
+
+
 # ---------------------------------------------------------------- all models
 
 _TRAINING_SCHEMA = Ty.StructType([

@@ -120,3 +120,31 @@ def test_all_work_gets_verdicts(spark, odd):
     assert count == {"molecule": 4 * spark.read.parquet(f"{odd}/molecule_events.parquet").count(),
                      "impacts": 8 * impacts.latest_saves(spark, odd).count(),
                      "system": system.canvas_latest_submission(spark, odd).count()}
+
+
+def test_rules_describe_the_models(spark, odd):
+    """Every graded row meets one rule per round; the rules' row counts and verdicts are the models'."""
+    from sketchgrade.plans import study
+    rules = study.fitted_model_rules(spark, odd)  # compares verdicts on held-out rows itself
+    counts = rules.groupBy("task", "item", "round").agg(F.sum("n_train").alias("n")).collect()
+    assert {r.task for r in counts} == {"molecule", "impacts", "system"}
+    for task in study.TASKS:
+        split = task.split(spark, odd)
+        train = split.where("set = 'train'")
+        for item, (_, label) in task.items.items():
+            n = train.where(F.col(label).isin(task.classes)).count()
+            assert {r.n for r in counts if (r.task, r["item"]) == (task.name, item)} <= {n}
+    use = study.model_feature_use(spark, odd).collect()
+    assert use and all(r.n_train > 0 for r in use)
+
+
+def test_numeric_rules(spark):
+    rows = [(float(x) if x % 7 else None, "accept" if x > 50 or x % 7 == 0 else "reject") for x in range(100)] * 5
+    df = spark.createDataFrame(rows, "x double, label string")
+    model = BoostedTrees(["x"], "label", ["accept", "reject"], trials=2, categorical=False).fit(df)
+    for r in model.transform(df).distinct().collect():
+        met = [rule for rule in model.rules() if all(
+            c["missing"] if r.x is None else (c["above"] is None or r.x > c["above"]) and (c["up_to"] is None or r.x <= c["up_to"])
+            for c in rule["conditions"])]
+        assert len(met) == len(model.trees)
+        assert max(met, key=lambda rule: rule["vote"])["verdict"] == r.predicted
