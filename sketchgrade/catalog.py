@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import audits, impacts, ingest, label_store, labels, molecule, profiles, progress, study, system
+from .plans import audits, impacts, ingest, label_store, labels, molecule, profiles, progress, students, study, system
 from .streaming import canvas as streaming
 
 JOBS = {
@@ -71,6 +71,8 @@ JOBS = {
     "attempt_progress": progress.attempt_progress,
     "rater_pair_kappa": progress.rater_pair_kappa,
     "model_reports": study.model_reports,
+    "unseen_student_study": students.unseen_student_study,
+    "rule_agreement_uncertainty": students.rule_agreement_uncertainty,
     "fitted_model_rules": study.fitted_model_rules,
     "model_feature_use": study.model_feature_use,
     "stored_model_scores": study.stored_model_scores,

@@ -244,11 +244,11 @@ class _Patterns:
         rows = self.table.coalesce(self.parts).mapInArrow(tasks, schema)
         return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys]).toPandas().to_numpy()
 
-    def grow(self, past: list[list[tuple[Tree, float]]], depth: int, fitted_only: bool) -> list[Tree]:
-        """One more tree per label, fitted to rows weighted by what the ``past`` trees got wrong."""
+    def grow(self, past: list[list[tuple[Tree, float]]], depths: list[int], fitted_only: bool) -> list[Tree]:
+        """One more tree per label, of its depth, fitted to rows weighted by what the ``past`` trees got wrong."""
         width, bins, k = len(self.encoder.features), self.encoder.bins, self.classes
-        trees, open_nodes = [Tree() for _ in past], [[0] for _ in past]
-        for level in range(depth):
+        trees, open_nodes = [Tree() for _ in past], [[0] * (depth > 0) for depth in depths]
+        for level in range(max(depths)):
             def read(codes: np.ndarray, labels: np.ndarray, judges: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
                 for i, (tree, before, nodes) in enumerate(zip(trees, past, open_nodes)):
                     node = tree.nodes(codes)
@@ -282,32 +282,35 @@ class _Patterns:
                         feature, left = split
                         sides = np.stack([left, ~left])
                         tree.add(node, feature, left, np.einsum("sb,bk->sk", sides, weights[feature]), sides @ rows[feature].sum(axis=1))
-                        open_nodes[i] += [tree.below[node], tree.below[node] + 1]
+                        open_nodes[i] += [tree.below[node], tree.below[node] + 1] * (level + 1 < depths[i])
             if not any(open_nodes):
                 break
         return trees
 
-    def depth(self, labels: int) -> int:
-        """The depth of single trees, fitted without a part of the rows, that misjudges the fewest labels of that part."""
-        trees = self.grow([[] for _ in range(labels)], max(DEPTHS), True)
+    def depths(self, groups: list) -> list[int]:
+        """Per label, the depth of single trees, fitted without a part of the rows, that misjudges the fewest labels of that part.
+
+        Labels of one of ``groups`` share a depth.
+        """
+        trees = self.grow([[] for _ in groups], [max(DEPTHS)] * len(groups), True)
+        cells = [(i, d) for i in range(len(groups)) for d in DEPTHS]
 
         def read(codes: np.ndarray, labels: np.ndarray, judges: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-            missed = [sum((n * judges)[(labels[:, i] >= 0) & (tree.classes()[tree.nodes(codes, d)] != labels[:, i])].sum()
-                          for i, tree in enumerate(trees)) for d in DEPTHS]
-            yield pa.RecordBatch.from_arrays([pa.array(DEPTHS, pa.int64()), pa.array(missed, pa.float64())], ["depth", "missed"])
+            missed = [(n * judges)[(labels[:, i] >= 0) & (trees[i].classes()[trees[i].nodes(codes, d)] != labels[:, i])].sum() for i, d in cells]
+            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in zip(*cells)), pa.array(missed, pa.float64())], ["item", "depth", "missed"])
 
-        errors = {int(depth): missed for depth, missed in self._gathered(read, "depth bigint, missed double", ["depth"])}
-        return min(DEPTHS, key=lambda d: (errors.get(d, 0), d))
+        errors = {group: dict.fromkeys(DEPTHS, 0.0) for group in groups}
+        for item, depth, missed in self._gathered(read, "item bigint, depth bigint, missed double", ["item", "depth"]):
+            errors[groups[int(item)]][int(depth)] += missed
+        return [min(DEPTHS, key=lambda d: (errors[group][d], d)) for group in groups]
 
 
-def _boosted(patterns: _Patterns, items: int, classes: list[str], trials: int, depth: int | None) -> list[BoostedTreesModel]:
+def _boosted(patterns: _Patterns, classes: list[str], trials: int, depths: list[int]) -> list[BoostedTreesModel]:
     k = len(classes)
-    models = [BoostedTreesModel(classes, patterns.encoder) for _ in range(items)]
-    depth = depth or patterns.depth(items)
-    growing = list(range(items))
+    models = [BoostedTreesModel(classes, patterns.encoder) for _ in depths]
+    growing = list(range(len(depths)))
     for _ in range(trials):
-        past = [models[i].trees if i in growing else None for i in range(items)]
-        trees = patterns.grow([p or [] for p in past], depth, False)
+        trees = patterns.grow([m.trees for m in models], [d if i in growing else 0 for i, d in enumerate(depths)], False)
         for i in list(growing):
             tree, model = trees[i], models[i]
             leaves = np.array([tree.weights[leaf] for leaf in tree.leaves()])
@@ -348,16 +351,19 @@ def fit_encoder(train: DataFrame, features: Sequence[str], categorical: bool = T
 
 
 def fit_items(train: DataFrame, labels: dict[str, str], features: Sequence[str], classes: Sequence[str],
-              trials: int = 3, levels: dict[str, list[str]] | None = None) -> dict[str, BoostedTreesModel]:
+              trials: int = 3, levels: dict[str, list[str]] | None = None, groups: dict[str, object] | None = None) -> dict[str, BoostedTreesModel]:
     """One model per item of ``labels`` (item to label column), over the same features.
 
+    Items of one of ``groups`` (all, if not given) share the tree depth that
+    does best on a part of their training rows.
+
     Features are numbers unless ``levels`` names their categories.  Rows
     without a label of ``classes`` are left out; an item without any has no
     trees and always gets the first class.
     """
     encoder = fit_encoder(train, features, levels is not None, levels)
     patterns = _Patterns(train, encoder, list(labels.values()), list(classes))
-    models = _boosted(patterns, len(labels), list(classes), trials, None)
+    models = _boosted(patterns, list(classes), trials, patterns.depths([groups[item] if groups else 0 for item in labels]))
     patterns.table.unpersist()
     return dict(zip(labels, models))
 
@@ -372,7 +378,7 @@ class BoostedTrees:
 
     def fit(self, train: DataFrame) -> BoostedTreesModel:
         patterns = _Patterns(train, fit_encoder(train, self.features, self.categorical), [self.label], self.classes)
-        model = _boosted(patterns, 1, self.classes, self.trials, self.max_depth)[0]
+        model = _boosted(patterns, self.classes, self.trials, [self.max_depth])[0]
         patterns.table.unpersist()
         return model
 
