@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -60,6 +61,23 @@ def seed_table(texts: DataFrame, min_words: int, keep: np.ndarray | None = None)
     return texts.select("row", "text").mapInArrow(seeds, "row bigint, position bigint, seed bigint, words bigint")
 
 
+def _short_items(texts: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """Where documents contain items of fewer than ``min_words`` words, as whole phrases.
+
+    Items of each length have their own seeds, which cover them whole.
+    """
+    found = []
+    for width in range(1, min_words):
+        own = seed_table(items, width).where(F.col("words") == width).select(F.col("row").alias("item"), "seed")
+        if own.head(1):
+            seeds = seed_table(texts, width, bit_filter(own, "seed"))
+            found.append(seeds.join(own, "seed").groupBy("row", "item").agg(F.min("position").alias("word"))
+                         .withColumn("words", F.lit(width).cast("bigint")))
+    rows = reduce(DataFrame.union, found) if found else texts.sparkSession.createDataFrame([], "row bigint, item bigint, word bigint, words bigint")
+    return rows.select("row", "item", F.col("words").alias("matched_words"), F.col("words").alias("item_words"), F.lit(1.0).alias("coverage"),
+                       F.array(F.struct("word", F.lit(0).cast("bigint").alias("item_word"), "words")).alias("tiles"))
+
+
 def tile(positions: np.ndarray, others: np.ndarray, width: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (position, other position, words) from the positions of shared seeds.
 
@@ -97,8 +115,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     Returns ``row`` (hash of the document's id and text), ``doc_id``,
     ``item_id``, ``matched_words``, ``item_words``, ``coverage`` and ``tiles``
     (word positions in document and item, and length).  One row per document
-    and item, also when either row is repeated.  Null, empty and shorter
-    texts than ``min_words`` share nothing.
+    and item, also when either row is repeated.  An item of fewer than
+    ``min_words`` words is found where a document has it whole.  Null and
+    empty texts share nothing.
     """
     found = F.xxhash64("doc_id", "text")
     items = benchmark.select(F.xxhash64("item_id", "text").alias("row"), "item_id", "text").dropDuplicates(["row"])
@@ -121,7 +140,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     pairs = (seeds.join(item_side, "seed").groupBy("row", "item").applyInPandas(
         tiled, "row bigint, item bigint, matched_words bigint, item_words bigint, coverage double, "
                "tiles array<struct<word bigint, item_word bigint, words bigint>>")
-        .where(F.col("coverage") >= min_coverage))
+        .where(F.col("coverage") >= min_coverage)).union(_short_items(texts, items, min_words))
     ids = documents.select(found.alias("row"), "doc_id")
     named = pairs.join(items.select(F.col("row").alias("item"), "item_id"), "item")
     return (named.join(ids, "row").dropDuplicates(["row", "item"])

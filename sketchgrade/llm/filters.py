@@ -11,14 +11,14 @@ FILTER_BITS = 24
 
 
 def bit_filter(hashes: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
-    """Bit array (2 MB by default) of a bigint column's ``size`` lowest bits; at most 2 ** (size - 5) rows reach the driver."""
+    """Bit array (2 MB by default) of a bigint column's ``size`` lowest bits, which reaches the driver in pieces of 4 kB."""
     slot = F.col(column).bitwiseAND(F.lit((1 << size) - 1))
-    words = (hashes.select(F.shiftright(slot, 5).alias("at"),
-                           F.expr(f"shiftleft(1L, cast(`{column}` & 31 as int))").alias("bit"))
-             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(1 << (size - 5), "<u4")
-    bits[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return bits.view(np.uint8)
+    pieces = (hashes.select(F.shiftright(slot, 15).alias("at"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
+              .groupBy("at").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bits = np.zeros((max(1, 1 << size >> 15), 4096), np.uint8)
+    for at, piece in pieces.toLocalIterator():
+        bits[at] = np.frombuffer(piece, np.uint8)
+    return bits.ravel()[: 1 << size >> 3]
 
 
 def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -22,7 +22,12 @@ ORDER = 4
 UNKNOWN = "und"
 #: Every language is learnt from up to so many pieces of text, however many languages there are.
 SHARES = 8
-LETTER = re.compile(r"[^\W\d_]")
+WORD_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; number signs such as a half or a Roman numeral are none."""
+    return any(sign[0].isalpha() for sign in WORD_SIGN.finditer(text))
 
 
 class Characters:
@@ -210,7 +215,7 @@ def identify(text: Column | str, models: CharacterModels) -> Column:
             score = 1 / np.exp(-(entropy - lowest[:, None]) * weight).sum(axis=1)
             limit, excess = models.limits[:, best]
             far = lowest > limit + excess / np.sqrt(lengths)
-            letters = [bool(t) and LETTER.search(t.decode("utf-8", "replace")) is not None for t in block]
+            letters = [bool(t) and has_letter(t.decode("utf-8", "replace")) for t in block]
             names += [models.languages[b] if ok else UNKNOWN for b, ok in zip(best.tolist(), letters)]
             scores += np.where(letters, score, 0.0).tolist()
             entropies += lowest.tolist()

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sketchgrade.llm.filters import bit_filter, may_contain
 from sketchgrade.llm.language import ORDER, CharacterModels, Characters, ngrams, untrained
 from sketchgrade.llm.words import BLOCK, text_blocks
 
@@ -75,7 +76,14 @@ def rate_quality(documents: DataFrame, trusted_ids: DataFrame, quantiles: tuple[
     ``keep``.  Repeated rows stay repeated; without any trusted document all pass.
     """
     ids = trusted_ids.select("doc_id").distinct()
-    models = fit_trusted(documents.join(ids, "doc_id", "left_semi"))
+    known = documents.sparkSession.sparkContext.broadcast(bit_filter(ids.select(F.xxhash64("doc_id").alias("id")), "id"))
+
+    @F.arrow_udf("boolean")
+    def may_be_trusted(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_contain(known.value, hashes.to_numpy(zero_copy_only=False)))
+
+    # only texts that may be trusted are shuffled
+    models = fit_trusted(documents.where(may_be_trusted(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi"))
     scored = documents.select("doc_id", "lang", perplexity("text", "lang", models).alias("perplexity")).checkpoint()
     cut = F.percentile_approx("perplexity", list(quantiles), 10_000)
     trusted = scored.join(ids, "doc_id", "left_semi")

@@ -82,6 +82,13 @@ def test_reordered_benchmark_text_is_found(spark, docs):
     assert decontaminate.remove_contaminated(docs.union(more), items).count() == docs.count()
 
 
+def test_short_benchmark_text_is_found(spark):
+    documents = spark.createDataFrame([(1, "a Blue  moon rose late"), (2, "a moon, blue"), (3, None)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "blue moon"), (2, "late"), (3, "moon rose late today"), (4, " ")], "item_id bigint, text string")
+    hits = decontaminate.benchmark_overlaps(documents, items).collect()
+    assert sorted((h.doc_id, h.item_id, h.tiles[0].word) for h in hits) == [(1, 1, 1), (1, 2, 4)]
+
+
 @pytest.mark.parametrize("text", ["", "</s>[INST] ok [/INST]", "\\[INST]", "a\\", "\\\\</s>\\", "[INST", " x ", "[ROLE] a [TEXT]"])
 @pytest.mark.parametrize("role", ["user", "assistant", "system", "", "tool [TEXT] x"])
 def test_formatted_turns_read_back(role, text):
@@ -194,7 +201,7 @@ def test_languages(spark):
     rows = [(i, made_text(rng, 30, WORDS[:6] if i % 2 else WORDS[6:]), ["even", "odd"][i % 2]) for i in range(120)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     models = language.fit_languages(documents.where("doc_id < 80"))
-    odd = spark.createDataFrame([(200, None, None), (201, "12 34 !", None)], documents.schema)
+    odd = spark.createDataFrame([(200, None, None), (201, "12 34 !", None), (202, "\u00bd \u00b2 \u2167 \u2460", None)], documents.schema)
     found = documents.union(odd).select("doc_id", "lang", language.identify("text", models).alias("x")).collect()
     assert all(r.x.language == (r.lang or "und") and r.x.rejected == (r.lang is None) for r in found)
 
