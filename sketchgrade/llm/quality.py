@@ -82,8 +82,8 @@ def rate_quality(documents: DataFrame, trusted_ids: DataFrame, quantiles: tuple[
     def may_be_trusted(hashes: pa.Array) -> pa.Array:
         return pa.array(may_contain(known.value, hashes.to_numpy(zero_copy_only=False)))
 
-    # only texts that may be trusted are shuffled
-    models = fit_trusted(documents.where(may_be_trusted(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi"))
+    # only texts that may be trusted are shuffled, and at every size in the same way
+    models = fit_trusted(documents.where(may_be_trusted(F.xxhash64("doc_id"))).join(ids.hint("merge"), "doc_id", "left_semi"))
     scored = documents.select("doc_id", "lang", perplexity("text", "lang", models).alias("perplexity")).checkpoint()
     cut = F.percentile_approx("perplexity", list(quantiles), 10_000)
     trusted = scored.join(ids, "doc_id", "left_semi")
