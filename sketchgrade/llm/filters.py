@@ -21,6 +21,11 @@ def bit_filter(hashes: DataFrame, column: str, size: int = FILTER_BITS) -> np.nd
     return bits.ravel()[: 1 << size >> 3]
 
 
+def filter_bits(rows: int) -> int:
+    """Size of a filter that lets one other hash in 16 pass, of up to 128 MB."""
+    return min(30, max(15, (16 * rows).bit_length()))
+
+
 def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False where the filter rules a hash out."""
     slot = hashes & (8 * len(bits) - 1)

@@ -26,15 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sketchgrade.llm.filters import bit_filter, may_contain
+from sketchgrade.llm.filters import bit_filter, filter_bits, may_contain
 from sketchgrade.llm.tables import saved
 from sketchgrade.llm.words import WordHasher, mix, text_blocks
 from sketchgrade.session import checkpoint_root
 
 #: Words and n-grams that make up ``1 / RESOLUTION`` of all positions travel to every task; the others join.
 RESOLUTION = 1 << 20
-#: Size of the filters that spare n-grams without an entry the shuffle.
-GRAM_BITS = 25
 END = np.uint64(0x51ED270B4D2F8A35)
 STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -132,8 +130,9 @@ def _followers(documents: DataFrame, grams: DataFrame, length: int, least_contex
     context and as the pair without the first symbol, so the filters drop
     only pairs that are too rare.
     """
+    bits = filter_bits(grams.where(F.col("n") >= least_next).count())
     sent = documents.sparkSession.sparkContext.broadcast(
-        [bit_filter(grams.where(F.col("n") >= least), "key", GRAM_BITS) for least in (least_context, least_next)])
+        [bit_filter(grams.where(F.col("n") >= least), "key", bits) for least in (least_context, least_next)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, (frequent, possible) = Symbols(), sent.value
@@ -232,7 +231,7 @@ def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame, depth: int
     unit = float(np.log10(tree.tokens + tree.vocabulary + 1))
     sent = documents.sparkSession.sparkContext.broadcast(
         (_arrays(counts.where(often), "n"), _arrays(tree.weights.where(often), "weight"),
-         bit_filter(tree.weights, "key", GRAM_BITS)))
+         bit_filter(tree.weights, "key", filter_bits(tree.weights.count()))))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
