@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sketchgrade.llm.filters import bit_filter, filter_bits, may_contain
-from sketchgrade.llm.tables import saved
+from sketchgrade.llm.tables import discard, saved
 from sketchgrade.llm.words import WordHasher, mix, text_blocks
 from sketchgrade.session import checkpoint_root
 
@@ -123,7 +123,8 @@ def _counted(part: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), pa.array(part[1])], ["key", "n"])
 
 
-def _followers(documents: DataFrame, grams: DataFrame, length: int, least_context: int, least_next: int) -> DataFrame:
+def _followers(documents: DataFrame, grams: DataFrame, length: int, least_context: int, least_next: int,
+               made: list[str]) -> DataFrame:
     """``context, symbol, n`` of all pairs seen ``least_next`` times after contexts of ``length`` symbols.
 
     ``grams``: the n-grams of ``length`` symbols.  A pair is as rare as its
@@ -156,17 +157,17 @@ def _followers(documents: DataFrame, grams: DataFrame, length: int, least_contex
                 at = at[may_contain(possible, extend(shorter[at], symbols[at]).view(np.int64))]
                 held.append((extend(hashes[at], symbols[at]), hashes[at], symbols[at], np.ones(len(at), np.int64)))
                 size += len(at)
-                if size > 3_000_000:
+                if size > 1_500_000:
                     held = [summed(held)]
                     size = len(held[0][0])
-                    if size > 1_500_000:
+                    if size > 750_000:
                         yield rows(held.pop())
                         size = 0
         if held:
             yield rows(summed(held))
 
     pairs = saved(documents.select("text").mapInArrow(count, "context bigint, symbol bigint, n bigint")
-                  .groupBy("context", "symbol").agg(F.sum("n").alias("n")).where(F.col("n") >= least_next))
+                  .groupBy("context", "symbol").agg(F.sum("n").alias("n")).where(F.col("n") >= least_next), made)
     sent.destroy()
     return pairs
 
@@ -179,15 +180,15 @@ def grow(documents: DataFrame, counts: DataFrame, depth: int = 3, least_context:
     """
     checkpoint_root(documents.sparkSession)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    nothing = F.lit(0).cast("bigint")
+    nothing, made = F.lit(0).cast("bigint"), []
     # n-grams of one length: the last symbol and the context before it, the n-gram without its first symbol,
     # and the last symbol's probability in the longest context kept
     grams = saved(counts.where(F.col("n") >= least_next).select(
         _key(nothing, "key").alias("key"), nothing.alias("context"), F.col("key").alias("symbol"), "n",
-        nothing.alias("suffix"), ((F.col("n") + 1) / (total + kinds + 1)).alias("p")))
+        nothing.alias("suffix"), ((F.col("n") + 1) / (total + kinds + 1)).alias("p")), made)
     weights = []
     for length in range(1, depth + 1):
-        found = _followers(documents, grams, length, least_context, least_next)
+        found = _followers(documents, grams, length, least_context, least_next, made)
         nodes = (found.groupBy("context").agg(F.count("*").alias("kinds"), F.sum("n").alias("kept"))
                  .join(grams.where(F.col("n") >= least_context).select(
                      F.col("key").alias("context"), F.col("n").alias("seen"), F.col("suffix").alias("shorter")), "context")
@@ -195,20 +196,22 @@ def grow(documents: DataFrame, counts: DataFrame, depth: int = 3, least_context:
         parents = grams.select(F.col("context").alias("shorter"), "symbol", F.col("key").alias("suffix"), F.col("p").alias("parent"))
         rows = saved(found.join(nodes, "context").join(parents, ["shorter", "symbol"]).select(
             "context", "symbol", "n", "suffix", "parent", "seen", "share",
-            (F.col("n") / (F.col("seen") + F.col("kinds")) + F.col("share") * F.col("parent")).alias("own")))
+            (F.col("n") / (F.col("seen") + F.col("kinds")) + F.col("share") * F.col("parent")).alias("own")), made)
         gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("parent"))) + (F.max("seen") - F.sum("n")) * F.log(F.max("share"))
         kept = saved(rows.groupBy("context").agg(
             F.max("seen").alias("n"), F.log10(F.max("share")).alias("weight"),
-            (gain > 0.5 * F.log(F.max("seen")) * F.count("*")).alias("stays")).where("stays").drop("stays"))
+            (gain > 0.5 * F.log(F.max("seen")) * F.count("*")).alias("stays")).where("stays").drop("stays"), made)
         left = kept.select("context", F.col("weight").alias("left"))
         grams = saved(rows.join(left, "context", "left").select(
             _key("context", "symbol").alias("key"), "context", "symbol", "n", "suffix",
             F.when(F.col("left").isNull(), F.col("parent")).otherwise(F.col("own")).alias("p"),
-            (F.log10(F.col("own") / F.col("parent")) - F.col("left")).alias("weight")))
+            (F.log10(F.col("own") / F.col("parent")) - F.col("left")).alias("weight")), made)
         weights += [kept.select(F.col("context").alias("key"), "n", "weight"),
                     grams.where("weight is not null").select("key", "n", "weight")]
-    return SuffixTree(total, kinds, saved(reduce(DataFrame.union, weights).groupBy("key").agg(
+    tree = SuffixTree(total, kinds, saved(reduce(DataFrame.union, weights).groupBy("key").agg(
         F.max("n").alias("n"), F.sum("weight").alias("weight"))))
+    discard(documents.sparkSession, made)
+    return tree
 
 
 def _arrays(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:

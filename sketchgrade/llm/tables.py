@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sketchgrade.session import scratch_path
+from sketchgrade.sources.files import Files
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(rows: DataFrame) -> DataFrame:
+def saved(rows: DataFrame, made: list[str] | None = None) -> DataFrame:
     """Write rows to the shared checkpoint folder as Parquet and read them back.
 
+    The path is added to ``made``, for :func:`discard`.
+
     Like a checkpoint, but columnar and compressed, for tables of many rows.
     Spark removes the shuffle files of the write once it is done.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
+    if made is not None:
+        made.append(path)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -24,3 +29,9 @@ def saved(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that :func:`saved` wrote and nothing reads any more."""
+    for path in made:
+        Files(spark).remove(path)
