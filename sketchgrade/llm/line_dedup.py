@@ -5,99 +5,84 @@ one order, rare ones first, so two sets with a Jaccard similarity of at least
 ``threshold`` share a word among their first few (the prefix).  Sets meet on
 prefix words, pairs whose sizes or remaining words cannot reach the threshold
 are dropped, and the rest are verified.
+
+Texts are cut into words once; later steps read the words' hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sketchgrade.llm.filters import bit_filter, may_contain
-from sketchgrade.llm.tables import saved
-from sketchgrade.llm.words import WordHasher, mix, text_blocks
+from sketchgrade.llm.tables import discard, saved
 from sketchgrade.session import checkpoint_root
 
-#: Word frequencies are summed in so many bins; a word is as rare as its bin.
-RARITY_BINS = 1 << 18
+#: A lookup table has a byte for each of up to 2^24 slots.
+MAX_SLOT_BITS = 24
+#: Slots of a lookup table are kept in rows of so many bits.
+ROW_BITS = 10
+
+
+def _slot_bits(entries: int) -> int:
+    """Size of a lookup table in which most of ``entries`` have a slot of their own."""
+    return min(MAX_SLOT_BITS, max(ROW_BITS, (4 * entries).bit_length()))
+
+
+def _lookup_table(values: DataFrame, bits: int) -> DataFrame:
+    """One row with ``values`` (``slot``, ``value`` from 0 to 127) as rows of bytes; other slots have 0."""
+    packed = F.shiftleft("id", 8).bitwiseOR(F.coalesce("value", F.lit(0)).cast("bigint"))
+    rows = (values.sparkSession.range(1 << bits).join(values, F.col("id") == F.col("slot"), "left")
+            .groupBy(F.shiftright("id", ROW_BITS).alias("row")).agg(F.sort_array(F.collect_list(packed)).alias("packed"))
+            .select("row", F.transform("packed", lambda x: x.bitwiseAND(F.lit(127)).cast("tinyint")).alias("bytes")))
+    return rows.agg(F.sort_array(F.collect_list(F.struct("row", "bytes"))).alias("rows")).select(F.col("rows.bytes").alias("table"))
+
 
+def _slot(hashed: Column, bits: int) -> Column:
+    return hashed.bitwiseAND(F.lit((1 << bits) - 1))
 
-def _rarity(documents: DataFrame) -> np.ndarray:
-    """Word count of each bin, over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(), np.zeros(RARITY_BINS, np.int64)
-        for batch in batches:
-            for _, block in text_blocks(batch.column(0)):
-                total += np.bincount(hasher(block)[0].astype(np.int64) & (RARITY_BINS - 1), minlength=RARITY_BINS)
-        bins = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(total[bins])], ["bin", "n"])
 
-    rows = documents.select("text").mapInArrow(count, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(RARITY_BINS, np.int64)
-    counts[rows["bin"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return counts
+def _looked_up(table: Column, hashed: Column, bits: int) -> Column:
+    """The value at a hash's slot."""
+    slot = _slot(hashed, bits)
+    return F.get(F.get(table, F.shiftright(slot, ROW_BITS).cast("int")), slot.bitwiseAND(F.lit((1 << ROW_BITS) - 1)).cast("int"))
 
 
-def _line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float, min_words: int,
-               wanted: np.ndarray | None = None) -> DataFrame:
-    """Every line's word set: its hash, size, words from rare to frequent, and the parity of its words' bits.
+def _line_words(documents: DataFrame) -> DataFrame:
+    """Every line as ``doc_id``, ``row``, ``line``, the number of its words and the hashes of its different words."""
+    text = F.lower("text")
+    for blank in "\t\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return (documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
+            .select("doc_id", "row", "line", F.transform(F.array_remove(F.split("content", " "), ""), lambda word: F.xxhash64(word)).alias("words"))
+            .select("doc_id", "row", "line", F.size("words").alias("n_words"), F.array_distinct("words").alias("words")))
 
-    ``words`` is the prefix alone, or all words of the sets that the filter
-    ``wanted`` may contain.
+
+def _line_sets(lines: DataFrame, threshold: float, made: list[str]) -> DataFrame:
+    """Every line's place and word set: its hash, size, prefix, and the parity of its words' bits.
+
+    A word's highest byte says how many lines have words of its slot: 0 for
+    one, then 4 more for each doubling.
     """
-    # rank of each bin; equal counts by place
-    ranks = np.empty(RARITY_BINS, np.uint64)
-    ranks[np.argsort(rarity, kind="stable")] = np.arange(RARITY_BINS, dtype=np.uint64)
-    sent = documents.sparkSession.sparkContext.broadcast((ranks, wanted))
-    low = np.uint64((1 << 44) - 1)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (ranks, wanted) = WordHasher(), sent.value
-        for batch in batches:
-            rows = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, block in text_blocks(batch.column(2), 1 << 20):
-                lines = [(i, j, line) for i, text in enumerate(block) if text is not None
-                         for j, line in enumerate(text.split(b"\n"))]
-                hashes, counts = hasher([line for _, _, line in lines])
-                order = (ranks[hashes.astype(np.int64) & (RARITY_BINS - 1)] << np.uint64(44)) | (mix(hashes) & low)
-                owner = np.repeat(np.arange(len(lines)), counts)
-                by = np.lexsort((order, owner))
-                order, owner = order[by], owner[by]
-                new = (np.diff(order, prepend=np.uint64(0)) != 0) | (np.diff(owner, prepend=-1) != 0)
-                order, owner = order[new], owner[new]
-                sizes = np.bincount(owner, minlength=len(lines))
-                starts = np.cumsum(sizes) - sizes
-                full = sizes > 0
-                names, parity = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.uint64)
-                names[full] = np.add.reduceat(mix(order), starts[full]) if full.any() else 0
-                parity[full] = np.bitwise_xor.reduceat(np.uint64(1) << (order & np.uint64(63)), starts[full]) if full.any() else 0
-                kept, shown = sizes >= min_words, sizes
-                if wanted is None:
-                    shown = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
-                else:
-                    kept &= may_contain(wanted, names.view(np.int64))
-                keep = np.flatnonzero(kept)
-                inside = kept[owner] & (np.arange(len(owner)) - starts[owner] < shown[owner])
-                words = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(shown[keep])]).astype(np.int32)), pa.array(order[inside].view(np.int64)))
-                at = first + np.array([i for i, _, _ in lines], np.int64)[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).take(pa.array(at)), pa.array(rows[at]),
-                     pa.array(np.array([j for _, j, _ in lines], np.int32)[keep]),
-                     pa.array(names[keep].view(np.int64)), pa.array(sizes[keep].astype(np.int32)), words,
-                     pa.array(parity[keep].view(np.int64))],
-                    ["doc_id", "row", "line", "set", "n", "words", "parity"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").mapInArrow(
-        sets, f"doc_id {kind}, row bigint, line int, set bigint, n int, words array<bigint>, parity bigint")
-
-
-def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    bits = _slot_bits(lines.count())
+    counts = lines.select(F.explode("words").alias("word")).groupBy(_slot(F.col("word"), bits).alias("slot")).count()
+    ranks = saved(_lookup_table(counts.select("slot", F.least(F.floor(F.log2("count") * 4), F.lit(127)).alias("value")), bits), made)
+
+    def ranked(word: Column) -> Column:
+        return F.shiftleft(_looked_up(F.col("ranks"), word, bits).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+
+    size = F.size("words")
+    needed = F.ceil(size * threshold - 1e-9).cast("int")
+    parity = F.aggregate("words", F.lit(0).cast("bigint"), lambda found, word: found.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(F.lit(63)).cast("int"))))
+    return (lines.withColumn("ranks", ranks.scalar())
+            .select(F.struct("doc_id", "line", "row").alias("place"), F.sort_array(F.transform("words", ranked)).alias("words"))
+            .select("place", F.xxhash64("words").alias("set"), size.alias("n"), parity.alias("parity"),
+                    F.slice("words", 1, size - needed + 1).alias("prefix")))
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, threshold: float, made: list[str]) -> DataFrame:
     """Pairs of sets that share a prefix word and can be similar, as the places ``one`` and ``two``."""
     a, b = earlier.alias("a"), later.alias("b")
     both = F.col("a.n") + F.col("b.n")
@@ -107,21 +92,27 @@ def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataF
     return saved(a.join(b, (F.col("a.word") == F.col("b.word"))
                    & (differing <= both * ((1 - threshold) / (1 + threshold)) + 1e-9)
                    & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold - 1e-9)
-                   & (reachable >= both * (threshold / (1 + threshold)) - 1e-9) & (F.col("a.first") < F.col("b.first")))
-            .select(F.col("a.first").alias("one"), F.col("b.first.set").alias("two")).distinct())
+                   & (reachable >= both * (threshold / (1 + threshold)) - 1e-9) & (F.col("a.place") < F.col("b.place")))
+            .select(F.col("a.place").alias("one"), F.col("b.place").alias("two")).distinct(), made)
 
 
-def _verified(pairs: DataFrame, line_sets: Callable[[np.ndarray], DataFrame], threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: float, made: list[str]) -> DataFrame:
     """For every ``two`` with a similar ``one``, the earliest as ``match``."""
-    wanted = pairs.select(F.explode(F.array("one.set", "two")).alias("set")).distinct()
-    lines = line_sets(bit_filter(wanted, "set"))
-    content = saved(lines.select("set", "words").join(wanted, "set", "left_semi").dropDuplicates(["set"]))
+    def spot(place: str) -> Column:
+        return F.xxhash64(f"{place}row", f"{place}line")
+
+    wanted = saved(pairs.select(F.explode(F.array("one", "two")).alias("place")).select(spot("place.").alias("spot")).distinct(), made)
+    bits = _slot_bits(wanted.count())
+    known = saved(_lookup_table(wanted.select(_slot(F.col("spot"), bits).alias("slot"), F.lit(1).alias("value")).distinct(), bits), made)
+    # lines that no pair names leave before the shuffle
+    content = saved(lines.where(_looked_up(known.scalar(), spot(""), bits) == 1).select(spot("").alias("spot"), "words")
+                    .join(wanted, "spot", "left_semi").dropDuplicates(["spot"]), made)
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
-    return saved(pairs.join(content.alias("x"), F.col("one.set") == F.col("x.set"))
-                 .join(content.alias("y"), F.col("two") == F.col("y.set"))
+    return saved(pairs.join(content.alias("x"), spot("one.") == F.col("x.spot"))
+                 .join(content.alias("y"), spot("two.") == F.col("y.spot"))
                  .select("two", "one", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
-                 .groupBy("two").agg(F.min(F.struct("one", "similarity")).alias("match")))
+                 .groupBy("two").agg(F.min(F.struct("one", "similarity")).alias("match")), made)
 
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -130,49 +121,52 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int
     Earlier means a smaller doc_id (null first), then the line's number.
     Returns ``doc_id``, ``row`` (hash of id and text), ``line`` (from 0) and
     an earlier similar line as ``first_doc_id``, ``first_line``,
-    ``similarity``.  Lines of fewer than ``min_words`` different words never
-    repeat; null texts have no lines.  Fully repeated rows count as one.
+    ``similarity``.  Lines of fewer than ``min_words`` words never repeat;
+    null texts have no lines.  Fully repeated rows count as one.  Case does
+    not matter.
     """
-    checkpoint_root(documents.sparkSession)
-    rarity = _rarity(documents)
-    lines = _line_sets(documents, rarity, threshold, min_words)
-    found = saved(lines.withColumnRenamed("words", "prefix")
-                  .withColumn("place", F.struct("doc_id", "line", "row")).drop("doc_id", "row", "line"))
+    spark, made = documents.sparkSession, []
+    checkpoint_root(spark)
+    lines = saved(_line_words(documents), made).where(F.col("n_words") >= min_words)
+    found = saved(_line_sets(lines, threshold, made))
     sets = saved(found.groupBy("set", "n", "parity", "prefix").agg(F.min("place").alias("place"), F.count("*").alias("lines")))
 
     # first against the earliest set that has the word, which settles large groups of near copies,
     # then the sets still without a match against all; words that only one set has drop out before
-    tokens = sets.select(F.struct("place.doc_id", "place.line", "set").alias("first"), "n", "parity",
-                         F.posexplode("prefix").alias("at", "word"))
-    earliest = (tokens.groupBy("word").agg(F.min("first").alias("lead"), F.count("*").alias("sets"))
+    tokens = (sets.select("place", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+              .where(F.shiftright("word", 56) > 0))
+    earliest = (tokens.groupBy("word").agg(F.min("place").alias("lead"), F.count("*").alias("sets"))
                 .where("sets > 1"))
-    tokens = saved(tokens.join(earliest, "word").withColumn("leads", F.col("first") == F.col("lead")).drop("lead"))
-    line_sets = partial(_line_sets, documents, rarity, threshold, min_words)
-    led = _verified(_candidates(tokens.where("leads"), tokens.where("not leads"), threshold), line_sets, threshold)
+    tokens = saved(tokens.join(earliest, "word").withColumn("leads", F.col("place") == F.col("lead")).drop("lead"), made)
+    led = _verified(_candidates(tokens.where("leads"), tokens.where("not leads"), threshold, made), lines, threshold, made)
     others = tokens.where("not leads and sets > 2")
-    open_sets = others.join(led.select(F.col("two").alias("set")), F.col("first.set") == F.col("set"), "left_anti")
-    matches = led.union(_verified(_candidates(others, open_sets, threshold), line_sets, threshold))
+    open_sets = others.join(led.select(F.col("two").alias("place")), "place", "left_anti")
+    rest = _verified(_candidates(others, open_sets, threshold, made), lines, threshold, made)
 
     # a set with a match comes after it with all its lines; any other keeps its first line
-    sources = (sets.select("set", "place", "lines").join(matches.withColumnRenamed("two", "set"), "set", "left")
+    sources = (sets.select("set", "place", "lines").join(led.union(rest).withColumnRenamed("two", "place"), "place", "left")
                .where("lines > 1 or match is not null").withColumnRenamed("place", "own"))
-    return (found.select("set", "place").join(sources, "set").where("match is not null or place > own").distinct()
-            .select("place.*", F.coalesce("match.one.doc_id", F.when(F.col("match").isNull(), F.col("own.doc_id"))).alias("first_doc_id"),
-                    F.coalesce("match.one.line", "own.line").alias("first_line"),
-                    F.coalesce("match.similarity", F.lit(1.0)).alias("similarity")))
+    repeated = saved(
+        found.select("set", "place").join(sources, "set").where("match is not null or place > own").distinct()
+        .select("place.*", F.coalesce("match.one.doc_id", F.when(F.col("match").isNull(), F.col("own.doc_id"))).alias("first_doc_id"),
+                F.coalesce("match.one.line", "own.line").alias("first_line"),
+                F.coalesce("match.similarity", F.lit(1.0)).alias("similarity")))
+    discard(spark, made)
+    return repeated
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
     """Documents without their repeated lines; columns stay, ``n_chars`` is counted anew.
 
-    A document that loses every line is left out.
+    A document that loses every line is left out.  Null texts stay; repeated
+    rows lose the same lines.
     """
-    removed = (repeated_lines(documents, threshold, min_words).groupBy("row").agg(F.collect_set("line").alias("_gone"))
-               .withColumnRenamed("row", "_row"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    joined = documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(removed, "_row", "left")
-    cleaned = (joined.where(F.col("_gone").isNull() | (F.size("_gone") < F.size(F.split("text", "\n"))))
-               .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
+    row, gone = (f"{name}_{uuid4().hex}" for name in ("row", "gone"))
+    removed = repeated_lines(documents, threshold, min_words).groupBy(F.col("row").alias(row)).agg(F.collect_set("line").alias(gone))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i))
+    joined = documents.withColumn(row, F.xxhash64("doc_id", "text")).join(removed, row, "left")
+    cleaned = (joined.where(F.col(gone).isNull() | (F.size(gone) < F.size(F.split("text", "\n"))))
+               .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return cleaned.select(documents.columns)
