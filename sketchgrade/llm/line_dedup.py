@@ -21,32 +21,26 @@ from sketchgrade.session import checkpoint_root
 
 #: A lookup table has a byte for each of up to 2^24 slots.
 MAX_SLOT_BITS = 24
-#: Slots of a lookup table are kept in rows of so many bits.
-ROW_BITS = 10
+#: Slots of a lookup table are put in order by groups of so many bits.
+GROUP_BITS = 10
 
 
 def _slot_bits(entries: int) -> int:
     """Size of a lookup table in which most of ``entries`` have a slot of their own."""
-    return min(MAX_SLOT_BITS, max(ROW_BITS, (4 * entries).bit_length()))
+    return min(MAX_SLOT_BITS, max(GROUP_BITS, (2 * entries).bit_length()))
 
 
 def _lookup_table(values: DataFrame, bits: int) -> DataFrame:
-    """One row with ``values`` (``slot``, ``value`` from 0 to 127) as rows of bytes; other slots have 0."""
+    """One row with ``values`` (``slot``, ``value`` from 0 to 127) as an array of bytes; other slots have 0."""
     packed = F.shiftleft("id", 8).bitwiseOR(F.coalesce("value", F.lit(0)).cast("bigint"))
-    rows = (values.sparkSession.range(1 << bits).join(values, F.col("id") == F.col("slot"), "left")
-            .groupBy(F.shiftright("id", ROW_BITS).alias("row")).agg(F.sort_array(F.collect_list(packed)).alias("packed"))
-            .select("row", F.transform("packed", lambda x: x.bitwiseAND(F.lit(127)).cast("tinyint")).alias("bytes")))
-    return rows.agg(F.sort_array(F.collect_list(F.struct("row", "bytes"))).alias("rows")).select(F.col("rows.bytes").alias("table"))
+    groups = (values.sparkSession.range(1 << bits).join(values, F.col("id") == F.col("slot"), "left")
+              .groupBy(F.shiftright("id", GROUP_BITS).alias("group")).agg(F.sort_array(F.collect_list(packed)).alias("packed"))
+              .select("group", F.transform("packed", lambda x: x.bitwiseAND(F.lit(127)).cast("tinyint")).alias("bytes")))
+    return groups.agg(F.sort_array(F.collect_list(F.struct("group", "bytes"))).alias("groups")).select(F.flatten("groups.bytes").alias("table"))
 
 
 def _slot(hashed: Column, bits: int) -> Column:
-    return hashed.bitwiseAND(F.lit((1 << bits) - 1))
-
-
-def _looked_up(table: Column, hashed: Column, bits: int) -> Column:
-    """The value at a hash's slot."""
-    slot = _slot(hashed, bits)
-    return F.get(F.get(table, F.shiftright(slot, ROW_BITS).cast("int")), slot.bitwiseAND(F.lit((1 << ROW_BITS) - 1)).cast("int"))
+    return hashed.bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
 
 
 def _line_words(documents: DataFrame) -> DataFrame:
@@ -70,7 +64,7 @@ def _line_sets(lines: DataFrame, threshold: float, made: list[str]) -> DataFrame
     ranks = saved(_lookup_table(counts.select("slot", F.least(F.floor(F.log2("count") * 4), F.lit(127)).alias("value")), bits), made)
 
     def ranked(word: Column) -> Column:
-        return F.shiftleft(_looked_up(F.col("ranks"), word, bits).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+        return F.shiftleft(F.get("ranks", _slot(word, bits)).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
     size = F.size("words")
     needed = F.ceil(size * threshold - 1e-9).cast("int")
@@ -83,34 +77,33 @@ def _line_sets(lines: DataFrame, threshold: float, made: list[str]) -> DataFrame
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, threshold: float, made: list[str]) -> DataFrame:
-    """Pairs of sets that share a prefix word and can be similar, as the places ``one`` and ``two``."""
+    """Pairs of sets that share a prefix word and can be similar, by their numbers ``one`` and ``two``."""
     a, b = earlier.alias("a"), later.alias("b")
     both = F.col("a.n") + F.col("b.n")
     reachable = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + F.least("a.at", "b.at")
     # words in one set only each flip one bit, so no more bits differ than words may
     differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    return saved(a.join(b, (F.col("a.word") == F.col("b.word"))
+    return saved(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.number") < F.col("b.number"))
                    & (differing <= both * ((1 - threshold) / (1 + threshold)) + 1e-9)
                    & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold - 1e-9)
-                   & (reachable >= both * (threshold / (1 + threshold)) - 1e-9) & (F.col("a.place") < F.col("b.place")))
-            .select(F.col("a.place").alias("one"), F.col("b.place").alias("two")).distinct(), made)
+                   & (reachable >= both * (threshold / (1 + threshold)) - 1e-9))
+            .select(F.col("a.number").alias("one"), F.col("b.number").alias("two")).distinct(), made)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: float, made: list[str]) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: float, made: list[str]) -> DataFrame:
     """For every ``two`` with a similar ``one``, the earliest as ``match``."""
-    def spot(place: str) -> Column:
-        return F.xxhash64(f"{place}row", f"{place}line")
-
-    wanted = saved(pairs.select(F.explode(F.array("one", "two")).alias("place")).select(spot("place.").alias("spot")).distinct(), made)
+    spot = F.xxhash64("row", "line")
+    wanted = saved(pairs.select(F.explode(F.array("one", "two")).alias("number")).distinct()
+                   .join(sets.select("number", F.xxhash64("place.row", "place.line").alias("spot")), "number"), made)
     bits = _slot_bits(wanted.count())
     known = saved(_lookup_table(wanted.select(_slot(F.col("spot"), bits).alias("slot"), F.lit(1).alias("value")).distinct(), bits), made)
     # lines that no pair names leave before the shuffle
-    content = saved(lines.where(_looked_up(known.scalar(), spot(""), bits) == 1).select(spot("").alias("spot"), "words")
-                    .join(wanted, "spot", "left_semi").dropDuplicates(["spot"]), made)
+    content = saved(lines.where(F.get(known.scalar(), _slot(spot, bits)) == 1).select(spot.alias("spot"), "words")
+                    .join(wanted, "spot").select("number", "words").dropDuplicates(["number"]), made)
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
-    return saved(pairs.join(content.alias("x"), spot("one.") == F.col("x.spot"))
-                 .join(content.alias("y"), spot("two.") == F.col("y.spot"))
+    return saved(pairs.join(content.alias("x"), F.col("one") == F.col("x.number"))
+                 .join(content.alias("y"), F.col("two") == F.col("y.number"))
                  .select("two", "one", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
                  .groupBy("two").agg(F.min(F.struct("one", "similarity")).alias("match")), made)
 
@@ -128,29 +121,33 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int
     spark, made = documents.sparkSession, []
     checkpoint_root(spark)
     lines = saved(_line_words(documents), made).where(F.col("n_words") >= min_words)
-    found = saved(_line_sets(lines, threshold, made))
-    sets = saved(found.groupBy("set", "n", "parity", "prefix").agg(F.min("place").alias("place"), F.count("*").alias("lines")))
+    found = saved(_line_sets(lines, threshold, made), made)
+    # every set once, at its first place; numbers follow the order of places
+    sets = saved(found.groupBy("set").agg(F.min(F.struct("place", "n", "parity", "prefix")).alias("first"), F.count("*").alias("lines"))
+                 .select("set", "lines", "first.*").repartitionByRange("place").sortWithinPartitions("place")
+                 .withColumn("number", F.monotonically_increasing_id()), made)
 
     # first against the earliest set that has the word, which settles large groups of near copies,
     # then the sets still without a match against all; words that only one set has drop out before
-    tokens = (sets.select("place", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+    tokens = (sets.select("number", "n", "parity", F.posexplode("prefix").alias("at", "word"))
               .where(F.shiftright("word", 56) > 0))
-    earliest = (tokens.groupBy("word").agg(F.min("place").alias("lead"), F.count("*").alias("sets"))
+    earliest = (tokens.groupBy("word").agg(F.min("number").alias("lead"), F.count("*").alias("sets"))
                 .where("sets > 1"))
-    tokens = saved(tokens.join(earliest, "word").withColumn("leads", F.col("place") == F.col("lead")).drop("lead"), made)
-    led = _verified(_candidates(tokens.where("leads"), tokens.where("not leads"), threshold, made), lines, threshold, made)
+    tokens = saved(tokens.join(earliest, "word").withColumn("leads", F.col("number") == F.col("lead")).drop("lead"), made)
+    led = _verified(_candidates(tokens.where("leads"), tokens.where("not leads"), threshold, made), sets, lines, threshold, made)
     others = tokens.where("not leads and sets > 2")
-    open_sets = others.join(led.select(F.col("two").alias("place")), "place", "left_anti")
-    rest = _verified(_candidates(others, open_sets, threshold, made), lines, threshold, made)
+    open_sets = others.join(led.select(F.col("two").alias("number")), "number", "left_anti")
+    rest = _verified(_candidates(others, open_sets, threshold, made), sets, lines, threshold, made)
 
     # a set with a match comes after it with all its lines; any other keeps its first line
-    sources = (sets.select("set", "place", "lines").join(led.union(rest).withColumnRenamed("two", "place"), "place", "left")
-               .where("lines > 1 or match is not null").withColumnRenamed("place", "own"))
-    repeated = saved(
-        found.select("set", "place").join(sources, "set").where("match is not null or place > own").distinct()
-        .select("place.*", F.coalesce("match.one.doc_id", F.when(F.col("match").isNull(), F.col("own.doc_id"))).alias("first_doc_id"),
-                F.coalesce("match.one.line", "own.line").alias("first_line"),
-                F.coalesce("match.similarity", F.lit(1.0)).alias("similarity")))
+    matches = led.union(rest).select(F.col("two").alias("number"), "match.*").join(
+        sets.select(F.col("number").alias("one"), F.col("place").alias("source")), "one")
+    sources = (sets.select("set", "number", "lines", F.col("place").alias("own")).join(matches, "number", "left")
+               .where("lines > 1 or source is not null"))
+    earlier = F.coalesce("source", "own")
+    repeated = saved(found.select("set", "place").join(sources, "set").where("source is not null or place > own").distinct()
+                     .select("place.*", earlier["doc_id"].alias("first_doc_id"), earlier["line"].alias("first_line"),
+                             F.coalesce("similarity", F.lit(1.0)).alias("similarity")))
     discard(spark, made)
     return repeated
 

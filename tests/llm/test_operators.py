@@ -247,6 +247,28 @@ def test_repeated_lines(docs):
     assert cleaned.columns == docs.columns and 30 not in {r.doc_id for r in cleaned.collect()}
 
 
+def test_repeated_lines_equal_all_pairs(spark):
+    """Every line with an earlier line of similar words is found, and no other; lines are made up."""
+    rng = random.Random(3)
+    words = [f"W{i}" if i % 3 else f"é{i}" for i in range(60)]
+    known = [rng.choices(words, k=rng.choice([1, 3, 5, 6, 10, 20])) for _ in range(60)]
+
+    def line():
+        own = list(rng.choice(known))
+        if rng.random() < 0.6:
+            own[rng.randrange(len(own))] = rng.choice(words)
+        return rng.choice([" ", "  ", "\t"]).join(own[:2] * 20 if rng.random() < 0.1 else own)
+
+    rows = [(i or None, "\n".join(line() for _ in range(rng.randrange(6)))) for i in range(120)]
+    rows += [(200, None), (201, ""), rows[5], (202, "a a a a a\na a a a a a\na a a a")]
+    lines = [((doc_id is not None, doc_id or 0, i), set(line.lower().split())) for doc_id, text in set(rows)
+             for i, line in enumerate((text or "").split("\n")) if len(line.split()) >= 5]
+    expected = {(place[1] or None, place[2]) for place, own in lines
+                if any(other < place and 5 * len(own & them) >= 4 * len(own | them) for other, them in lines)}
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.line) for r in found} == expected and (202, 1) in expected and len(found) == len(expected)
+
+
 def test_untrusted_text_is_left_out(docs, spark):
     junk = spark.createDataFrame([(500, "zzz qqq xxx wxwx " * 20, "aa", "s", 0, "", "")], SCHEMA)
     rows = quality.rate_quality(docs.union(junk), docs.where("doc_id < 30").select("doc_id")).collect()
