@@ -6,7 +6,9 @@ one order, rare ones first, so two sets with a Jaccard similarity of at least
 prefix words, pairs whose sizes or remaining words cannot reach the threshold
 are dropped, and the rest are verified.
 
-Texts are cut into words once; later steps read the words' hashes.
+All texts are cut into words once; later steps read the words' hashes.  Only
+lines of candidate pairs are read again, so that no table of all words has to
+be kept.
 """
 
 from __future__ import annotations
@@ -43,14 +45,17 @@ def _slot(hashed: Column, bits: int) -> Column:
     return hashed.bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
 
 
-def _line_words(documents: DataFrame) -> DataFrame:
-    """Every line as ``doc_id``, ``row``, ``line``, the number of its words and the hashes of its different words."""
-    text = F.lower("text")
+def _lines(documents: DataFrame) -> DataFrame:
+    """Every line as ``doc_id``, ``row`` (hash of id and text), ``line`` and ``content``."""
+    return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+
+
+def _words() -> Column:
+    """Hashes of a line's words in lower case, repeats included."""
+    content = F.lower("content")
     for blank in "\t\v\f\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return (documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-            .select("doc_id", "row", "line", F.transform(F.array_remove(F.split("content", " "), ""), lambda word: F.xxhash64(word)).alias("words"))
-            .select("doc_id", "row", "line", F.size("words").alias("n_words"), F.array_distinct("words").alias("words")))
+        content = F.replace(content, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.transform(F.split(content, " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
 
 
 def _line_sets(lines: DataFrame, threshold: float, made: list[str]) -> DataFrame:
@@ -90,15 +95,16 @@ def _candidates(earlier: DataFrame, later: DataFrame, threshold: float, made: li
             .select(F.col("a.number").alias("one"), F.col("b.number").alias("two")).distinct(), made)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, threshold: float, made: list[str]) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, threshold: float, made: list[str]) -> DataFrame:
     """For every ``two`` with a similar ``one``, the earliest as ``match``."""
     spot = F.xxhash64("row", "line")
     wanted = saved(pairs.select(F.explode(F.array("one", "two")).alias("number")).distinct()
                    .join(sets.select("number", F.xxhash64("place.row", "place.line").alias("spot")), "number"), made)
     bits = _slot_bits(wanted.count())
     known = saved(_lookup_table(wanted.select(_slot(F.col("spot"), bits).alias("slot"), F.lit(1).alias("value")).distinct(), bits), made)
-    # lines that no pair names leave before the shuffle
-    content = saved(lines.where(F.get(known.scalar(), _slot(spot, bits)) == 1).select(spot.alias("spot"), "words")
+    # lines that no pair names leave before they are cut into words and shuffled
+    content = saved(_lines(documents).where(F.get(known.scalar(), _slot(spot, bits)) == 1)
+                    .select(spot.alias("spot"), F.array_distinct(_words()).alias("words"))
                     .join(wanted, "spot").select("number", "words").dropDuplicates(["number"]), made)
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
@@ -118,14 +124,18 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int
     null texts have no lines.  Fully repeated rows count as one.  Case does
     not matter.
     """
-    spark, made = documents.sparkSession, []
+    spark, made, words, prefixes = documents.sparkSession, [], [], []
     checkpoint_root(spark)
-    lines = saved(_line_words(documents), made).where(F.col("n_words") >= min_words)
-    found = saved(_line_sets(lines, threshold, made), made)
+    lines = saved(_lines(documents).select("doc_id", "row", "line", _words().alias("words"))
+                  .select("doc_id", "row", "line", F.size("words").alias("n_words"), F.array_distinct("words").alias("words")), words)
+    found = saved(_line_sets(lines.where(F.col("n_words") >= min_words), threshold, words), prefixes)
+    discard(spark, words)
     # every set once, at its first place; numbers follow the order of places
     sets = saved(found.groupBy("set").agg(F.min(F.struct("place", "n", "parity", "prefix")).alias("first"), F.count("*").alias("lines"))
                  .select("set", "lines", "first.*").repartitionByRange("place").sortWithinPartitions("place")
                  .withColumn("number", F.monotonically_increasing_id()), made)
+    found = saved(found.select("set", "place"), made)
+    discard(spark, prefixes)
 
     # first against the earliest set that has the word, which settles large groups of near copies,
     # then the sets still without a match against all; words that only one set has drop out before
@@ -134,10 +144,10 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int
     earliest = (tokens.groupBy("word").agg(F.min("number").alias("lead"), F.count("*").alias("sets"))
                 .where("sets > 1"))
     tokens = saved(tokens.join(earliest, "word").withColumn("leads", F.col("number") == F.col("lead")).drop("lead"), made)
-    led = _verified(_candidates(tokens.where("leads"), tokens.where("not leads"), threshold, made), sets, lines, threshold, made)
+    led = _verified(_candidates(tokens.where("leads"), tokens.where("not leads"), threshold, made), sets, documents, threshold, made)
     others = tokens.where("not leads and sets > 2")
     open_sets = others.join(led.select(F.col("two").alias("number")), "number", "left_anti")
-    rest = _verified(_candidates(others, open_sets, threshold, made), sets, lines, threshold, made)
+    rest = _verified(_candidates(others, open_sets, threshold, made), sets, documents, threshold, made)
 
     # a set with a match comes after it with all its lines; any other keeps its first line
     matches = led.union(rest).select(F.col("two").alias("number"), "match.*").join(
