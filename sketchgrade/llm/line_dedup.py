@@ -97,21 +97,23 @@ def _candidates(earlier: DataFrame, later: DataFrame, threshold: float, made: li
 
 def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, threshold: float, made: list[str]) -> DataFrame:
     """For every ``two`` with a similar ``one``, the earliest as ``match``."""
-    spot = F.xxhash64("row", "line")
+    spot, own = F.xxhash64("row", "line"), []
     wanted = saved(pairs.select(F.explode(F.array("one", "two")).alias("number")).distinct()
-                   .join(sets.select("number", F.xxhash64("place.row", "place.line").alias("spot")), "number"), made)
+                   .join(sets.select("number", F.xxhash64("place.row", "place.line").alias("spot")), "number"), own)
     bits = _slot_bits(wanted.count())
-    known = saved(_lookup_table(wanted.select(_slot(F.col("spot"), bits).alias("slot"), F.lit(1).alias("value")).distinct(), bits), made)
+    known = saved(_lookup_table(wanted.select(_slot(F.col("spot"), bits).alias("slot"), F.lit(1).alias("value")).distinct(), bits), own)
     # lines that no pair names leave before they are cut into words and shuffled
     content = saved(_lines(documents).where(F.get(known.scalar(), _slot(spot, bits)) == 1)
                     .select(spot.alias("spot"), F.array_distinct(_words()).alias("words"))
-                    .join(wanted, "spot").select("number", "words").dropDuplicates(["number"]), made)
+                    .join(wanted, "spot").select("number", "words").dropDuplicates(["number"]), own)
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similarity = shared / (F.size("x.words") + F.size("y.words") - shared)
-    return saved(pairs.join(content.alias("x"), F.col("one") == F.col("x.number"))
-                 .join(content.alias("y"), F.col("two") == F.col("y.number"))
-                 .select("two", "one", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
-                 .groupBy("two").agg(F.min(F.struct("one", "similarity")).alias("match")), made)
+    matches = saved(pairs.join(content.alias("x"), F.col("one") == F.col("x.number"))
+                   .join(content.alias("y"), F.col("two") == F.col("y.number"))
+                   .select("two", "one", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+                   .groupBy("two").agg(F.min(F.struct("one", "similarity")).alias("match")), made)
+    discard(pairs.sparkSession, own)
+    return matches
 
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
