@@ -269,6 +269,19 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {(r.doc_id, r.line) for r in found} == expected and (202, 1) in expected and len(found) == len(expected)
 
 
+def test_long_lines_with_little_in_common_are_not_compared(spark, monkeypatch):
+    """Lines that share a few rare words only leave before their texts are read again; lines are made up."""
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(400)]
+    lines = [" ".join(rng.sample(vocabulary, 150)) for _ in range(60)]
+    compared, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    rows = list(enumerate([*lines, lines[0] + " once more"]))
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(60, 0)]
+    assert sum(compared) <= 5
+
+
 def test_untrusted_text_is_left_out(docs, spark):
     junk = spark.createDataFrame([(500, "zzz qqq xxx wxwx " * 20, "aa", "s", 0, "", "")], SCHEMA)
     rows = quality.rate_quality(docs.union(junk), docs.where("doc_id < 30").select("doc_id")).collect()
