@@ -3,7 +3,7 @@
 import pytest
 
 from sketchgrade.operators import geometry as G
-from sketchgrade.plans import impacts, molecule, system
+from sketchgrade.plans import impacts, molecule, progress, system
 
 
 def plan_text(df) -> str:
@@ -54,3 +54,25 @@ def test_latest_objects_shuffle_once_for_join_and_distinct(spark, sf001):
 def test_kinds_are_counted_in_one_shuffle_of_points(spark, sf001):
     points = system.saved_points(spark, sf001)
     assert plan_text(G.extent_stats(points)).count("Exchange") == 1
+
+
+def test_near_sites_are_found_without_another_shuffle(spark, sf001):
+    objects = system.by_submission(system.latest_objects(spark, sf001))
+    before = {name: spark.conf.get(name, None) for name in system.STAY}
+    for name, value in system.STAY.items():
+        spark.conf.set(name, value)
+    try:
+        plan = plan_text(G.group_structure(system._groups(G.object_points(objects))))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "ShuffledHashJoin" in plan
+    assert shuffles and not any(word in line for line in shuffles for word in ("cx#", "x_axis#", "neighbours#"))
+
+
+def test_features_of_submissions_send_little(spark, sf001, monkeypatch):
+    """Features and attempts are written once per submission; no object state is."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    assert system.system_summary_features(spark, sf001).count() > 0
+    assert progress.attempt_progress(spark, sf001).count() > 0
