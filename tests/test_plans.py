@@ -3,7 +3,7 @@
 import pytest
 
 from sketchgrade.operators import geometry as G
-from sketchgrade.plans import impacts, molecule, progress, system
+from sketchgrade.plans import impacts, molecule, progress, students, study, system
 
 
 def plan_text(df) -> str:
@@ -76,3 +76,19 @@ def test_features_of_submissions_send_little(spark, sf001, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
     assert system.system_summary_features(spark, sf001).count() > 0
     assert progress.attempt_progress(spark, sf001).count() > 0
+
+
+def test_rules_are_checked_once_per_feature_state(spark, sf001, monkeypatch):
+    given, check = [], study.with_rules_met
+    monkeypatch.setattr(study, "TASKS", [study.MOLECULE])
+    monkeypatch.setattr(study, "with_rules_met", lambda work, features, rules: given.append(
+        (work.count(), work.select(*features).distinct().count())) or check(work, features, rules))
+    assert study.fitted_model_rules(spark, sf001).count() and study.model_feature_use(spark, sf001).count()
+    assert len(given) == 2 and all(rows == states for rows, states in given)
+
+
+def test_draws_of_accounts_carry_numbers_only(spark):
+    cells = spark.createDataFrame([("t", "i", "a", "accept", "reject", 2)],
+                                  "task string, item string, user_business_key string, predicted string, actual string, n bigint")
+    plan = students.drawn_again(cells)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [kind#" in plan and "Aggregate [task#" in plan
