@@ -90,12 +90,16 @@ def drawn_again(cells: DataFrame, draws: int = DRAWS) -> DataFrame:
     their number ``n``.  Each draw takes every account a random number of
     times, one on average, with all its pairs; the number follows from a hash
     of account and draw, so draws are sums over cells in one aggregation.
-    Draw 0 takes every account once.
+    Draw 0 takes every account once.  Every cell meets every draw, so those
+    rows carry numbers only: the kind of pair goes by its hash.
     """
+    kind = ["task", "item", "predicted", "actual"]
+    kinds = cells.select(F.xxhash64(*kind).alias("kind"), *kind).distinct()
     chance = F.pmod(F.xxhash64(F.col(ACCOUNT), F.col("draw"), F.lit(SEED)), F.lit(1 << 53)) / (1 << 53)
-    times = F.when(F.col("draw") == 0, 1).otherwise(F.size(F.filter(F.array(*map(F.lit, DRAWN_AT_MOST)), lambda p: p < chance)))
-    weighed = (cells.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws)))).withColumn("w", times).where("w > 0")
-               .groupBy("task", "item", "draw", "predicted", "actual").agg(F.sum(F.col("w") * F.col("n")).alias("w")))
+    times = F.when(F.col("draw") == 0, 1).otherwise(sum((F.col("chance") > p).cast("int") for p in DRAWN_AT_MOST))
+    weighed = (cells.select(F.xxhash64(*kind).alias("kind"), ACCOUNT, "n", F.explode(F.sequence(F.lit(0), F.lit(draws))).alias("draw"))
+               .select("kind", "draw", "n", chance.alias("chance")).groupBy("kind", "draw").agg(F.sum(times * F.col("n")).alias("w"))
+               .where("w > 0").join(F.broadcast(kinds), "kind").drop("kind"))
     keys = ["task", "item", "draw"]
     said = weighed.groupBy(*keys, F.col("predicted").alias("class")).agg(F.sum("w").alias("said"), F.lit(0).alias("was"))
     was = weighed.groupBy(*keys, F.col("actual").alias("class")).agg(F.lit(0).alias("said"), F.sum("w").alias("was"))
