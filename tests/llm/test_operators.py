@@ -282,6 +282,15 @@ def test_long_lines_with_little_in_common_are_not_compared(spark, monkeypatch):
     assert sum(compared) <= 5
 
 
+def test_line_filter_passes_few_other_lines(spark):
+    """Lines that no pair names are left out before their words are shuffled."""
+    own, other = (spark.range(start, start + 5000).select(F.xxhash64("id").alias("spot")) for start in (0, 10**6))
+    bits = line_dedup._slot_bits(5000)
+    table = line_dedup._filter_table(own, "spot", bits).scalar()
+    passed = [rows.where(line_dedup._may_contain(table, F.col("spot"), bits)).count() for rows in (own, other)]
+    assert passed[0] == 5000 and passed[1] < 500
+
+
 def test_untrusted_text_is_left_out(docs, spark):
     junk = spark.createDataFrame([(500, "zzz qqq xxx wxwx " * 20, "aa", "s", 0, "", "")], SCHEMA)
     rows = quality.rate_quality(docs.union(junk), docs.where("doc_id < 30").select("doc_id")).collect()
