@@ -399,6 +399,49 @@ def predict_items(df: DataFrame, models: dict[str, BoostedTreesModel], prefix: s
     return judged.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"__verdicts.i{i}").alias(n) for i, n in enumerate(names)])
 
 
+def rules_met(features: Sequence[str], rules: list[list[dict]]) -> Column:
+    """Positions of the rules that a row meets, as a struct of one array per list of ``rules``.
+
+    Rules have ``conditions`` as in :meth:`BoostedTreesModel.rules`.  They are
+    held against blocks of rows, as there may be hundreds for every item.
+    """
+    texts = {c["feature"] for own in rules for rule in own for c in rule["conditions"] if c["values"] is not None}
+
+    def judge(*columns: pa.Array) -> pa.Array:
+        given, size, passed = dict(zip(features, columns)), len(columns[0]), {}
+
+        def passes(feature: str, values: list[str] | None, above: float | None, up_to: float | None, missing: bool) -> np.ndarray:
+            column = given[feature]
+            if values is not None:
+                good = pc.is_in(column, value_set=pa.array(values, pa.string())).to_numpy(zero_copy_only=False)
+            else:
+                # a value that is not a number is above all others
+                number = np.nan_to_num(pc.fill_null(column, 0.0).to_numpy(zero_copy_only=False), nan=np.inf, posinf=np.inf, neginf=-np.inf)
+                good = (number > (-np.inf if above is None else above)) | (above is None)
+                good &= (number <= (np.inf if up_to is None else up_to))
+            return np.where(column.is_null().to_numpy(zero_copy_only=False), missing, good)
+
+        lists = []
+        for own in rules:
+            rows, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+            for place, rule in enumerate(own):
+                met = np.ones(size, bool)
+                for condition in rule["conditions"]:
+                    key = repr(condition)
+                    if key not in passed:
+                        passed[key] = passes(**condition)
+                    met &= passed[key]
+                rows.append(np.flatnonzero(met))
+                places.append(np.full(len(rows[-1]), place, np.int32))
+            row = np.concatenate(rows)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))]).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places)[np.argsort(row, kind="stable")])))
+        return pa.StructArray.from_arrays(lists, [f"i{i}" for i in range(len(rules))])
+
+    columns = [F.col(f"`{f}`").cast("string") if f in texts else F.expr(f"try_cast(`{f}` as double)") for f in features]
+    return F.arrow_udf(judge, f"struct<{', '.join(f'i{i}: array<int>' for i in range(len(rules)))}>")(*columns)
+
+
 def save_models(spark: SparkSession, models: dict[str, BoostedTreesModel], path: str) -> None:
     """Store models that share an encoder in the new folder ``path``, one row per item."""
     rows = [(item, json.dumps({"classes": m.classes, "encoder": asdict(m.encoder), "errors": m.train_errors,

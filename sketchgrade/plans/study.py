@@ -234,17 +234,13 @@ def _task_rules(spark: SparkSession, task: Task, split: DataFrame, models: dict[
 
 def with_rules_met(work: DataFrame, features: list[str], rules: DataFrame) -> DataFrame:
     """Each row of ``work`` once per item of ``rules``, with the rules it meets as ``met``."""
-    values = F.create_map(*[x for f in features for x in (F.lit(f), F.col(f).cast("string"))])
-    numbers = F.create_map(*[x for f in features for x in (F.lit(f), F.expr(f"try_cast(`{f}` as double)"))])
-    per_item = rules.groupBy("item").agg(F.collect_list(F.struct("round", "rule", "conditions", "verdict", "vote")).alias("rules"))
-    items = [r[0] for r in rules.select("item").distinct().collect()]
-    rows = (work.withColumns({"__values": values, "__numbers": numbers, "item": F.explode(F.array(*map(F.lit, items)))})
-            .join(F.broadcast(per_item), "item"))
-    passes = F.expr("""filter(rules, r -> forall(r.conditions, c -> CASE
-        WHEN __values[c.feature] IS NULL THEN c.missing
-        WHEN c.values IS NOT NULL THEN array_contains(c.values, __values[c.feature])
-        ELSE coalesce(__numbers[c.feature] > c.above, true) AND coalesce(__numbers[c.feature] <= c.up_to, true) END))""")
-    return rows.withColumn("met", passes).drop("__values", "__numbers", "rules")
+    rule = F.struct("round", "rule", "conditions", "verdict", "vote")
+    per_item = rules.groupBy("item").agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    known = [r.asDict(recursive=True) for r in per_item.collect()]
+    rows = work.withColumn("__at", B.rules_met(features, [r["rules"] for r in known])).select(*work.columns, F.inline(F.array(*[
+        F.struct(F.lit(r["item"]).alias("item"), F.col(f"__at.i{i}").alias("__met")) for i, r in enumerate(known)])))
+    return (rows.join(F.broadcast(per_item), "item")
+            .withColumn("met", F.expr("transform(__met, i -> rules[i])")).drop("__met", "rules"))
 
 
 def verdict_by_rules(classes: list[str]) -> Column:

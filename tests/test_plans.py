@@ -2,6 +2,7 @@
 
 import pytest
 
+from sketchgrade.operators import boosting
 from sketchgrade.operators import geometry as G
 from sketchgrade.plans import impacts, molecule, progress, students, study, system
 
@@ -92,3 +93,16 @@ def test_draws_of_accounts_carry_numbers_only(spark):
                                   "task string, item string, user_business_key string, predicted string, actual string, n bigint")
     plan = students.drawn_again(cells)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [kind#" in plan and "Aggregate [task#" in plan
+
+
+def test_rules_are_met_by_their_conditions(spark):
+    """Rows of texts and numbers against made-up rules: bounds, missing values and values outside all levels."""
+    def condition(feature, values=None, above=None, up_to=None, missing=False):
+        return {"feature": feature, "values": values, "above": above, "up_to": up_to, "missing": missing}
+
+    rules = [[{"conditions": [condition("a", values=["x", "y"])]}, {"conditions": [condition("a", values=["z"], missing=True)]}],
+             [{"conditions": [condition("n", up_to=1.5, missing=True)]}, {"conditions": [condition("n", above=1.5), condition("a", values=["x"])]},
+              {"conditions": []}]]
+    rows = spark.createDataFrame([(0, "x", 1.5), (1, "y", 2.0), (2, None, None), (3, "x", float("nan")), (4, "w", -1.0)], "id int, a string, n double")
+    met = {r.id: (r.met.i0, r.met.i1) for r in rows.select("id", boosting.rules_met(["a", "n"], rules).alias("met")).collect()}
+    assert met == {0: ([0], [0, 2]), 1: ([0], [2]), 2: ([1], [0, 2]), 3: ([0], [1, 2]), 4: ([], [0, 2])}
