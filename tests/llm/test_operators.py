@@ -282,6 +282,15 @@ def test_long_lines_with_little_in_common_are_not_compared(spark, monkeypatch):
     assert sum(compared) <= 5
 
 
+def test_prefix_words_take_four_bytes(spark):
+    """Every step after the ordering of words moves them, so they are kept short; the words are made up."""
+    lines = spark.createDataFrame([(i, i, 0, f"w{i} a b c d") for i in range(20)], "doc_id bigint, row bigint, line int, content string")
+    sets = line_dedup._line_sets(lines.select("doc_id", "row", "line", line_dedup._words().alias("words")), 0.8, [])
+    assert sets.schema["prefix"].dataType.elementType.simpleString() == "int"
+    own = [r.prefix for r in sets.select("prefix").collect()]
+    assert len({words[0] for words in own}) == 20 and len({words[1] for words in own}) == 1
+
+
 def test_line_filter_passes_few_other_lines(spark):
     """Lines that no pair names are left out before their words are shuffled."""
     own, other = (spark.range(start, start + 5000).select(F.xxhash64("id").alias("spot")) for start in (0, 10**6))
