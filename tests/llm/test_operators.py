@@ -117,6 +117,38 @@ def test_suffix_tree_scores(docs):
     assert sum(r.score for r in rows) >= sum(r.base_score for r in rows)
 
 
+def test_hashes_are_found_in_a_table():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 3, 5000):
+        table = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+        keys = np.concatenate([table, rng.integers(0, 1 << 64, 100, dtype=np.uint64), np.array([0, (1 << 64) - 1], np.uint64)])
+        places = {key: at for at, key in enumerate(table.tolist())}
+        assert suffix_tree._Places(table)(keys).tolist() == [places.get(key, -1) for key in keys.tolist()]
+
+
+def test_words_join_only_beyond_what_tasks_can_hold(spark, monkeypatch):
+    """In a corpus of 2^32 words, a thousand words seen three times each still fit into every task; counts are made up."""
+    counts = spark.range(1000).select(F.col("id").alias("key"), F.lit(3).cast("bigint").alias("n"))
+    assert suffix_tree._least_sent(counts, 1 << 32) == 3
+    monkeypatch.setattr(suffix_tree, "SENT", 999)
+    assert suffix_tree._least_sent(counts, 1 << 32) > 3
+
+
+@pytest.mark.parametrize("sent", [1, 20])
+def test_scores_do_not_depend_on_what_is_sent(docs, monkeypatch, sent):
+    counts = suffix_tree.word_counts(docs).checkpoint()
+    tree = suffix_tree.grow(docs, counts, least_context=3, least_next=2)
+
+    def scores():
+        rows = sorted(suffix_tree.score(docs, tree, counts).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
+        return [r[:3] for r in rows], [x for r in rows for x in r[3:]]
+
+    (ids, found) = scores()
+    monkeypatch.setattr(suffix_tree, "SENT", sent)
+    few, other = scores()
+    assert ids == few and found == pytest.approx(other)
+
+
 def test_phrases_are_learnt_in_a_large_corpus(spark):
     """A phrase seen 40 times counts as much among 2 million other words as among few."""
     rng = random.Random(8)
